@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators.selection import top_ranked
+from postlytics.session import cut_lineage
 from postlytics.sources.tables import literal_table
 
 TRAITS = ("mentions_count", "is_rt", "verified", "hour_of_day")
@@ -28,6 +29,8 @@ PLATFORM_STOP_WORDS = ("amp", "co", "com", "http", "https", "rt", "www")
 # The vocabulary is part of the model, which every task holds in memory.
 MAX_VOCAB_SIZE = 1 << 20
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class TermOptions:
@@ -109,6 +112,12 @@ def choose_vocabulary(term_counts: DataFrame, options: TermOptions) -> DataFrame
     return ranked.selectExpr("term", "rank - 1 AS term_index", "doc_freq", "occurrences", "idf")
 
 
+def fetch_vocabulary(term_counts: DataFrame, options: TermOptions) -> list[Row]:
+    """Return the chosen vocabulary, at most ``options.vocab_size`` rows, in index order."""
+    entries = choose_vocabulary(term_counts, options).collect()
+    return sorted(entries, key=lambda entry: entry.term_index)
+
+
 def text_stages(vocabulary: Sequence[Row], binary: bool) -> list[Transformer]:
     """Return the stages that turn ``terms`` into the IDF-weighted vector ``text_vector``."""
     terms = [entry.term for entry in vocabulary]
@@ -126,6 +135,15 @@ def featurizer(vocabulary: Sequence[Row], binary: bool) -> PipelineModel:
     return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])
 
 
+def for_iterating(vectors: DataFrame, row_count: int) -> DataFrame:
+    """Checkpoint the input of an iterative fit, in partitions that are worth a task each.
+
+    Every iteration then ships a short lineage, and a lost executor's share is read back
+    instead of being tokenized again.
+    """
+    return cut_lineage(vectors).coalesce(1 + row_count // _ROWS_WORTH_A_TASK)
+
+
 def nonzero_features(featurized: DataFrame, *keys: str) -> DataFrame:
     """Unfold ``features`` into ``keys, feature_index, value``, leaving out zeros."""
     return (

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.classifier.features import INPUT_COLUMNS, model_input, with_terms
+from postlytics.classifier.training import Classifier
 from postlytics.functions.keywords import OTHER, REQUEST, class_name
 from postlytics.operators.labelling import with_keyword_label, with_split
 from postlytics.operators.selection import latest_captures, top_ranked
@@ -15,7 +15,7 @@ from postlytics.operators.selection import latest_captures, top_ranked
 PREDICTION_COLUMNS = ("probabilities", "predicted_class_index", "predicted_class_name")
 
 
-def with_prediction(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def with_prediction(rows: DataFrame, model: Classifier) -> DataFrame:
     """Add the four class ``probabilities`` and the most probable class, the lowest on a tie.
 
     The model sees null inputs as empty or 0; the rows' own columns come back unchanged.
@@ -23,25 +23,25 @@ def with_prediction(rows: DataFrame, model: PipelineModel) -> DataFrame:
     inputs = with_terms(model_input(rows.withColumn("_given", F.struct("*"))))
     most_probable = "int(array_position(probabilities, array_max(probabilities))) - 1"
     return (
-        model.transform(inputs)
+        model.pipeline.transform(inputs)
         .select("_given.*", vector_to_array(F.col("probability")).alias("probabilities"))
         .withColumn("predicted_class_index", F.expr(most_probable))
         .withColumn("predicted_class_name", class_name("predicted_class_index"))
     )
 
 
-def answer_requests(requests: DataFrame, model: PipelineModel) -> DataFrame:
+def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
     """Score each ``request_id`` once, however often it was retried."""
     return with_prediction(requests.dropDuplicates(["request_id"]), model)
 
 
-def score_archive(captures: DataFrame, model: PipelineModel) -> DataFrame:
+def score_archive(captures: DataFrame, model: Classifier) -> DataFrame:
     """Score the latest capture of every post, beside its keyword ``label`` and its ``split``."""
     posts = with_split(with_keyword_label(latest_captures(captures, *INPUT_COLUMNS)))
     return with_prediction(posts, model).select("id", "label", "split", *PREDICTION_COLUMNS)
 
 
-def missed_requests(captures: DataFrame, model: PipelineModel, limit: int = 100) -> DataFrame:
+def missed_requests(captures: DataFrame, model: Classifier, limit: int = 100) -> DataFrame:
     """Rank the originals that no keyword caught by how much they look like requests."""
     posts = with_keyword_label(latest_captures(captures, "place_norm", *INPUT_COLUMNS))
     candidates = with_prediction(posts.where(f"NOT is_rt AND label = {OTHER}"), model).selectExpr(

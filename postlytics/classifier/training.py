@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from postlytics.classifier.features import (
     TRAITS,
     TermOptions,
-    choose_vocabulary,
     count_terms,
     featurizer,
+    fetch_vocabulary,
+    for_iterating,
     model_input,
     with_terms,
 )
@@ -80,15 +82,18 @@ class Examples:
         self, options: TermOptions = TermOptions(), candidates: DataFrame | None = None
     ) -> Classifier:
         """Fit a classifier whose vocabulary is chosen from ``term_counts``, or a part of them."""
-        if self.train.isEmpty():
+        training_rows = self.train.count()
+        if not training_rows:
             raise ValueError("There are no training rows to fit the classifier to")
-        chosen = choose_vocabulary(self.term_counts if candidates is None else candidates, options)
-        vocabulary = sorted(chosen.collect(), key=lambda entry: entry.term_index)
+        vocabulary = fetch_vocabulary(self.term_counts if candidates is None else candidates, options)
         features = featurizer(vocabulary, options.binary_cv)
         weighted = with_class_weights(self._weighed).where("split = 'train'")
+        vectors = features.transform(weighted).select(
+            F.col("label").alias("label", metadata=_LABEL_METADATA), "weight", "features"
+        )
         regression = LogisticRegression(
             family="multinomial", weightCol="weight", maxIter=MAX_ITERATIONS, regParam=L2_STRENGTH
-        ).fit(features.transform(weighted).withMetadata("label", _LABEL_METADATA))
+        ).fit(for_iterating(vectors, training_rows))
         return Classifier(PipelineModel([*features.stages, regression]), options, vocabulary)
 
     def evaluate(self, classifier: Classifier) -> DataFrame:

@@ -49,6 +49,11 @@ class Rule(NamedTuple):
             return lower_text.contains(self.keyword)
         return F.array_contains(lower_tags, self.keyword)
 
+    def is_implied(self) -> bool:
+        """True for a phrase that holds a shorter phrase of its class and so decides nothing."""
+        others = set(PHRASES[self.class_idx]) - {self.keyword}
+        return self.kind == "text" and any(phrase in self.keyword for phrase in others)
+
 
 # In order of precedence: a request outranks an offer, and an offer outranks a damage report.
 RULES = tuple(
@@ -63,8 +68,8 @@ def keyword_class(lower_text: Column, lower_tags: Column) -> Column:
     """The first class with a matching built-in rule, or ``OTHER``."""
 
     def if_matched(class_idx: int) -> Column:
-        own_rules = (rule for rule in RULES if rule.class_idx == class_idx)
-        matched = reduce(or_, (rule.matches(lower_text, lower_tags) for rule in own_rules))
+        deciding = (rule for rule in RULES if rule.class_idx == class_idx and not rule.is_implied())
+        matched = reduce(or_, (rule.matches(lower_text, lower_tags) for rule in deciding))
         return F.when(matched, class_idx)
 
     return F.coalesce(*map(if_matched, PHRASES), F.lit(OTHER))

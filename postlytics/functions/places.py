@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,32 +42,39 @@ COUNTRIES = _listed("""
 REGIONS = US_STATE_CODES + PROVINCE_CODES + COUNTRIES + US_STATES + PROVINCES
 
 
-def _words(pattern: str) -> str:
-    """Match whole words. Spelled out because ``\\b`` differs between Java versions."""
-    return rf"(?<![\p{{L}}\p{{Nd}}_])(?:{pattern})(?![\p{{L}}\p{{Nd}}_])"
+_WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
+
+
+def _whole(words: str) -> str:
+    """Match whole words. Unlike ``\\b`` this means the same in every Java version, and it only
+    looks at the neighbouring characters once the words themselves have been found.
+    """
+    return f"{words}(?<!{_WORD_CHARACTER}{words})(?!{_WORD_CHARACTER})"
 
 
 # Other names of large cities. "ny" and "la" are state codes too, so they count only alone.
-CITY_ALIASES = {
-    "new york": _words("new york city|nyc") + r"|\Any\z",
-    "san francisco": _words("sf"),
-    "los angeles": r"\Ala\z",
-    "washington": _words("washington,? d ?c"),
-}
-
-_REGION = "|".join(REGIONS)
-
-_PUNCTUATION = (
-    (r"\([^)]*\)|[.']", ""),
-    (r"\s+", " "),
-    (r" ?, ?", ", "),
+_ALIASES = (
+    (_whole("new york city"), "new york"),
+    (_whole("nyc"), "new york"),
+    (_whole("sf"), "san francisco"),
+    (_whole("washington,? d ?c"), "washington"),
+    (r"\Any\z", "new york"),
+    (r"\Ala\z", "los angeles"),
+)
+
+_PUNCTUATION = ((r"\([^)]*\)", ""), ("[.']", ""), (r"\s+", " "), (" ?, ?", ", "))
+
+# Branching on the first letter spares each word from being tried against every region.
+_REGION = "|".join(
+    f"{initial}(?:{'|'.join(region[1:] for region in regions)})"
+    for initial, regions in groupby(sorted(REGIONS), key=lambda region: region[0])
 )
 
 # Possessive repeats keep a location made of thousands of endings from overflowing the stack.
 _ENDINGS = (
     rf"(?:, (?:{_REGION})(?=,|\z))++\z",
     rf"(?: (?:{_REGION})(?= |\z))++\z",
-    rf"(?:,? ?{_words('city|country')})++\z",
+    rf"(?=[, c])(?:,? ?{_whole('(?:city|country)')})++\z",
     r", ?\z",
 )
 
@@ -76,12 +85,7 @@ def canonical_place(location: Column) -> Column:
     Remarks in brackets and punctuation go, well-known aliases are resolved, and regions and
     the words "city" and "country" are taken off the end. A null location gives ``''``.
     """
-    rewrites = [
-        *_PUNCTUATION,
-        *((pattern, city) for city, pattern in CITY_ALIASES.items()),
-        *((pattern, "") for pattern in _ENDINGS),
-    ]
     name = F.lower(F.trim(location))
-    for pattern, replacement in rewrites:
+    for pattern, replacement in (*_PUNCTUATION, *_ALIASES, *((ending, "") for ending in _ENDINGS)):
         name = F.regexp_replace(name, pattern, replacement)
     return F.coalesce(F.trim(name), F.lit(""))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.classifier.features import stop_list
 from postlytics.operators.labelling import with_keyword_label
 from postlytics.operators.preparation import prepare
-from postlytics.sources.tables import read_table
+from postlytics.sources.tables import read_table, read_table_spread
 
 
 def captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,13 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(captures(spark, data_dir))
 
 
+def prepared_for_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``prepared``, for queries that spend their time going through every post's text."""
+    return prepare(read_table_spread(spark, data_dir, "raw_posts"))
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_keyword_label(prepared(spark, data_dir))
+    return with_keyword_label(prepared_for_text(spark, data_dir))
 
 
 def hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:

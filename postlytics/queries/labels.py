@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.functions.keywords import class_name
 from postlytics.operators import labelling, metrics
 from postlytics.operators.word_lists import with_rule_label
-from postlytics.queries.inputs import captures, hand_labels, labelled, prepared
+from postlytics.queries.inputs import captures, hand_labels, labelled, prepared, prepared_for_text
 from postlytics.queries.shared_sql import WITH_POSTS
 from postlytics.sources.tables import read_table
 
@@ -27,7 +27,7 @@ SELECT id, label, class_name FROM posts JOIN classes ON class_idx = label
 
 def label_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in rules, with how many captures each one catches."""
-    return labelling.label_catalogue(prepared(spark, data_dir))
+    return labelling.label_catalogue(prepared_for_text(spark, data_dir))
 
 
 LABEL_CATALOGUE_SQL = f"""{WITH_POSTS},

@@ -1,10 +1,9 @@
-"""Training, scoring and studying the classifier.
-
-Each query stands alone: one that needs the saved model first trains it into a new folder.
-"""
+"""Training, scoring and studying the classifier."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.classifier import scoring, studies, topics
@@ -14,24 +13,27 @@ from postlytics.classifier.training import Examples
 from postlytics.operators.metrics import matrix_cells, with_overall_metrics
 from postlytics.plans.modelling import store_scores, train_and_save
 from postlytics.queries.features import WITH_TERMS
-from postlytics.queries.inputs import hand_labels, prepared, stop_words
-from postlytics.session import scratch_folder
-from postlytics.sources.tables import literal_table, read_table
+from postlytics.queries.inputs import hand_labels, prepared, prepared_for_text, stop_words
+from postlytics.session import scratch_folder, shared_folder
+from postlytics.sources.tables import literal_table, read_table, table_files
 
 
-def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.by_keywords(prepared(spark, data_dir), stop_words(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return prepared_for_text(spark, data_dir), stop_words(spark, data_dir)
 
 
-def _empty_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(spark, scratch_folder(spark, "models"))
+def _model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """Where this Spark application keeps the model of these tables, as their files are now."""
+    files = [table_files(spark, data_dir, name) for name in ("raw_posts", "stop_words")]
+    identity = repr((spark.sparkContext.applicationId, data_dir, files))
+    return ModelStore(spark, f"{shared_folder(spark)}/models-{sha256(identity.encode()).hexdigest()}")
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> ModelStore:
-    """Fit the default classifier to the archive and return the store that it is saved in."""
-    store = _empty_store(spark)
-    with _examples(spark, data_dir) as examples:
-        store.save(examples.fit())
+    """Return the store that ``train_classifier`` saves to, training first if it has not run."""
+    store = _model_store(spark, data_dir)
+    if not store.exists():
+        train_and_save(*_inputs(spark, data_dir), store)
     return store
 
 
@@ -40,9 +42,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The scores measure agreement with the keyword rules, not with people.
     """
-    matrix = train_and_save(
-        prepared(spark, data_dir), stop_words(spark, data_dir), _empty_store(spark)
-    )
+    matrix = train_and_save(*_inputs(spark, data_dir), _model_store(spark, data_dir))
     cells = matrix_cells(with_overall_metrics(matrix))
     return cells.select("label", "pred", "n", "label_total", "accuracy", "macro_f1")
 
@@ -57,9 +57,9 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model folder's status when empty, with a small model, and retrained with the defaults."""
-    store = _empty_store(spark)
+    store = ModelStore(spark, scratch_folder(spark, "models"))
     statuses = [store.status()]
-    with _examples(spark, data_dir) as examples:
+    with Examples.by_keywords(*_inputs(spark, data_dir)) as examples:
         for options in (TermOptions(50, 500, binary_cv=False), TermOptions()):
             store.save(examples.fit(options))
             statuses.append(store.status())
@@ -95,23 +95,22 @@ def missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_train_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores under four choices of vocabulary options."""
-    return studies.compare_options(prepared(spark, data_dir), stop_words(spark, data_dir))
+    return studies.compare_options(*_inputs(spark, data_dir))
 
 
 def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that push hardest towards each class."""
-    with _examples(spark, data_dir) as examples:
-        return studies.top_terms(spark, examples.fit())
+    return studies.top_terms(spark, saved_model(spark, data_dir).load())
 
 
 def evaluate_later_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on each later day of a classifier trained on the earlier days."""
-    return studies.score_later_days(prepared(spark, data_dir), stop_words(spark, data_dir))
+    return studies.score_later_days(*_inputs(spark, data_dir))
 
 
 def train_without_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class scores of a classifier that never sees the labelling keywords."""
-    return studies.score_without_keywords(prepared(spark, data_dir), stop_words(spark, data_dir))
+    return studies.score_without_keywords(*_inputs(spark, data_dir))
 
 
 def train_on_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,9 +152,11 @@ def good_posts(lines: DataFrame, schema: StructType = POST) -> DataFrame:
     return posts.withColumns(typed)
 
 
-def read_posts(spark: SparkSession, landing: str, schema: StructType = POST) -> DataFrame:
-    """Read the good lines of all dumps in a landing folder as posts with their ``file_name``."""
-    return good_posts(read_lines(spark, landing).drop("position"), schema)
+def read_posts(
+    spark: SparkSession, folder: str, schema: StructType = POST, names: Iterable[str] | None = None
+) -> DataFrame:
+    """Read the named files, by default the folder's dumps, as posts with their ``file_name``."""
+    return good_posts(read_lines(spark, folder, names).drop("position"), schema)
 
 
 def _with_loose_counters(schema: StructType) -> StructType:

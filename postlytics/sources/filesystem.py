@@ -53,6 +53,10 @@ class Folder:
         paths = (status.getPath().toString() for status in found or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def info(self, name: str) -> FileInfo:
+        status = self._fs.getFileStatus(self._locate(name))
+        return FileInfo(name, status.getLen(), status.getModificationTime())
+
     def files(self, recursive: bool = False) -> list[FileInfo]:
         """List the files in code-point order. A missing folder has none."""
         found = []

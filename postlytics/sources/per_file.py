@@ -32,7 +32,7 @@ class PerFileStore:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
-        self._schema = schema and widen(schema, record(file_name=TEXT))
+        self._schema = schema
         self._format = file_format
         self._read_options = {"basePath": self._folder.path, **read_options}
 
@@ -42,14 +42,17 @@ class PerFileStore:
 
     def read(self, file_names: Iterable[str] | None = None) -> DataFrame:
         """Read all rows, or those of the named files without opening any other."""
-        reader = self._spark.read.format(self._format).options(**self._read_options)
-        if self._schema:
-            reader = reader.schema(self._schema)
         parts = self._parts()
         wanted = parts.keys() if file_names is None else parts.keys() & set(file_names)
         if parts and len(wanted) == len(parts):
-            return reader.load(escape_glob(self._folder.path))
-        return reader.load([escape_glob(self._partition(parts[name])) for name in sorted(wanted)])
+            paths = [self._folder.path]
+        else:
+            paths = [self._partition(parts[name]) for name in sorted(wanted)]
+        # Declaring file_name keeps a name such as "0012" from being taken for a number.
+        schema = widen(self._schema or self._schema_of(min(parts.values())), record(file_name=TEXT))
+        return self._spark.read.load(
+            [escape_glob(path) for path in paths], self._format, schema, **self._read_options
+        )
 
     def replace(self, rows: DataFrame, file_names: Iterable[str] = ()) -> None:
         """Replace the rows of every file that occurs in ``rows``, and of no other.
@@ -85,5 +88,8 @@ class PerFileStore:
         paths = self._folder.names(f"{_PREFIX}*/part-*")
         return {unquote(path.split("/")[0].removeprefix(_PREFIX)): path for path in paths}
 
+    def _schema_of(self, part: str) -> StructType:
+        return self._spark.read.load(escape_glob(f"{self._folder.path}/{part}"), self._format).schema
+
     def _partition(self, part: str) -> str:
         return f"{self._folder.path}/{part.split('/')[0]}"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.sources.filesystem import FileInfo, Folder
 from postlytics.sources.schemas import CAPTURE, INT, LONG, SCORE_REQUEST, TEXT, TIME, record
 
 TABLES = {
@@ -20,12 +22,35 @@ TABLES = {
     "stop_words": record(word=TEXT),
 }
 
+_SMALLEST_SPLIT = 4 << 20
+_BYTES_WORTH_A_TASK = 512 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[FileInfo]:
+    """List the file, or the files in the folder, that a table consists of."""
+    parts = Folder(spark, f"{data_dir}/{name}.parquet").files(recursive=True)
+    return parts or [Folder(spark, data_dir).info(f"{name}.parquet")]
+
+
+def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly per-row work, dealing its rows out if cores would sit idle.
+
+    A few megabytes of compressed text make a single split yet take seconds to process. A
+    table large enough to occupy half the cores is read as it lies, without a shuffle.
+    """
+    rows = read_table(spark, data_dir, name)
+    files = table_files(spark, data_dir, name)
+    splits = sum(math.ceil(file.size / _SMALLEST_SPLIT) for file in files)
+    worthwhile = sum(file.size for file in files) // _BYTES_WORTH_A_TASK
+    tasks = min(spark.sparkContext.defaultParallelism, worthwhile)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """Turn a few dictionaries into a DataFrame that needs no Python worker to evaluate.
 
