@@ -70,7 +70,8 @@ def with_terms(inputs: DataFrame) -> DataFrame:
     has the same effect as removing them from every post and costs far less.
     """
     tokens = F.regexp_extract_all(F.lower("text_full"), F.lit(r"[\p{L}\p{N}]{2,}"), 0)
-    return inputs.withColumn("tokens", tokens).withColumn("terms", F.concat("tokens", "hashtags_arr"))
+    tokenized = inputs.withColumn("tokens", tokens)
+    return tokenized.withColumn("terms", F.concat("tokens", "hashtags_arr"))
 
 
 def stop_list(spark: SparkSession, words: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlytics.classifier.features import INPUT_COLUMNS, model_input, with_terms
 from postlytics.classifier.training import Classifier
 from postlytics.functions.keywords import OTHER, REQUEST, class_name
-from postlytics.operators.labelling import with_keyword_label, with_split
+from postlytics.operators.labelling import originals_of_class, with_keyword_label, with_split
 from postlytics.operators.selection import latest_captures, top_ranked
 
 PREDICTION_COLUMNS = ("probabilities", "predicted_class_index", "predicted_class_name")
@@ -20,11 +20,14 @@ def with_prediction(rows: DataFrame, model: Classifier) -> DataFrame:
 
     The model sees null inputs as empty or 0; the rows' own columns come back unchanged.
     """
-    inputs = with_terms(model_input(rows.withColumn("_given", F.struct("*"))))
+    given = {name: f"_given_{name}" for name in INPUT_COLUMNS if name in rows.columns}
+    kept_aside = rows.withColumns({copy: F.col(name) for name, copy in given.items()})
+    restored = (f"`{given.get(name, name)}` AS `{name}`" for name in rows.columns)
     most_probable = "int(array_position(probabilities, array_max(probabilities))) - 1"
     return (
-        model.pipeline.transform(inputs)
-        .select("_given.*", vector_to_array(F.col("probability")).alias("probabilities"))
+        model.pipeline.transform(with_terms(model_input(kept_aside)))
+        .withColumn("probabilities", vector_to_array(F.col("probability")))
+        .selectExpr(*restored, "probabilities")
         .withColumn("predicted_class_index", F.expr(most_probable))
         .withColumn("predicted_class_name", class_name("predicted_class_index"))
     )
@@ -43,9 +46,8 @@ def score_archive(captures: DataFrame, model: Classifier) -> DataFrame:
 
 def missed_requests(captures: DataFrame, model: Classifier, limit: int = 100) -> DataFrame:
     """Rank the originals that no keyword caught by how much they look like requests."""
-    posts = with_keyword_label(latest_captures(captures, "place_norm", *INPUT_COLUMNS))
-    candidates = with_prediction(posts.where(f"NOT is_rt AND label = {OTHER}"), model).selectExpr(
-        "id", f"probabilities[{REQUEST}] AS request_probability", "text_full", "place_norm"
-    )
+    scored = with_prediction(originals_of_class(captures, OTHER), model)
+    probability = F.expr(f"probabilities[{REQUEST}] AS request_probability")
+    candidates = latest_captures(captures, probability, "text_full", "place_norm", among=scored)
     ranked = top_ranked(candidates, [F.desc("request_probability"), "id"], limit)
     return ranked.select("rank", *candidates.columns)

@@ -10,14 +10,14 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.classifier.features import INPUT_COLUMNS, TermOptions
+from postlytics.classifier.features import INPUT_COLUMNS, TermOptions, model_input, with_terms
 from postlytics.classifier.store import ModelStore
 from postlytics.classifier.training import Classifier, Examples
-from postlytics.functions.keywords import CLASSES, RULES
+from postlytics.functions.keywords import CLASSES, OTHER, PHRASES, RULES
 from postlytics.functions.times import utc_day
 from postlytics.operators.labelling import hand_labelled_posts, with_keyword_label, with_split
 from postlytics.operators.metrics import class_metrics, confusion, with_overall_metrics
-from postlytics.operators.selection import timed
+from postlytics.operators.selection import timed, top_per_group
 from postlytics.session import cut_lineage, run_side_by_side
 from postlytics.sources.tables import literal_table
 
@@ -141,3 +141,32 @@ def train_on_hand_labels(
         F.expr("max(f1) FILTER (WHERE scored = 'test') AS rules_f1"),
         F.expr("max(f1) FILTER (WHERE scored = 'model') AS model_f1"),
     )
+
+
+def suggest_keywords(
+    captures: DataFrame,
+    hand_labels: DataFrame,
+    stop_words: DataFrame,
+    min_posts: int = 3,
+    min_precision: float = 0.8,
+    per_class: int = 20,
+) -> DataFrame:
+    """Propose terms that would catch posts which the rules call other but people do not.
+
+    Among hand-labelled posts that no rule matches, ``posts`` hold the term and ``gained`` of
+    them belong to the class. Terms that are precise enough are ranked by that gain.
+    """
+    posts = hand_labelled_posts(captures, hand_labels, *INPUT_COLUMNS)
+    per_label = ", ".join(f"count_if(label = {label})" for label in PHRASES)
+    candidates = (
+        with_terms(model_input(posts.where(f"keyword_label = {OTHER}")))
+        .selectExpr("label", "explode(array_distinct(terms)) AS term")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS posts"), F.expr(f"array({per_label}) AS per_label"))
+        .selectExpr("term", "posts", "posexplode(per_label) AS (class_idx, gained)")
+        .withColumn("precision", F.expr("gained / posts"))
+        .where((F.col("gained") >= min_posts) & (F.col("precision") >= min_precision))
+        .join(stop_words, "term", "left_anti")
+    )
+    ranked = top_per_group(candidates, "class_idx", [F.desc("gained"), "posts", "term"], per_class)
+    return ranked.select("class_idx", "rank", "term", "gained", "posts", "precision")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, Row
@@ -11,21 +15,30 @@ from pyspark.sql import functions as F
 from postlytics.classifier.features import (
     INPUT_COLUMNS,
     TermOptions,
-    choose_vocabulary,
     count_terms,
+    fetch_vocabulary,
     model_input,
     text_stages,
     with_terms,
 )
 from postlytics.functions.keywords import OTHER
-from postlytics.operators.labelling import with_keyword_label
+from postlytics.operators.labelling import originals_of_class
 from postlytics.operators.selection import latest_captures, top_per_group, top_ranked
 from postlytics.session import cut_lineage
 from postlytics.sources.tables import literal_table
 
-# A term in more than this share of the posts names the event itself and no theme within it.
+# A term in more than this share of the posts names the event itself, and one in less than
+# the lower share is too rare to mark a recurring theme.
 MAX_TERM_SHARE = 0.25
+MIN_TERM_SHARE = 0.001
+
+# Clusters whose centres are at least this alike are one theme.
+SAME_THEME_COSINE = 0.6
+
+# A theme lists the terms that score at least this fraction of its best term's score.
+MIN_RELATIVE_SCORE = 0.15
 
+_POSTS_PER_TASK = 50_000
 _LINKS_AND_HANDLES = r"https?://\S*|@\w+"
 _RESULT = "topic int, posts bigint, share double, terms array<string>, example string"
 
@@ -33,35 +46,37 @@ _RESULT = "topic int, posts bigint, share double, terms array<string>, example s
 def discover_topics(
     captures: DataFrame,
     stop_words: DataFrame,
-    topics: int = 24,
+    topics: int = 40,
     terms_per_topic: int = 10,
     options: TermOptions = TermOptions(min_df_tokens=3),
 ) -> DataFrame:
-    """Cluster the originals labelled other, and describe each cluster, the largest first.
+    """Cluster the originals labelled other into at most ``topics`` themes, the largest first.
 
-    Posts are short and about one thing, so they are clustered whole, by k-means on their
-    unit-length TF-IDF vectors. Reposts are left out, or one viral post would be a theme, and
-    so are links and handles. ``terms`` are those whose presence most sets the theme's posts
-    apart from all others, and ``example`` is the post that holds most of them.
+    Posts are short and about one thing, so they are clustered whole, by k-means on the
+    cosine of their TF-IDF vectors. Reposts are left out, or one viral post would be a theme,
+    and so are links and handles. ``terms`` are those whose presence most sets the theme's
+    posts apart from all others, and ``example`` is the post that holds most of them.
     """
     posts = _unlabelled_originals(captures).persist()
     try:
         all_posts = posts.count()
         telling = count_terms(posts, stop_words).where(
-            F.col("term").rlike(r"\p{L}") & (F.col("doc_freq") <= all_posts * MAX_TERM_SHARE)
+            F.col("term").rlike(r"\p{L}")
+            & F.col("doc_freq").between(all_posts * MIN_TERM_SHARE, all_posts * MAX_TERM_SHARE)
         )
-        vocabulary = choose_vocabulary(telling, options).orderBy("term_index").collect()
+        vocabulary = fetch_vocabulary(telling, options)
         if not vocabulary:
             return literal_table(captures.sparkSession, [], _RESULT)
-        members = cut_lineage(_clustered(posts, vocabulary, topics))
+        vectors = _vectors(posts, vocabulary, all_posts)
     finally:
         posts.unpersist()
+    members = _themed(vectors, min(topics, math.isqrt(all_posts)))
     return _described(members, vocabulary, all_posts, topics, terms_per_topic)
 
 
 def _unlabelled_originals(captures: DataFrame) -> DataFrame:
-    posts = with_keyword_label(latest_captures(captures, *INPUT_COLUMNS))
-    prose = model_input(posts.where(f"NOT is_rt AND label = {OTHER}")).withColumns(
+    posts = latest_captures(captures, *INPUT_COLUMNS, among=originals_of_class(captures, OTHER))
+    prose = model_input(posts).withColumns(
         {
             "text": F.col("text_full"),
             "text_full": F.regexp_replace("text_full", _LINKS_AND_HANDLES, " "),
@@ -70,12 +85,61 @@ def _unlabelled_originals(captures: DataFrame) -> DataFrame:
     return with_terms(prose).select("id", "text", F.array_distinct("terms").alias("terms"))
 
 
-def _clustered(posts: DataFrame, vocabulary: list[Row], topics: int) -> DataFrame:
+def _vectors(posts: DataFrame, vocabulary: list[Row], all_posts: int) -> DataFrame:
+    """Add ``features`` to the posts that hold any term of the vocabulary.
+
+    K-means draws its first centres by row position, so rows are laid out by their ids alone
+    and the themes come out the same on any cluster.
+    """
     to_unit_length = Normalizer(inputCol="text_vector", outputCol="features")
-    vectors = PipelineModel([*text_stages(vocabulary, binary=True), to_unit_length]).transform(posts)
-    usable = vectors.where(F.array_max(F.unwrap_udt("term_counts")["values"]) > 0)
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=1).fit(usable)
-    return model.transform(usable).selectExpr("prediction AS cluster", "id", "text", "terms")
+    return cut_lineage(
+        PipelineModel([*text_stages(vocabulary, binary=True), to_unit_length])
+        .transform(posts)
+        .where(F.array_max(F.unwrap_udt("term_counts")["values"]) > 0)
+        .select(*posts.columns, "term_counts", "features")
+        .repartition(4 + all_posts // _POSTS_PER_TASK, "id")
+        .sortWithinPartitions("id")
+    )
+
+
+def _themed(vectors: DataFrame, topics: int) -> DataFrame:
+    """Give each post its theme as ``cluster``.
+
+    Asked for just enough clusters, k-means tends to lump two themes together and split a
+    third. It is asked for three times as many, and the most alike are united afterwards.
+    Naive Bayes then moves each post to the united theme that explains its terms best.
+    """
+    model = KMeans(k=3 * topics, distanceMeasure="cosine", maxIter=10, seed=1).fit(vectors)
+    theme_of = _unite_similar(model.clusterCenters(), model.summary.clusterSizes, topics)
+    theme = F.expr(f"array({', '.join(map(str, theme_of))})[prediction] AS label")
+    drafted = model.transform(vectors).select(theme, "term_counts")
+    refined = NaiveBayes(featuresCol="term_counts").fit(drafted)
+    members = refined.transform(vectors).selectExpr("prediction AS cluster", "id", "text", "terms")
+    return cut_lineage(members)
+
+
+def _unite_similar(centres: list[np.ndarray], sizes: list[int], topics: int) -> list[int]:
+    """Number each centre's theme, uniting until ``topics`` are left and no two are alike."""
+    themes = [[number] for number in range(len(centres))]
+    sums = [centre * max(size, 1) for centre, size in zip(centres, sizes)]
+    while len(themes) > 1:
+        products = np.array(sums) @ np.array(sums).T
+        lengths = np.sqrt(products.diagonal())
+        cosines = np.triu(products / np.outer(lengths, lengths), k=1)
+        if cosines.max() >= SAME_THEME_COSINE:
+            choice = cosines.argmax()
+        elif len(themes) > topics:
+            # What the posts of two themes lose in similarity to their centre by sharing one.
+            united = np.sqrt(np.add.outer(lengths**2, lengths**2) + 2 * products)
+            loss = np.add.outer(lengths, lengths) - united
+            choice = np.where(np.tri(len(themes), dtype=bool), np.inf, loss).argmin()
+        else:
+            break
+        kept, absorbed = divmod(choice, len(themes))
+        themes[kept] += themes.pop(absorbed)
+        sums[kept] = sums[kept] + sums.pop(absorbed)
+    theme_of = {centre: theme for theme, members in enumerate(themes) for centre in members}
+    return [theme_of[centre] for centre in range(len(centres))]
 
 
 def _described(
@@ -98,6 +162,8 @@ def _described(
     )
     themes = cut_lineage(
         top_per_group(scored, "cluster", [F.desc("score"), "term"], terms_per_topic)
+        .withColumn("best", F.expr("max(score) OVER (PARTITION BY cluster)"))
+        .where(f"rank = 1 OR score >= best * {MIN_RELATIVE_SCORE}")
         .groupBy("cluster", "posts")
         .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS typical"))
     )

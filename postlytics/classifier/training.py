@@ -85,7 +85,8 @@ class Examples:
         training_rows = self.train.count()
         if not training_rows:
             raise ValueError("There are no training rows to fit the classifier to")
-        vocabulary = fetch_vocabulary(self.term_counts if candidates is None else candidates, options)
+        candidates = self.term_counts if candidates is None else candidates
+        vocabulary = fetch_vocabulary(candidates, options)
         features = featurizer(vocabulary, options.binary_cv)
         weighted = with_class_weights(self._weighed).where("split = 'train'")
         vectors = features.transform(weighted).select(

@@ -15,9 +15,9 @@ def whole_text() -> Column:
 
 def is_repost() -> Column:
     """True for a platform repost or one typed by hand as ``RT @``; never null."""
-    # Naming one field lets Parquet answer "is the record there" without reading all of it.
-    carries_original = F.isnotnull("retweeted_status.id") | F.isnotnull("retweeted_status")
-    return carries_original | F.col("text").startswith("RT @").eqNullSafe(True)
+    # The id test adds nothing logically, but lets Parquet check the record by that one field.
+    carries_original = (F.col("retweeted_status.id") > 0) | F.isnotnull("retweeted_status")
+    return (carries_original | F.col("text").startswith("RT @")).eqNullSafe(True)
 
 
 def root_id() -> Column:

@@ -93,7 +93,7 @@ def mention_links(posts: DataFrame) -> DataFrame:
 
 
 def influence_rank(posts: DataFrame) -> DataFrame:
-    """Score accounts by PageRank over who mentions whom; a repost mentions its original's author."""
+    """Score accounts by PageRank over who mentions whom. A repost mentions the first author."""
     return page_rank(mention_links(posts)).withColumnRenamed("node", "account_id")
 
 

@@ -13,6 +13,13 @@ from postlytics.operators.selection import hashtag_uses, timed
 # HyperLogLog with 2**14 registers: at most 16 KB per group and a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_BRANCHES = 1000
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Each task sends one sketch per group to be merged, so tie their number to the cluster."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
 
 def _distinct_count(sketch: Column) -> Column:
     """Uniting a sketch with itself selects the estimator that ignores the order of its input."""
@@ -22,7 +29,7 @@ def _distinct_count(sketch: Column) -> Column:
 def authors_per_hashtag(posts: DataFrame) -> DataFrame:
     """Count each hashtag's uses and estimate its authors, to tell topics from loud accounts."""
     return (
-        hashtag_uses(posts, F.col("user.id").alias("author"))
+        hashtag_uses(_in_few_tasks(posts), F.col("user.id").alias("author"))
         .groupBy("hashtag")
         .agg(
             F.expr("count(*) AS uses"),
@@ -34,9 +41,12 @@ def authors_per_hashtag(posts: DataFrame) -> DataFrame:
 def daily_author_sketches(labelled: DataFrame) -> DataFrame:
     """Return ``day, label, tweets, authors``, the last a bounded-size sketch fit for storing."""
     return (
-        timed(labelled.where("user.id IS NOT NULL"))
+        timed(_in_few_tasks(labelled).where("user.id IS NOT NULL"))
         .groupBy(utc_day("ts").alias("day"), "label")
-        .agg(F.expr("count(*) AS tweets"), F.hll_sketch_agg("user.id", SKETCH_BITS).alias("authors"))
+        .agg(
+            F.expr("count(*) AS tweets"),
+            F.hll_sketch_agg("user.id", SKETCH_BITS).alias("authors"),
+        )
     )
 
 
@@ -60,7 +70,8 @@ def engagement_quantiles(labelled: DataFrame, rank_error: float = 0.001) -> Data
     """
     quantiles = F.percentile_approx("engagement", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
     return (
-        labelled.where("engagement IS NOT NULL")
+        _in_few_tasks(labelled)
+        .where("engagement IS NOT NULL")
         .groupBy("label", "is_rt")
         .agg(
             F.expr("count(*) AS n"),
@@ -74,16 +85,30 @@ def engagement_quantiles(labelled: DataFrame, rank_error: float = 0.001) -> Data
 def frequent_hashtags(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Find every hashtag with at least ``min_share`` of all uses, in one pass.
 
-    Each task keeps a frequent-items sketch of fixed size, so rare tags are never shuffled.
-    Counts are off by less than a tenth of ``min_share`` of all uses, and no tag below four
-    fifths of ``min_share`` is reported.
+    Each task keeps a frequent-items sketch of fixed size, so rare tags are never shuffled,
+    and the sketches are merged in two levels. Counts are off by less than a tenth of
+    ``min_share`` of all uses, and no tag below four fifths of ``min_share`` is reported.
     """
     slack = min_share / 10
     # The sketch's error stays below 4 / tracked of all uses.
     tracked, reported = math.ceil(4 / slack), math.ceil(1 / (min_share - 2 * slack))
-    return (
+    branches = (
         hashtag_uses(posts)
-        .selectExpr(f"approx_top_k(hashtag, {reported}, {tracked}) AS top", "count(*) AS total_uses")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(hashtag, {tracked}) AS sketch"),
+            F.expr("count(*) AS uses"),
+        )
+    )
+    # With a constant key, no input means no group; combining no sketches at all is an error.
+    return (
+        branches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(uses) AS total_uses"),
+        )
+        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS top", "total_uses")
         .selectExpr("inline(top) AS (hashtag, uses_estimate)", "total_uses")
         .where(F.col("uses_estimate") >= F.col("total_uses") * (min_share - slack))
     )

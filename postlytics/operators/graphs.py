@@ -14,11 +14,23 @@ from postlytics.operators.skew import (
     salts_in_use,
     with_group_totals,
 )
-from postlytics.session import cut_lineage
+from postlytics.session import cut_lineage, write_through
 
 LINKS_PER_SHARD = 100_000
 _STEPS_PER_CHECKPOINT = 5
 _CONTRACTIONS_PER_DRAW = 8
+_CHECKPOINTED_PASSES = 8
+
+
+def _saved(rows: DataFrame, pass_number: int) -> DataFrame:
+    """Cut the lineage of a result that the next pass will join to itself.
+
+    A checkpoint inherits the planner's size estimate, and each self-join doubles the digits of
+    that number until planning stalls. Later passes write a table, whose size is a real one.
+    """
+    if pass_number < _CHECKPOINTED_PASSES:
+        return cut_lineage(rows)
+    return write_through(rows, "graph")
 
 
 def page_rank(
@@ -119,7 +131,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(_undirected(links).distinct())
     renamings = []
     while not renamings or not links.isEmpty():
-        renaming, links = _contract(links, seed=len(renamings) // _CONTRACTIONS_PER_DRAW)
+        renaming, links = _contract(links, len(renamings))
         renamings.append(renaming)
 
     names = renamings.pop()
@@ -140,9 +152,10 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where("src != dst").selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b")
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(links: DataFrame, pass_number: int) -> tuple[DataFrame, DataFrame]:
     """Return each node's new name and the links that remain between different names."""
     ends = add_salt(links.selectExpr("*", "stack(2, a, b, b, a) AS (node, other)"), "other")
+    seed = pass_number // _CONTRACTIONS_PER_DRAW
     lower = f"if(xxhash64(other, {seed}) < xxhash64(node, {seed}), other, node)"
     names = cut_lineage(
         ends.groupBy("node").agg(
@@ -154,7 +167,7 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .groupBy("a", "b")
         .agg(F.expr("min(name) AS src"), F.expr("max(name) AS dst"))
     )
-    return names.select("node", "name"), cut_lineage(_undirected(renamed).distinct())
+    return names.select("node", "name"), _saved(_undirected(renamed).distinct(), pass_number)
 
 
 def trace_to_roots(parents: DataFrame) -> DataFrame:
@@ -172,14 +185,13 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
         climbing = paths.where("NOT done")
         known = reduce(DataFrame.union, finished, climbing)
         ahead = known.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
-        paths = cut_lineage(
-            look_up(climbing, ahead, "root", spread_by="node", how="left").selectExpr(
-                "node",
-                "coalesce(ahead.root, root) AS root",
-                "try_add(depth, coalesce(ahead.depth, 0)) AS depth",
-                "coalesce(ahead.done, true) AS done",
-            )
+        advanced = look_up(climbing, ahead, "root", spread_by="node", how="left").selectExpr(
+            "node",
+            "coalesce(ahead.root, root) AS root",
+            "try_add(depth, coalesce(ahead.depth, 0)) AS depth",
+            "coalesce(ahead.done, true) AS done",
         )
+        paths = _saved(advanced, len(finished))
         finished.append(paths.where("done"))
         arrived, remaining = paths.selectExpr("count_if(done)", "count_if(NOT done)").first()
         if not arrived or not remaining:

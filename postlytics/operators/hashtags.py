@@ -12,7 +12,7 @@ from postlytics.operators.skew import add_salt, join_salted, salts_in_use, with_
 
 
 def top_per_place(posts: DataFrame, per_place: int = 5) -> DataFrame:
-    """Return each place's most used hashtags, their ``share`` there and ``lift`` over all places."""
+    """Return each place's most used hashtags, their ``share`` there and overall ``lift``."""
     counts = (
         hashtag_uses(placed(posts), "place")
         .groupBy("place", "hashtag")

@@ -13,6 +13,7 @@ from postlytics.operators.selection import compute_once, latest_captures
 from postlytics.sources.tables import literal_table
 
 TRAIN_PERCENT = 80
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def with_keyword_label(posts: DataFrame) -> DataFrame:
@@ -20,6 +21,11 @@ def with_keyword_label(posts: DataFrame) -> DataFrame:
     return compute_once(_with_lower_text(posts), "label", _label()).drop("_lower_text")
 
 
+def originals_of_class(posts: DataFrame, *labels: int) -> DataFrame:
+    """Keep, with their ``label``, the posts of these classes that are not reposts."""
+    return with_keyword_label(posts.where("NOT is_rt")).where(F.col("label").isin(*labels))
+
+
 def _with_lower_text(posts: DataFrame) -> DataFrame:
     return posts.withColumn("_lower_text", F.lower("text_full"))
 
@@ -125,7 +131,26 @@ def settled_hand_labels(hand_labels: DataFrame) -> DataFrame:
 def hand_labelled_posts(captures: DataFrame, hand_labels: DataFrame, *columns: str) -> DataFrame:
     """Return each hand-labelled post once, with that ``label``, its ``keyword_label`` and
     ``columns``, the last two taken from its latest capture.
+
+    While the hand labels are few, their ids are broadcast to discard other captures at once.
+    Beyond that every post is reduced to one row first, and the join is one to one.
     """
+    if hand_labels.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(hand_labels.selectExpr("post_id AS id"))
+        captures = captures.join(wanted, "id", "left_semi")
     ruled = with_keyword_label(captures).withColumnRenamed("label", "keyword_label")
     posts = latest_captures(ruled, "keyword_label", *columns)
     return posts.join(settled_hand_labels(hand_labels), "id")
+
+
+def rule_precision(captures: DataFrame, hand_labels: DataFrame) -> DataFrame:
+    """Show which built-in rules misfire.
+
+    Per rule: the hand-labelled ``posts`` it matches, those that people ``confirmed`` to be of
+    its class, and the ratio of the two, which is null without posts.
+    """
+    posts = hand_labelled_posts(captures, hand_labels, "text_full", "hashtags_arr")
+    tallies = with_matched_rules(posts).groupBy("matched", "label").agg(F.expr("count(*) AS n"))
+    return per_matched_rule(
+        tallies, F.expr("sum(n) AS posts"), F.expr("sum(if(label = class_idx, n, 0)) AS confirmed")
+    ).withColumn("precision", F.try_divide("confirmed", "posts"))

@@ -9,25 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.keywords import DAMAGE, OFFER, OTHER, REQUEST
+from postlytics.functions.keywords import DAMAGE, OFFER, REQUEST
 from postlytics.functions.times import DAY, HOUR, MICROS, micros_between, period_number
+from postlytics.operators.labelling import originals_of_class
 from postlytics.operators.reports import engagement_from_sums, engagement_sums
 from postlytics.operators.selection import latest_captures, placed, timed, top_per_group
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
 
 
-def _local_originals(labelled: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each post once, if it has a place and is no repost, which says nothing about that place."""
+def _local_originals(posts: DataFrame, labels: list[int], *columns: Column | str) -> DataFrame:
+    """Each post of these classes once, if it has a place and is no repost from elsewhere."""
+    wanted = originals_of_class(posts, *labels)
     place = F.col("place_norm").alias("place")
-    posts = latest_captures(labelled, place, "is_rt", "label", *columns)
-    return posts.where("NOT is_rt AND place != ''")
+    return latest_captures(posts, place, "label", *columns, among=wanted).where("place != ''")
 
 
-def needs_vs_offers(labelled: DataFrame) -> DataFrame:
+def needs_vs_offers(posts: DataFrame) -> DataFrame:
     """Count each place's requests, offers and damage reports, to see where need outruns help."""
     per_requester = (
-        _local_originals(labelled, "ts", F.col("user.id").alias("author"))
-        .where(f"label != {OTHER}")
+        _local_originals(posts, [REQUEST, OFFER, DAMAGE], "ts", F.col("user.id").alias("author"))
         .groupBy("place", F.expr(f"if(label = {REQUEST}, author, NULL) AS requester"))
         .agg(
             F.expr(f"count_if(label = {REQUEST}) AS requests"),
@@ -46,34 +46,30 @@ def needs_vs_offers(labelled: DataFrame) -> DataFrame:
     )
 
 
-def top_requests(labelled: DataFrame, per_place: int = 3) -> DataFrame:
+def top_requests(posts: DataFrame, per_place: int = 3) -> DataFrame:
     """Return each place's requests with the highest engagement."""
     handle = F.col("user.screen_name").alias("user_handle")
-    posts = _local_originals(labelled, "engagement", "text_full", handle)
-    ranked = top_per_group(
-        posts.where(f"label = {REQUEST}"), "place", [F.desc("engagement"), "id"], per_place
-    )
+    requests = _local_originals(posts, [REQUEST], "engagement", "text_full", handle)
+    ranked = top_per_group(requests, "place", [F.desc("engagement"), "id"], per_place)
     return ranked.select("place", "rank", "id", "engagement", "text_full", "user_handle")
 
 
-def request_to_offer_lag(labelled: DataFrame, within_seconds: int = DAY) -> DataFrame:
+def request_to_offer_lag(posts: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """Find, for each request, the next offer from the same place and the wait for it.
 
     This is a forward as-of join that never pairs requests with offers. The next offer is
     worked out once per distinct instant of a place: first within the instant's hour, then
     from the first offers of the later hours.
     """
-    posts = _local_originals(labelled, "ts").where(f"label <= {OFFER} AND ts IS NOT NULL")
-    salted = add_salt(posts, "id")
+    salted = add_salt(_local_originals(posts, [REQUEST, OFFER], "ts").where("ts IS NOT NULL"), "id")
     instants = (
         salted.groupBy("place", "ts")
         .agg(F.expr(f"min(if(label = {OFFER}, id, NULL)) AS id"), salts_in_use())
         .withColumn("hour", period_number("ts", HOUR))
         .withColumn("offer", F.expr("if(id IS NULL, NULL, struct(ts, id))"))
     )
-    later_hours = (
-        Window.partitionBy("place").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = Window.partitionBy("place").orderBy(F.desc("hour"))
+    later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
     after_hour = (
         instants.groupBy("place", "hour")
         .agg(F.min("offer").alias("offer"))

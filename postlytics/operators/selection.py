@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,23 +35,37 @@ def hashtag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def latest_captures(captures: DataFrame, *columns: Column | str) -> DataFrame:
-    """Return ``id`` and ``columns`` from the last capture of every post that has an id."""
-    return _one_capture(captures, columns, F.max_by)
+def latest_captures(
+    captures: DataFrame, *columns: Column | str, among: DataFrame | None = None
+) -> DataFrame:
+    """Return ``id`` and ``columns`` from the last capture of every post that has an id.
+
+    It is an aggregate, not a window, so copies of one post collapse before the shuffle.
+    ``among`` is a filtered form of ``captures`` and keeps only posts whose last capture passed
+    the filter. The other captures then compete with nothing but their id and time.
+    """
+    if among is None:
+        return _one_per_post(_packed(captures, columns), "max_by(capture, collected_at)")
+    rivals = captures.select("id", "collected_at")
+    contest = _packed(among, columns).unionByName(rivals, allowMissingColumns=True)
+    return _one_per_post(contest, "max_by(capture, struct(collected_at, capture IS NOT NULL))")
 
 
 def first_captures(captures: DataFrame, *columns: Column | str) -> DataFrame:
     """Return ``id`` and ``columns`` from the first capture of every post that has an id."""
-    return _one_capture(captures, columns, F.min_by)
+    return _one_per_post(_packed(captures, columns), "min_by(capture, collected_at)")
+
+
+def _packed(captures: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:
+    return captures.select("id", "collected_at", F.struct(*columns).alias("capture"))
 
 
-def _one_capture(captures: DataFrame, columns: tuple, pick: Callable[..., Column]) -> DataFrame:
-    """An aggregate, not a window: copies of one post collapse before they are shuffled."""
+def _one_per_post(packed: DataFrame, pick: str) -> DataFrame:
     return (
-        captures.where("id IS NOT NULL")
-        .select("id", "collected_at", F.struct(*columns).alias("capture"))
+        packed.where("id IS NOT NULL")
         .groupBy("id")
-        .agg(pick("capture", "collected_at").alias("capture"))
+        .agg(F.expr(f"{pick} AS capture"))
+        .where("capture IS NOT NULL")
         .select("id", "capture.*")
     )
 

@@ -17,7 +17,7 @@ SALTS = 64
 
 def add_salt(rows: DataFrame, *spread_by: Column | str) -> DataFrame:
     """Salt rows by columns that vary within a key. A retried task gives the same salts."""
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    return rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
 
 
 def salts_in_use() -> Column:

@@ -39,7 +39,9 @@ class StageRun:
 class Ingest:
     """Cleans and prepares a landing folder into the three given output folders."""
 
-    def __init__(self, spark: SparkSession, landing: str, cleaned: str, previews: str, prepared: str):
+    def __init__(
+        self, spark: SparkSession, landing: str, cleaned: str, previews: str, prepared: str
+    ):
         self._spark = spark
         self._landing = landing
         self.cleaned = PerFileStore(spark, cleaned, _STORED_CLEANED_POST)
@@ -52,11 +54,14 @@ class Ingest:
 
     def clean(self, redo: Collection[str] = ()) -> StageRun:
         """Drop corrupt lines, slim the posts, and store them with a preview of each file."""
-        versions = {
-            file.name: f"{file.size} bytes at {file.modified_ms}"
-            for file in list_dumps(self._spark, self._landing)
-        }
-        done = _update(self.cleaned, versions, redo, self._cleaned_posts)
+        dumps = {file.name: file for file in list_dumps(self._spark, self._landing)}
+        versions = {name: f"{dump.size}@{dump.modified_ms}" for name, dump in dumps.items()}
+
+        def cleaned_posts(names: Collection[str]) -> DataFrame:
+            lines = read_lines(self._spark, self._landing, [dumps[name] for name in names])
+            return good_posts(lines, CLEANED_POST).sortWithinPartitions("file_name", "position")
+
+        done = _update(self.cleaned, versions, redo, cleaned_posts)
         done |= _update(self.previews, versions, redo, self._previews)
         return StageRun("clean", tuple(sorted(done)))
 
@@ -65,10 +70,6 @@ class Ingest:
         done = _update(self.prepared, self.cleaned.complete_versions(), redo, self._prepared_posts)
         return StageRun("prepare", tuple(sorted(done)))
 
-    def _cleaned_posts(self, names: Collection[str]) -> DataFrame:
-        posts = good_posts(read_lines(self._spark, self._landing, names), CLEANED_POST)
-        return posts.sortWithinPartitions("file_name", "position")
-
     def _previews(self, names: Collection[str]) -> DataFrame:
         # Part files are in line order, so only their first rows can be a file's first post.
         return previews_of(self.cleaned.read(names).where("_metadata.row_index = 0"))
@@ -115,7 +116,9 @@ def previews_of(cleaned: DataFrame) -> DataFrame:
 def write_previews(spark: SparkSession, landing: str, folder: str) -> PerFileStore:
     """Preview every dump of a landing folder without storing its cleaned posts."""
     store = preview_store(spark, folder)
-    store.replace(previews_of(good_posts(first_good_lines(read_lines(spark, landing)), CLEANED_POST)))
+    dumps = list_dumps(spark, landing)
+    firsts = good_posts(first_good_lines(read_lines(spark, landing, dumps)), CLEANED_POST)
+    store.replace(previews_of(firsts), [dump.name for dump in dumps])
     return store
 
 

@@ -39,7 +39,7 @@ def publish_reports(
         raise ValueError(f"Unknown reports: {sorted(unknown)}")
     shared = posts.to(narrow(posts.schema, _REPORT_FIELDS)).persist()
     try:
-        results = {name: build(shared, **parameters.get(name, {})) for name, build in REPORTS.items()}
+        results = {name: REPORTS[name](shared, **parameters.get(name, {})) for name in REPORTS}
         shared.count()
         run_side_by_side(
             posts.sparkSession, lambda name: export_json(results[name], folder, name), results

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
-from postlytics.sources.dumps import good_posts, judge_lines, read_lines
-from postlytics.sources.filesystem import escape_glob
+from postlytics.sources.dumps import good_posts, check_lines, read_lines
+from postlytics.sources.filesystem import read_parquet
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,14 @@ def sift_dumps(spark: SparkSession, landing: str, quarantine: str) -> SiftedDump
     ``file_good`` and ``file_corrupt`` tell a stray bad line from a broken file.
     """
     lines = read_lines(spark, landing)
-    judged = judge_lines(lines)
-    corrupt = judged.where("NOT good").select("file_name", "line")
+    checked = check_lines(lines)
+    corrupt = checked.where("NOT good").select("file_name", "line")
     path = f"{quarantine}/corrupt_lines"
     corrupt.write.mode("overwrite").parquet(path)
 
-    stored = spark.read.schema(corrupt.schema).parquet(escape_glob(path))
+    stored = read_parquet(spark, corrupt.schema, path)
     salted = add_salt(stored, "_metadata.row_index")
-    good_counts = judged.groupBy("file_name").agg(F.expr("count_if(good) AS file_good"))
+    good_counts = checked.groupBy("file_name").agg(F.expr("count_if(good) AS file_good"))
     corrupt_counts = salted.groupBy("file_name").agg(
         F.expr("count(*) AS file_corrupt"), salts_in_use()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.operators import estimates
 from postlytics.operators.preparation import prepare
 from postlytics.queries.inputs import captures, labelled, prepared
-from postlytics.session import scratch_folder
+from postlytics.session import write_through
 
 SAMPLE_ONE_IN = 10
 
@@ -20,9 +20,7 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one author sketch per day and class; estimate daily and weekly authors from those."""
     sketches = estimates.daily_author_sketches(labelled(spark, data_dir))
-    folder = scratch_folder(spark, "author-sketches")
-    sketches.write.parquet(folder)
-    return estimates.rolling_authors(spark.read.schema(sketches.schema).parquet(folder))
+    return estimates.rolling_authors(write_through(sketches, "author-sketches"))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

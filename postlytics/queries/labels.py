@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.classifier import studies
 from postlytics.functions.keywords import class_name
 from postlytics.operators import labelling, metrics
 from postlytics.operators.word_lists import with_rule_label
-from postlytics.queries.inputs import captures, hand_labels, labelled, prepared, prepared_for_text
+from postlytics.queries.features import TERMS
+from postlytics.queries.inputs import (
+    captures,
+    hand_labels,
+    labelled,
+    prepared,
+    prepared_for_text,
+    stop_words,
+)
 from postlytics.queries.shared_sql import WITH_POSTS
+from postlytics.session import cut_lineage
 from postlytics.sources.tables import read_table
 
 RULE_MATCHES = """CASE kind WHEN 'text' THEN contains(lower(text_full), keyword)
@@ -62,8 +72,8 @@ GROUP BY nth, id, label
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture's training weight, which is larger for a rarer class."""
-    weighted = labelling.with_class_weights(labelled(spark, data_dir))
-    return weighted.select("id", "label", "class_rows", "weight")
+    labelled_once = cut_lineage(labelled(spark, data_dir).select("id", "label"))
+    return labelling.with_class_weights(labelled_once).select("id", "label", "class_rows", "weight")
 
 
 CLASS_WEIGHTS_SQL = f"""{WITH_POSTS}
@@ -142,3 +152,38 @@ SELECT sum(tp + fn)::BIGINT AS posts, sum(tp) / greatest(sum(tp + fn), 1) AS acc
     avg(f1) AS macro_f1
 FROM scores
 """
+
+
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the hand labels confirm each built-in rule, to find keywords that misfire."""
+    return labelling.rule_precision(prepared(spark, data_dir), hand_labels(spark, data_dir))
+
+
+RULE_PRECISION_SQL = f"""{WITH_JUDGED_POSTS}
+SELECT class_idx, class_name, kind, keyword, count(id) AS posts,
+    count(*) FILTER (truth = class_idx) AS confirmed, avg((truth = class_idx)::INT) AS precision
+FROM rules JOIN classes USING (class_idx) LEFT JOIN judged ON {RULE_MATCHES}
+GROUP BY ALL
+"""
+
+
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that would catch the hand-labelled requests, offers and damage that rules miss."""
+    return studies.suggest_keywords(
+        prepared(spark, data_dir), hand_labels(spark, data_dir), stop_words(spark, data_dir)
+    )
+
+
+SUGGESTED_KEYWORDS_SQL = f"""{WITH_JUDGED_POSTS}, {TERMS},
+missed AS (
+    SELECT DISTINCT id, truth, unnest(terms) AS term
+    FROM judged JOIN documents USING (id, collected_at) WHERE label = 3),
+counted AS (
+    SELECT truth AS class_idx, term, count(*) AS gained,
+        (sum(count(*)) OVER (PARTITION BY term))::BIGINT AS holders
+    FROM missed GROUP BY 1, 2)
+SELECT class_idx,
+    (row_number() OVER (PARTITION BY class_idx ORDER BY gained DESC, holders, term))::INT AS rank,
+    term, gained, holders AS posts, gained / holders AS precision
+FROM counted WHERE class_idx < 3 AND gained >= 3 AND 5 * gained >= 4 * holders QUALIFY rank <= 20
+"""

@@ -15,7 +15,7 @@ from postlytics.plans.modelling import store_scores, train_and_save
 from postlytics.queries.features import WITH_TERMS
 from postlytics.queries.inputs import hand_labels, prepared, prepared_for_text, stop_words
 from postlytics.session import scratch_folder, shared_folder
-from postlytics.sources.tables import literal_table, read_table, table_files
+from postlytics.sources.tables import literal_table, read_table, table_extent
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,9 +24,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _model_store(spark: SparkSession, data_dir: str) -> ModelStore:
     """Where this Spark application keeps the model of these tables, as their files are now."""
-    files = [table_files(spark, data_dir, name) for name in ("raw_posts", "stop_words")]
-    identity = repr((spark.sparkContext.applicationId, data_dir, files))
-    return ModelStore(spark, f"{shared_folder(spark)}/models-{sha256(identity.encode()).hexdigest()}")
+    tables = [table_extent(spark, data_dir, name) for name in ("raw_posts", "stop_words")]
+    identity = sha256(repr((spark.sparkContext.applicationId, data_dir, tables)).encode())
+    return ModelStore(spark, f"{shared_folder(spark)}/models-{identity.hexdigest()}")
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -47,6 +47,16 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("label", "pred", "n", "label_total", "accuracy", "macro_f1")
 
 
+def classifier_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's held-out outcome counts, precision, recall and F1 for each class."""
+    return literal_table(
+        spark,
+        saved_model(spark, data_dir).record()["metrics"]["per_class"],
+        "class_idx int, class_name string, tp bigint, fp bigint, fn bigint, tn bigint,"
+        " precision double, recall double, f1 double",
+    )
+
+
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction request's class and four probabilities under the saved model."""
     requests = read_table(spark, data_dir, "score_requests")

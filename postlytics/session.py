@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.sources.filesystem import read_parquet
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -56,6 +58,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_through(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a new table in the shared folder and read them from there."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, rows.schema, folder)
+
+
 def run_side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:

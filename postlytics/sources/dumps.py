@@ -1,14 +1,14 @@
 """Dump files: one JSON post per line, plain or gzip-compressed, with some damaged lines.
 
-Lines are read as text and parsed with ``from_json``. Spark's JSON reader cannot tell the two
-apart the way cleaning needs: it rejects a sound post with one mistyped field, and accepts a
-line that merely starts with an object.
+Lines are read as text and parsed with ``from_json``. Spark's JSON reader does not tell good
+from damaged the way cleaning needs: it flags a sound post that has one mistyped field, and
+accepts a line that merely starts with an object.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -24,6 +24,10 @@ from postlytics.sources.schemas import FLAG, POST, TEXT, has_field, record
 
 DUMP_ENDINGS = (".json", ".jsonl", ".json.gz", ".jsonl.gz")
 
+LARGE_GZIP_BYTES = 4 << 20
+LINES_PER_BLOCK = 20_000
+_GZIP_RATIO = 8
+
 _END_MARK = "postlytics_end_of_line"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -41,13 +45,37 @@ def list_dumps(spark: SparkSession, landing: str) -> list[FileInfo]:
     return [file for file in Folder(spark, landing).files() if is_dump(file.name)]
 
 
-def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
-    """Read the named files, by default the folder's dumps, as ``file_name, position, line``.
+def read_lines(
+    spark: SparkSession, folder: str, files: Sequence[FileInfo] | None = None
+) -> DataFrame:
+    """Read the listed files, by default the folder's dumps, as ``file_name, position, line``.
 
-    ``position`` orders the lines of one file. Large plain files are split across tasks.
+    ``position`` orders the lines of one file. Spark splits a large plain file across tasks but
+    not a gzip file. If one of those would hold up the job, its task only unpacks it, and its
+    lines are dealt out in blocks for the far costlier parsing.
     """
-    if names is None:
-        names = [file.name for file in list_dumps(spark, folder)]
+    files = list_dumps(spark, folder) if files is None else files
+    cores = spark.sparkContext.defaultParallelism
+    too_large = max(LARGE_GZIP_BYTES, 2 * sum(map(_text_size, files)) // (cores * _GZIP_RATIO))
+    stragglers = {file for file in files if _is_gzip(file) and file.size > too_large}
+    lines = _read_named(spark, folder, [file.name for file in files if file not in stragglers])
+    if not stragglers:
+        return lines
+    unpacked = _read_named(spark, folder, sorted(file.name for file in stragglers))
+    tasks = max(cores, sum(file.size for file in stragglers) // LARGE_GZIP_BYTES)
+    block = F.expr(f"position.row DIV {LINES_PER_BLOCK}")
+    return lines.union(unpacked.repartition(tasks, "file_name", block))
+
+
+def _is_gzip(file: FileInfo) -> bool:
+    return file.name.lower().endswith(".gz")
+
+
+def _text_size(file: FileInfo) -> int:
+    return file.size * _GZIP_RATIO if _is_gzip(file) else file.size
+
+
+def _read_named(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     paths_by_depth, hidden = defaultdict(list, {1: []}), []
     for name in names:
         if name.rpartition("/")[2].startswith(("_", ".")):
@@ -124,7 +152,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add ``good`` to the others, without the cost of building posts."""
     return parse_lines(lines, record()).drop("post")
 
@@ -132,7 +160,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def first_good_lines(lines: DataFrame) -> DataFrame:
     """Keep each file's first line that is one JSON object."""
     first = F.min(F.struct("position", "line")).alias("first")
-    good = judge_lines(lines).where("good")
+    good = check_lines(lines).where("good")
     return good.groupBy("file_name").agg(first).select("file_name", "first.*")
 
 
@@ -153,10 +181,13 @@ def good_posts(lines: DataFrame, schema: StructType = POST) -> DataFrame:
 
 
 def read_posts(
-    spark: SparkSession, folder: str, schema: StructType = POST, names: Iterable[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = POST,
+    files: Sequence[FileInfo] | None = None,
 ) -> DataFrame:
-    """Read the named files, by default the folder's dumps, as posts with their ``file_name``."""
-    return good_posts(read_lines(spark, folder, names).drop("position"), schema)
+    """Read the listed files, by default the folder's dumps, as posts with their ``file_name``."""
+    return good_posts(read_lines(spark, folder, files).drop("position"), schema)
 
 
 def _with_loose_counters(schema: StructType) -> StructType:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class FileInfo(NamedTuple):
@@ -18,21 +20,37 @@ class FileInfo(NamedTuple):
     modified_ms: int
 
 
+class Extent(NamedTuple):
+    """How much a file or a whole folder holds, and when its own entry last changed."""
+
+    files: int
+    size: int
+    modified_ms: int
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally, whatever brackets or stars it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read exactly these paths; no path gives no rows."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = self._class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._fs = self._locate().getFileSystem(self._settings)
 
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
@@ -49,13 +67,18 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """Return the relative paths that match a glob pattern, in code-point order."""
         found = self._fs.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # Joined inside the JVM, a million paths cost one call instead of several million.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in found or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
-    def info(self, name: str) -> FileInfo:
-        status = self._fs.getFileStatus(self._locate(name))
-        return FileInfo(name, status.getLen(), status.getModificationTime())
+    def extent(self, name: str) -> Extent:
+        path = self._locate(name)
+        content, entry = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
+        return Extent(content.getFileCount(), content.getLength(), entry.getModificationTime())
 
     def files(self, recursive: bool = False) -> list[FileInfo]:
         """List the files in code-point order. A missing folder has none."""
@@ -72,9 +95,9 @@ class Folder:
         return sorted(found)
 
     def copy(self, name: str, target: Folder, new_name: str) -> None:
-        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
-            self._fs, self._locate(name), target._fs, target._locate(new_name), False, self._settings
-        )
+        source, copy = self._locate(name), target._locate(new_name)
+        file_util = self._class("org.apache.hadoop.fs.FileUtil")
+        file_util.copy(self._fs, source, target._fs, copy, False, self._settings)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a new relative path, which must be free."""
@@ -119,12 +142,27 @@ class Journal:
 
     def records(self) -> list[dict]:
         """Return every record, oldest first."""
-        return [self._folder.read_json(name) for name in self._folder.names("*.json")]
+        return [self._folder.read_json(self._name(number)) for number in range(self._count())]
 
     def latest(self) -> dict:
         """Return the newest record, or an empty one."""
-        names = self._folder.names("*.json")
-        return self._folder.read_json(names[-1]) if names else {}
+        count = self._count()
+        return self._folder.read_json(self._name(count - 1)) if count else {}
 
     def add(self, entry: dict) -> None:
-        self._folder.write_json(f"{len(self._folder.names('*.json')):010d}.json", entry)
+        self._folder.write_json(self._name(self._count()), entry)
+
+    def _count(self) -> int:
+        """Search for the first free number, which stays quick after years of micro-batches."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect(range(bound), False, key=is_free)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlytics.sources.filesystem import Folder, Journal, escape_glob
+from postlytics.sources.filesystem import Folder, Journal, read_parquet
 
 
 class MergedTable:
@@ -45,23 +45,28 @@ class MergedTable:
         return self._read(locations, locations)
 
     def merge(
-        self, rows: DataFrame, batch_id: int | None = None, sources: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        sources: Sequence[str] = (),
+        partitions_from: DataFrame | None = None,
     ) -> DataFrame:
         """Merge ``rows`` into the table and return the partitions they fell in, as now stored.
 
         A stream passes its ``batch_id``, and a batch that it replays after a stop is ignored.
-        ``sources`` are noted in the same journal record, for ``merged_sources``.
+        ``sources`` are noted in the same journal record, for ``merged_sources``. If ``rows``
+        are costly to compute, ``partitions_from`` gives cheaper ones in the same partitions.
         """
         state = self._journal.latest()
         locations, last_batch_id = state.get("partitions", {}), state.get("batch_id", -1)
-        touched = self._partitions_of(rows) if locations else []
+        keys = rows if partitions_from is None else partitions_from
+        touched = self._partitions_of(keys) if locations else set()
         stored = self._read(locations, touched)
         if batch_id is not None and batch_id <= last_batch_id:
             return stored
-        merged = self._combine(stored.unionByName(rows)).select(*self._schema.names, self._partition)
-        version = uuid.uuid4().hex
-        merged.write.partitionBy("part").parquet(f"{self._data.path}/{version}")
-        written = {path.split("=")[-1]: path for path in self._data.names(f"{version}/part=*")}
+        written = self._write(self._combine(stored.unionByName(rows)))
+        if not written.keys() & locations.keys() <= touched:
+            raise RuntimeError("The batch reached partitions that were not read; nothing merged")
         self._journal.add(
             {
                 "partitions": locations | written,
@@ -80,13 +85,20 @@ class MergedTable:
         unused = set().union(*states).difference(*states[-1:])
         return sorted(f"{self._data.path}/{path}" for path in unused)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [str(part) for (part,) in rows.select(self._partition).distinct().collect()]
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {str(part) for (part,) in rows.select(self._partition).distinct().collect()}
 
     def _read(self, locations: dict[str, str], partitions: Iterable[str]) -> DataFrame:
         folders = sorted(locations[part] for part in locations.keys() & partitions)
-        paths = (escape_glob(f"{self._data.path}/{folder}") for folder in folders)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return read_parquet(self._spark, self._schema, *paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a fresh folder and return where each of their partitions went."""
+        version = uuid.uuid4().hex
+        writer = rows.select(*self._schema.names, self._partition).write.partitionBy("part")
+        writer.parquet(f"{self._data.path}/{version}")
+        return {path.split("=")[-1]: path for path in self._data.names(f"{version}/part=*")}
 
 
 def hash_bucket(key: str, buckets: int) -> Column:

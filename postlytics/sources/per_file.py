@@ -89,7 +89,8 @@ class PerFileStore:
         return {unquote(path.split("/")[0].removeprefix(_PREFIX)): path for path in paths}
 
     def _schema_of(self, part: str) -> StructType:
-        return self._spark.read.load(escape_glob(f"{self._folder.path}/{part}"), self._format).schema
+        path = escape_glob(f"{self._folder.path}/{part}")
+        return self._spark.read.load(path, self._format).schema
 
     def _partition(self, part: str) -> str:
         return f"{self._folder.path}/{part.split('/')[0]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -114,7 +116,7 @@ def has_field(schema: DataType, path: str) -> bool:
     return True
 
 
-def narrow(schema: StructType, paths: list[str] | tuple[str, ...]) -> StructType:
+def narrow(schema: StructType, paths: Iterable[str]) -> StructType:
     """Keep the dotted ``paths`` that exist, in the order given.
 
     Paths step through lists into their elements. A record left without fields is dropped.
@@ -142,6 +144,17 @@ def _narrow_type(kind: DataType, paths: list[str]) -> DataType | None:
     return None
 
 
+def text_fields(paths: Iterable[str]) -> StructType:
+    """Declare each dotted path as text, which the JSON parser fills from a value of any type."""
+    schema = record()
+    for path in paths:
+        kind: DataType = TEXT
+        for name in reversed(path.split(".")):
+            kind = record(**{name: kind})
+        schema = widen(schema, kind)
+    return schema
+
+
 def widen(schema: StructType, required: StructType) -> StructType:
     """Add the fields of ``required`` that ``schema`` lacks, at any depth."""
     fields = {field.name: field.dataType for field in schema}

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.sources.filesystem import FileInfo, Folder
+from postlytics.sources.filesystem import Extent, Folder, read_parquet
 from postlytics.sources.schemas import CAPTURE, INT, LONG, SCORE_REQUEST, TEXT, TIME, record
 
 TABLES = {
@@ -28,13 +28,11 @@ _BYTES_WORTH_A_TASK = 512 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, TABLES[name], f"{data_dir}/{name}.parquet")
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> list[FileInfo]:
-    """List the file, or the files in the folder, that a table consists of."""
-    parts = Folder(spark, f"{data_dir}/{name}.parquet").files(recursive=True)
-    return parts or [Folder(spark, data_dir).info(f"{name}.parquet")]
+def table_extent(spark: SparkSession, data_dir: str, name: str) -> Extent:
+    return Folder(spark, data_dir).extent(f"{name}.parquet")
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,10 +42,9 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
     table large enough to occupy half the cores is read as it lies, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    files = table_files(spark, data_dir, name)
-    splits = sum(math.ceil(file.size / _SMALLEST_SPLIT) for file in files)
-    worthwhile = sum(file.size for file in files) // _BYTES_WORTH_A_TASK
-    tasks = min(spark.sparkContext.defaultParallelism, worthwhile)
+    extent = table_extent(spark, data_dir, name)
+    splits = max(extent.files, math.ceil(extent.size / _SMALLEST_SPLIT))
+    tasks = min(spark.sparkContext.defaultParallelism, extent.size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 

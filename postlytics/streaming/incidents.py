@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.keywords import DAMAGE, REQUEST
-from postlytics.functions.times import DAY, HOUR, MICROS, micros_between, period_number, period_start
-from postlytics.operators.labelling import with_keyword_label
+from postlytics.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    micros_between,
+    period_number,
+    period_start,
+)
+from postlytics.operators.labelling import originals_of_class
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import placed, timed, top_per_group
 from postlytics.sources.merged_table import MergedTable, hash_bucket
@@ -17,8 +24,7 @@ from postlytics.streaming.job import TableBackedJob
 
 def _first_hand(captures: DataFrame, label: int) -> DataFrame:
     """Captures of one class that are no reposts and have both a time and a place."""
-    labelled = with_keyword_label(prepare(captures).where("NOT is_rt"))
-    return timed(placed(labelled.where(F.col("label") == label)))
+    return timed(placed(originals_of_class(prepare(captures), label)))
 
 
 class NeedAlerts(TableBackedJob):
@@ -58,7 +64,7 @@ class NeedAlerts(TableBackedJob):
             .where(F.col("rank") == self._min_authors)
             .select(*self._KEY, F.col("first_seen").alias("alerted_at"))
         )
-        self.alerts.merge(counts.join(tipping, self._KEY), batch_id)
+        self.alerts.merge(counts.join(tipping, self._KEY), batch_id, partitions_from=batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from postlytics.sources.filesystem import Folder, escape_glob
+from postlytics.sources.filesystem import Folder, read_parquet
 from postlytics.sources.schemas import CAPTURE
 
 
@@ -49,8 +49,8 @@ class StreamJob(ABC):
     def _stored(self, name: str, schema: StructType) -> DataFrame:
         """Read one of the job's plain Parquet tables, which is empty until the first batch."""
         table = Folder(self.spark, f"{self.folder}/{name}")
-        paths = [escape_glob(table.path)] if table.exists() else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = [table.path] if table.exists() else []
+        return read_parquet(self.spark, schema, *paths)
 
 
 class TableBackedJob(StreamJob):

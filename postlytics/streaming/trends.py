@@ -112,7 +112,7 @@ class ViralLeaders(TableBackedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.roots.merge(batch, batch_id)
         contenders = self._ranked(touched.where("engagement IS NOT NULL"))
-        self.board.merge(contenders.drop("rank"), batch_id)
+        self.board.merge(contenders.drop("rank"), batch_id, partitions_from=batch)
 
     def result(self) -> DataFrame:
         ranked = self._ranked(self.board.read())

@@ -89,7 +89,8 @@ def write_dump(folder: Path, name: str, lines: list) -> None:
     text = "".join(f"{json.dumps(line) if isinstance(line, dict) else line}\n" for line in lines)
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode()) if name.lower().endswith(".gz") else text.encode())
+    content = text.encode()
+    path.write_bytes(gzip.compress(content) if name.lower().endswith(".gz") else content)
 
 
 _TEXTS = (
@@ -105,7 +106,9 @@ _LOCATIONS = (
     "the big city, country", "(open", "Río Jome , Wyoming", "🌍", "lavo,",
 )
 _TAGS = (None, "", "Storm", "storm", "STORM", "Help", "relief", "Flood", "x", "ÉTÉ", "the", "a b")
-_BAD_TIMES = (None, "", "unknown", "1694314504000", "Sun Sep 10 09:2", "Thu Sep 31 10:00:00 +0000 2023")
+_BAD_TIMES = (
+    None, "", "unknown", "1694314504000", "Sun Sep 10 09:2", "Thu Sep 31 10:00:00 +0000 2023",
+)
 
 
 def _odd_capture(draw: random.Random) -> dict:
@@ -116,7 +119,8 @@ def _odd_capture(draw: random.Random) -> dict:
         return 1 if draw.random() < 1 / 3 else draw.randrange(1, ids)
 
     def counters() -> dict:
-        return {"favorite_count": maybe(draw.randrange(4)), "retweet_count": maybe(draw.randrange(3))}
+        likes, reposts = maybe(draw.randrange(4)), maybe(draw.randrange(3))
+        return {"favorite_count": likes, "retweet_count": reposts}
 
     ts = at(draw.choice((0, 0, 0, 3, 5, 6, 23, 24, 26, 48, 100, 220)), draw.choice((0, 0, 1, 3599)))
     offset = ts.replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(hours=-5.5)))

@@ -68,7 +68,9 @@ def test_training_agrees_with_the_rules_on_held_out_posts(spark, sample_dir):
     assert min(cells[0].accuracy, cells[0].macro_f1) >= 0.88
     saved = models.saved_model(spark, sample_dir).record()["metrics"]
     assert saved["matrix"] == matrix.tolist()
-    assert [scores["f1"] for scores in saved["per_class"]] == pytest.approx(f1)
+    per_class = models.classifier_class_metrics(spark, sample_dir).collect()
+    assert [row.f1 for row in per_class] == pytest.approx(f1)
+    assert [row.tp + row.fp + row.fn + row.tn for row in per_class] == [matrix.sum()] * 4
 
 
 def test_the_fit_minimizes_the_weighted_and_penalized_log_loss(spark, odd_dir):
@@ -95,7 +97,8 @@ def test_saving_and_loading_changes_no_prediction(spark, odd_dir, tmp_path):
     assert (loaded.options, loaded.vocabulary) == (model.options, model.vocabulary)
     requests = read_table(spark, odd_dir, "score_requests")
     before, after = (scoring.answer_requests(requests, one) for one in (model, loaded))
-    assert_same_rows(*(rows_of(one.select("request_id", "probabilities")) for one in (before, after)))
+    compared = ("request_id", "probabilities")
+    assert_same_rows(rows_of(after.select(*compared)), rows_of(before.select(*compared)))
     answers = after.collect()
     assert sorted(row.request_id for row in answers) == list(range(40))
     for row in answers:
@@ -136,7 +139,8 @@ def test_scored_posts_and_missed_requests_agree(spark, sample_dir):
 
     captures = inputs.prepared(spark, sample_dir).orderBy("collected_at").select("id", "is_rt")
     is_repost = dict(rows_of(captures))
-    candidates = sorted((-r.probabilities[0], r.id) for r in rows if r.label == 3 and not is_repost[r.id])
+    unlabelled = [row for row in rows if row.label == 3 and not is_repost[row.id]]
+    candidates = sorted((-row.probabilities[0], row.id) for row in unlabelled)
     missed = models.missed_requests(spark, sample_dir).select("rank", "id", "request_probability")
     assert rows_of(missed) == [(n, id, -p) for n, (p, id) in enumerate(candidates[:100], start=1)]
 
@@ -227,7 +231,8 @@ def test_training_without_rows_fails_clearly(spark):
 
 def test_planted_themes_are_discovered(spark):
     draw = random.Random(3)
-    themes = [[f"{stem}{letter}" for letter in "abcdef"] for stem in ("cat", "bus", "sun", "tea", "oak")]
+    stems = ("cat", "bus", "sun", "tea", "oak")
+    themes = [[stem + letter for letter in "abcdef"] for stem in stems]
     noise = [f"filler{number}" for number in range(200)]
     posts = [
         post(id, " ".join(draw.sample(themes[id % 5], 4) + draw.sample(noise, 2) + ["storm"]))
@@ -237,7 +242,7 @@ def test_planted_themes_are_discovered(spark):
     ignored += [post(800 + n, "need rescue boat") for n in range(100)]
     rows = discover_topics(prepared(spark, *posts, *ignored), stop_list(spark), 5, 6).collect()
     assert sorted(sorted(row.terms) for row in rows) == sorted(themes)
-    assert [(row.topic, row.posts, row.share) for row in rows] == [(n, 80, 0.2) for n in range(1, 6)]
+    assert [row[:3] for row in rows] == [(topic, 80, 0.2) for topic in range(1, 6)]
     assert all(row.example.split()[0] in row.terms for row in rows)
 
 

@@ -1,7 +1,7 @@
 """Finding and reading dump files. The damaged lines are made up for these tests."""
 
 from postlytics.plans.quarantine import sift_dumps
-from postlytics.sources.dumps import judge_lines, parse_lines, read_lines, read_posts
+from postlytics.sources.dumps import check_lines, parse_lines, read_lines, read_posts
 from postlytics.sources.listing import stage_inputs
 from postlytics.sources.schemas import POST
 from tests.builders import write_dump
@@ -44,7 +44,7 @@ def test_a_line_is_good_only_if_it_is_exactly_one_object(spark, tmp_path):
     write_dump(tmp_path, "a.json", [*CORRUPT, "", " \t", *GOOD])
     lines = read_lines(spark, str(tmp_path))
     expected = [(line, False) for line in CORRUPT] + [(line, True) for line in GOOD]
-    assert rows_of(judge_lines(lines).select("line", "good")) == expected
+    assert rows_of(check_lines(lines).select("line", "good")) == expected
     assert rows_of(parse_lines(lines, POST).select("line", "good")) == expected
 
 
@@ -77,14 +77,16 @@ def test_counters_are_integers_or_strings_of_digits(spark, tmp_path):
 def test_file_names_survive_whatever_they_hold(spark, tmp_path):
     landing = tmp_path / "landing [1]"
     inputs = ["a b+c%20.json", "q[1]{a,b}*.jsonl", "UP.JSON.GZ", "_hidden.json", ".dot ü.jsonl.gz"]
-    for name in [*inputs, "notes.txt", "a.json.tmp", "sub/a.json", "day=1/a.json", "dir.json/a.json"]:
+    others = ["notes.txt", "a.json.tmp", "sub/a.json", "day=1/a.json", "dir.json/a.json"]
+    for name in inputs + others:
         write_dump(landing, name, [{"text": name}])
     read = read_posts(spark, str(landing)).select("file_name", "text")
     assert sorted(rows_of(read)) == [(name, name) for name in sorted(inputs)]
 
 
 def test_stages_choose_files_by_ending_depth_and_size(spark, tmp_path):
-    files = {"a.json": 2, "B.JSONL": 1, "c.json.gz": 1, "d.jsonl": 0, "x/_e.json": 1, "x/y/f.json": 3}
+    files = {"a.json": 2, "B.JSONL": 1, "c.json.gz": 1, "d.jsonl": 0}
+    files |= {"x/_e.json": 1, "x/y/f.json": 3}
     for name, lines in files.items():
         write_dump(tmp_path, name, [""] * lines)
     assert sorted(rows_of(stage_inputs(spark, str(tmp_path)))) == [

@@ -26,7 +26,9 @@ def near(count):
 
 
 def test_authors_per_hashtag(spark, data_dir):
-    truth = exact(data_dir, "SELECT hashtag, count(*), count(DISTINCT author) FROM tag_uses GROUP BY 1")
+    truth = exact(
+        data_dir, "SELECT hashtag, count(*), count(DISTINCT author) FROM tag_uses GROUP BY 1"
+    )
     expected = {tag: (uses, near(authors)) for tag, (uses, authors) in truth.items()}
     assert keyed(estimates.approx_distinct_authors(spark, data_dir)) == expected
 

@@ -77,12 +77,12 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
 
 
 def test_deep_chains_are_traced_and_cycles_are_not(spark):
-    chain = [(node, node - 1) for node in range(1, 201)]
-    cycle_with_tail = [(300, 301), (301, 302), (302, 300), (303, 302), (304, 303), (400, 400)]
+    chain = [(node, node - 1) for node in range(1, 1001)]
+    cycle_with_tail = [(-1, -2), (-2, -3), (-3, -1), (-4, -3), (-5, -4), (-9, -9)]
     parents = chain + cycle_with_tail
     random.Random(1).shuffle(parents)
     traced = trace_to_roots(link_frame(spark, parents).toDF("node", "parent"))
     assert sorted(rows_of(traced)) == [
+        *((node, None, None) for node, _ in sorted(cycle_with_tail)),
         *((node, 0, node) for node, _ in chain),
-        *((node, None, None) for node, _ in cycle_with_tail),
     ]

@@ -15,6 +15,7 @@ from postlytics.plans.prepared import (
     load_prepared_json,
     prepare_cleaned_json,
 )
+from postlytics.sources import dumps
 from postlytics.sources.exports import export_json
 from postlytics.sources.per_file import PerFileStore
 from tests.builders import write_dump
@@ -25,7 +26,7 @@ from tests.comparing import assert_same_rows, rows_of
 def home(tmp_path) -> Path:
     """The lines that are not JSON are made up to stand for damage."""
     home = tmp_path / "home [a]"
-    first = {"id": 1, "text": "¡Ayuda! 🌊", "created_at": "2023-09-06T01:02:03.5Z", "favorited": True}
+    first = {"id": 1, "text": "¡Ayuda! 🌊", "created_at": "2023-09-06T01:02:03.5Z"}
     write_dump(home / "landing", "a.json", ["", "cut off {", first, {"id": 2}, {"id": 2}])
     write_dump(home / "landing", "B 100%.jsonl.gz", [{"limit": {"track": 7}}, {"id": 3}])
     write_dump(home / "landing", "empty.jsonl", [])
@@ -34,7 +35,8 @@ def home(tmp_path) -> Path:
 
 
 def job(spark, home: Path) -> Ingest:
-    return Ingest(spark, *(f"{home}/{name}" for name in ("landing", "cleaned", "previews", "prepared")))
+    names = ("landing", "cleaned", "previews", "prepared")
+    return Ingest(spark, *(f"{home}/{name}" for name in names))
 
 
 def stored_ids(spark, home: Path) -> dict:
@@ -61,7 +63,8 @@ def test_previews_show_each_first_post_indented_and_unescaped(spark, home):
     ingest = job(spark, home)
     ingest.clean()
     previews = {row.file_name: row for row in read_previews(ingest.previews).collect()}
-    assert {name: row.id for name, row in previews.items()} == {"a.json": 1, "B 100%.jsonl.gz": None}
+    first_ids = {name: row.id for name, row in previews.items()}
+    assert first_ids == {"a.json": 1, "B 100%.jsonl.gz": None}
     text = previews["a.json"].preview
     assert text == json.dumps(json.loads(text), indent=2, ensure_ascii=False)
     assert "¡Ayuda! 🌊" in text and list(json.loads(text)) == CLEANED_POST.names
@@ -79,6 +82,19 @@ def test_the_first_post_is_found_when_a_file_is_split_over_tasks(spark, tmp_path
     assert read_previews(ingest.previews).first().id == 900
 
 
+def test_a_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dumps, "LARGE_GZIP_BYTES", 100)
+    monkeypatch.setattr(dumps, "LINES_PER_BLOCK", 20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    write_dump(tmp_path / "landing", "a.json.gz", [{"id": 900 - n} for n in range(400)])
+    write_dump(tmp_path / "landing", "b.json", [{"id": 1}])
+    ingest = job(spark, tmp_path)
+    ingest.run()
+    assert len(part_files(tmp_path / "cleaned/file_name=a.json.gz")) > 1
+    assert stored_ids(spark, tmp_path) == {"a.json.gz": tuple(range(501, 901)), "b.json": (1,)}
+    assert sorted(row.id for row in read_previews(ingest.previews).collect()) == [1, 900]
+
+
 def test_a_run_that_failed_while_preparing_is_resumed(spark, home, monkeypatch):
     def failing(posts):
         return posts.withColumn("id", F.expr("if(id = 3, raise_error('stopped'), id)"))

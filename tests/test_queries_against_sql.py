@@ -62,6 +62,8 @@ STATEMENTS = {
     labels.confusion_matrix: labels.CONFUSION_MATRIX_SQL,
     labels.per_class_metrics: labels.PER_CLASS_METRICS_SQL,
     labels.overall_metrics: labels.OVERALL_METRICS_SQL,
+    labels.rule_precision: labels.RULE_PRECISION_SQL,
+    labels.suggest_keywords: labels.SUGGESTED_KEYWORDS_SQL,
     features.model_input: features.MODEL_INPUT_SQL,
     features.post_tokens: features.POST_TOKENS_SQL,
     features.vocabulary: features.VOCABULARY_SQL,

@@ -6,7 +6,6 @@ import pytest
 
 from postlytics.operators import reports
 from postlytics.operators.places import request_to_offer_lag
-from postlytics.operators.labelling import with_keyword_label
 from postlytics.operators.timelines import hourly_timeline
 from postlytics.plans.publishing import publish_reports
 from tests.builders import at, post, prepared
@@ -68,7 +67,8 @@ def test_early_hours_need_not_be_adjacent_or_exist(spark):
     undated = post(1, ts=None, likes=None)
     posts = prepared(spark, undated, post(2, likes=4), post(3, ts=at(30), likes=6))
     assert rows_of(reports.early_vs_late(posts)) == [("early", 2, 5.0, 10), ("late", 1, None, None)]
-    assert rows_of(reports.early_vs_late(posts, hours=1)) == [("early", 1, 4.0, 4), ("late", 2, 6.0, 6)]
+    first_hour_only = reports.early_vs_late(posts, hours=1)
+    assert rows_of(first_hour_only) == [("early", 1, 4.0, 4), ("late", 2, 6.0, 6)]
     assert rows_of(reports.early_vs_late(prepared(spark, undated))) == [("late", 1, None, None)]
     assert rows_of(reports.early_vs_late(prepared(spark, post(1)), 48)) == [("early", 1, 0.0, 0)]
 
@@ -81,7 +81,7 @@ def test_the_timeline_fills_a_gap_of_years(spark):
 
 def test_an_offer_answers_from_the_same_instant_up_to_a_day_later(spark):
     def lags(*posts):
-        answered = request_to_offer_lag(with_keyword_label(prepared(spark, *posts)))
+        answered = request_to_offer_lag(prepared(spark, *posts))
         return sorted(rows_of(answered.select("id", "offer_id", "lag_seconds")))
 
     assert lags(

@@ -132,15 +132,19 @@ def test_a_late_report_unites_two_episodes(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, DamageEpisodes)
     assert len(feed.deliver(report(at(0)), report(at(4)), report(at(6, 1)))) == 3
-    assert feed.deliver(report(at(2))) == [("lavo", at(0), at(4), 3), ("lavo", at(6, 1), at(6, 1), 1)]
+    assert feed.deliver(report(at(2))) == [
+        ("lavo", at(0), at(4), 3),
+        ("lavo", at(6, 1), at(6, 1), 1),
+    ]
 
 
 def test_streamed_dumps_equal_ingested_dumps(spark, tmp_path):
     landing = tmp_path / "landing zone"
     landing.mkdir()
     job = PrepareDumps(spark, f"{tmp_path}/job")
-    arrivals = (["a b.json", "notes.txt", "day=1/c.json"], ["D.JSONL.GZ", "sub/e.json", "f.json.tmp"])
-    for names in ([], *arrivals):
+    first = ["a b.json", "notes.txt", "day=1/c.json"]
+    second = ["D.JSONL.GZ", "sub/e.json", "f.json.tmp"]
+    for names in ([], first, second):
         for name in names:
             # The middle line is made up to stand for damage.
             write_dump(landing, name, [{"text": name, "created_at": "2001-01-01"}, "cut {", {}])
@@ -157,7 +161,8 @@ def test_streamed_answers_equal_batch_answers(spark, tmp_path, odd_dir, retry_ho
     options = {"store": models.saved_model(spark, odd_dir), "retry_horizon": retry_horizon}
     feed = Feed(spark, tmp_path, AnswerRequests, SCORE_REQUEST, **options)
     feed.deliver(*requests[:20])
-    streamed = [(id, index, confidence) for id, _, index, confidence in feed.deliver(*requests[20:])]
+    answers = feed.deliver(*requests[20:])
+    streamed = [(id, index, confidence) for id, _, index, confidence in answers]
     batch = models.predict_requests(spark, odd_dir).select(
         "request_id", "predicted_class_index", F.array_max("probabilities")
     )
