@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from postlytics.operators.skew import (
 )
 from postlytics.session import cut_lineage, write_through
 
+MAX_BROADCAST_NODES = 100_000
 LINKS_PER_SHARD = 100_000
 _STEPS_PER_CHECKPOINT = 5
 _CONTRACTIONS_PER_DRAW = 8
@@ -37,59 +39,77 @@ def page_rank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.01,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
     links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
     """Return ``node, in_links, out_links, score`` for the distinct ``src, dst`` links.
 
     Nodes without outgoing links share their score with everyone, so the scores are
-    proportional to the solution of ``rank = 1 + damping * inflow``. If the last step changed
-    every rank by between ``low <= 0`` and ``high >= 0``, no score is off by more than the
-    fraction ``(high - low) / (1 - high)``. Iteration stops when that is within ``tolerance``.
+    proportional to the solution of ``rank = 1 + damping * inflow``. Each is within the
+    fraction ``tolerance`` of its exact value.
 
-    Links are partitioned once and stay in place; only ranks move. The links of a node that
-    has more than ``links_per_shard`` are split into shards that go to different tasks.
+    Links stay in place and only ranks move. Up to ``max_broadcast_nodes`` they are broadcast.
+    Beyond that the links are partitioned by their source once, and those of a node that has
+    more than ``links_per_shard`` are split into shards that go to different tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
     links = cut_lineage(links.select("src", "dst").distinct())
-    ends = add_salt(links, "dst").selectExpr(
-        "*", "stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)"
-    )
-    nodes = cut_lineage(
-        ends.groupBy("node").agg(
-            F.expr("sum(incoming) AS in_links"),
-            F.expr("sum(outgoing) AS out_links"),
-            F.expr(f"1 + sum(outgoing) DIV {links_per_shard} AS shards"),
-            salts_in_use(),
-        )
-    )
+    nodes = cut_lineage(_nodes(links, links_per_shard))
     node_count, most_shards = nodes.selectExpr("count(*)", "max(shards)").first()
     degrees = nodes.select("node", "in_links", "out_links")
     if not node_count:
         return degrees.withColumn("score", F.lit(0.0))
 
     keys = ["node", "shard"] if most_shards > 1 else ["node"]
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routes = _routes(links, nodes, damping).repartition(partitions, *keys).persist()
+    routes = _routes(links, nodes, damping)
+    if node_count <= max_broadcast_nodes:
+        strategy, routes = "broadcast", cut_lineage(routes)
+    else:
+        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy, routes = "shuffle_hash", routes.repartition(partitions, *keys).persist()
     try:
         ranks = nodes.selectExpr("node", "shards", "1D AS rank")
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                ranks = _spread_ranks(ranks, routes, keys)
-            ranks = cut_lineage(ranks)
-            low, high, total, growth = ranks.selectExpr(
-                "least(min(change), 0)", "greatest(max(change), 0)", "sum(rank)", "sum(change)"
-            ).first()
-            if high - low <= tolerance * (1 - high):
-                scores = ranks.select("node", (F.col("rank") / total).alias("score"))
-                return degrees.join(scores, "node")
-            # Scaling the inflow so that total rank balances removes the slowest error term.
-            scale = node_count / (node_count - growth)
-            ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) * scale)
+        step = partial(_spread_ranks, routes=routes, keys=keys, strategy=strategy)
+        return degrees.join(_converged_scores(ranks, step, node_count, tolerance), "node")
     finally:
         routes.unpersist()
 
 
+def _converged_scores(
+    ranks: DataFrame, step: Callable[[DataFrame], DataFrame], node_count: int, tolerance: float
+) -> DataFrame:
+    """Repeat ``step`` until every score is provably within ``tolerance`` of the solution.
+
+    If the last step changed every rank by between ``low <= 0`` and ``high >= 0``, no score is
+    off by more than the fraction ``(high - low) / (1 - high)``.
+    """
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ranks = step(ranks)
+        ranks = cut_lineage(ranks)
+        low, high, total, growth = ranks.selectExpr(
+            "least(min(change), 0)", "greatest(max(change), 0)", "sum(rank)", "sum(change)"
+        ).first()
+        if high - low <= tolerance * (1 - high):
+            return ranks.select("node", (F.col("rank") / total).alias("score"))
+        # Scaling the inflow so that total rank balances removes the slowest error term.
+        scale = node_count / (node_count - growth)
+        ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) * scale)
+
+
+def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
+    ends = add_salt(links, "dst").selectExpr(
+        "*", "stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)"
+    )
+    return ends.groupBy("node").agg(
+        F.expr("sum(incoming) AS in_links"),
+        F.expr("sum(outgoing) AS out_links"),
+        F.expr(f"1 + sum(outgoing) DIV {links_per_shard} AS shards"),
+        salts_in_use(),
+    )
+
+
 def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """One row per link with the share of rank it passes on, and one per node to itself.
 
@@ -107,10 +127,10 @@ def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return onward.union(nodes.selectExpr("node", "0L", "node", "0D", "shards"))
 
 
-def _spread_ranks(ranks: DataFrame, routes: DataFrame, keys: list[str]) -> DataFrame:
+def _spread_ranks(ranks: DataFrame, routes: DataFrame, keys: list[str], strategy: str) -> DataFrame:
     senders = ranks.selectExpr("node", "rank", "explode(sequence(0L, shards - 1)) AS shard")
     return (
-        routes.join(senders.select(*keys, "rank").hint("shuffle_hash"), keys)
+        routes.join(senders.select(*keys, "rank").hint(strategy), keys)
         .groupBy(F.expr("dst AS node"))
         .agg(
             F.expr("max(own_shards) AS shards"),

@@ -10,7 +10,7 @@ from postlytics.classifier import scoring, studies, topics
 from postlytics.classifier.features import TermOptions
 from postlytics.classifier.store import ModelStore
 from postlytics.classifier.training import Examples
-from postlytics.operators.metrics import matrix_cells, with_overall_metrics
+from postlytics.operators.metrics import class_metrics, matrix_cells, with_overall_metrics
 from postlytics.plans.modelling import store_scores, train_and_save
 from postlytics.queries.features import WITH_TERMS
 from postlytics.queries.inputs import hand_labels, prepared, prepared_for_text, stop_words
@@ -49,12 +49,9 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's held-out outcome counts, precision, recall and F1 for each class."""
-    return literal_table(
-        spark,
-        saved_model(spark, data_dir).record()["metrics"]["per_class"],
-        "class_idx int, class_name string, tp bigint, fp bigint, fn bigint, tn bigint,"
-        " precision double, recall double, f1 double",
-    )
+    examples = Examples.by_keywords(*_inputs(spark, data_dir))
+    matrix = examples.evaluate(saved_model(spark, data_dir).load())
+    return class_metrics(matrix).drop("support", "predicted")
 
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +107,8 @@ def compare_train_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that push hardest towards each class."""
-    return studies.top_terms(spark, saved_model(spark, data_dir).load())
+    with Examples.by_keywords(*_inputs(spark, data_dir)) as examples:
+        return studies.top_terms(spark, examples.fit())
 
 
 def evaluate_later_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import reports
 from postlytics.plans import publishing
-from postlytics.queries.inputs import prepared
+from postlytics.queries.inputs import prepared, prepared_for_text
 from postlytics.queries.shared_sql import ENGAGEMENT_TOTALS, WITH_POSTS
 from postlytics.session import scratch_folder
 
@@ -139,7 +139,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eleven reports as JSON and return each one's row count and control total."""
     folder = scratch_folder(spark, "reports")
     parameters = {"top_viral_post": {"limit": reports.MAX_VIRAL_POSTS}}
-    publishing.publish_reports(prepared(spark, data_dir), folder, parameters)
+    publishing.publish_reports(prepared_for_text(spark, data_dir), folder, parameters)
     return publishing.published_totals(spark, folder)
 
 

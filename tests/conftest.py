@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and three folders of input tables."""
+"""One Spark session for all tests, and the folders of input tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

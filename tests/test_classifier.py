@@ -197,12 +197,11 @@ def test_hiding_keywords_removes_exactly_their_terms(spark, sample_dir):
     assert np.mean([row.f1 for row in rows]) >= 0.8
 
 
-def test_hand_labels_teach_more_than_the_rules_know(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    result = models.train_on_hand_labels(spark, folder)
+def test_hand_labels_teach_more_than_the_rules_know(spark, large_sample_dir):
+    result = models.train_on_hand_labels(spark, large_sample_dir)
     assert_counts(
         result.drop("model_f1"),
-        folder,
+        large_sample_dir,
         """SELECT truth AS class_idx, count(*) FILTER (bucket < 80) AS train_posts,
             count(*) FILTER (bucket >= 80) AS test_posts,
             2 * count(*) FILTER (bucket >= 80 AND label = truth) / (test_posts +

@@ -54,11 +54,13 @@ def test_influence_rank_solves_the_page_rank_equations(spark, data_dir):
     assert_is_page_rank(network.mention_influence_rank(spark, data_dir), mention_links(data_dir))
 
 
-def test_page_rank_with_a_sharded_hub_a_trap_and_a_long_chain(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
+def test_page_rank_with_a_sharded_hub_a_trap_and_a_long_chain(spark, max_broadcast_nodes):
     hub = [(0, leaf) for leaf in range(1, 60)] + [(leaf, 0) for leaf in range(1, 40)]
     chain = [(node, node + 1) for node in range(59, 100)]
     links = hub + chain + [(100, 101), (101, 100), (0, 1)]
-    assert_is_page_rank(page_rank(link_frame(spark, links), links_per_shard=10), links)
+    limits = {"max_broadcast_nodes": max_broadcast_nodes, "links_per_shard": 10}
+    assert_is_page_rank(page_rank(link_frame(spark, links), **limits), links)
 
 
 def test_page_rank_of_a_ring_is_even(spark):

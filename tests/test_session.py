@@ -28,7 +28,14 @@ def test_checkpoints_and_scratch_data_go_to_the_configured_folder(spark):
 def test_a_cluster_uses_the_folder_it_names():
     spark = session_stub("yarn", "hdfs:///shared/")
     assert shared_folder(spark) == "hdfs:///shared"
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_the_setting_wins_over_a_checkpoint_folder_set_earlier():
+    spark = session_stub("yarn", "hdfs:///shared")
+    spark.sparkContext.getCheckpointDir.return_value = "file:/var/local/1234"
+    shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
