@@ -24,7 +24,7 @@ TRAITS = ("mentions_count", "is_rt", "verified", "hour_of_day")
 INPUT_COLUMNS = ("text_full", "hashtags_arr", *TRAITS)
 
 # Scraps of links, markup and repost prefixes, ignored on top of a language's stop words.
-PLATFORM_STOP_WORDS = ("amp", "co", "com", "http", "https", "rt", "www")
+PLATFORM_STOP_WORDS = ("rt", "amp", "https", "http", "co", "www", "com")
 
 # The vocabulary is part of the model, which every task holds in memory.
 MAX_VOCAB_SIZE = 1 << 20

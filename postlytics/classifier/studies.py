@@ -83,7 +83,9 @@ def top_terms(spark: SparkSession, classifier: Classifier, per_class: int = 20)
 def score_later_days(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Train on the earlier half of the days and score each later day, to see the model age."""
     dated = timed(posts).withColumn("day", utc_day("ts"))
-    days = sorted(dated.groupBy("day").agg(F.expr("count(*) AS posts")).collect())
+    day_number = F.unix_date("day")
+    per_day = dated.groupBy(day_number.alias("number")).agg(F.expr("count(*) AS posts"))
+    days = sorted(per_day.collect())
     training_days = days[: len(days) // 2]
     if not training_days:
         return literal_table(
@@ -92,7 +94,7 @@ def score_later_days(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
             "day date, train_rows bigint, test_rows bigint, correct bigint, accuracy double,"
             " macro_f1 double",
         )
-    split = F.when(F.col("day") <= training_days[-1].day, "train").otherwise("test")
+    split = F.when(day_number <= training_days[-1].number, "train").otherwise("test")
     labelled = with_keyword_label(dated).withColumn("split", split)
     with Examples(labelled, stop_words, weigh_test_rows=False, group_by=("day",)) as examples:
         matrices = examples.evaluate(examples.fit())

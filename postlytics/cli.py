@@ -77,7 +77,8 @@ def train(spark: SparkSession, args: Arguments) -> dict:
     options = TermOptions(args.min_df_tokens, args.vocab_size, args.binary_cv)
     load, store = _load(spark, args), _models(spark, args)
     train_and_save(load.posts, stop_list(spark), store, options, files_used=len(load.files))
-    return store.record()
+    saved = store.record()
+    return {name: saved[name] for name in ("files_used", "options", "metrics")}
 
 
 def predict(spark: SparkSession, args: Arguments) -> dict:

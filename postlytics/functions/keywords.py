@@ -15,24 +15,24 @@ CLASS_NAMES = ("Request/Need", "Offer/Donation", "Damage/Impact", "Other")
 # Phrases that mark a class wherever they occur in the lower-cased text, even inside a word.
 PHRASES = {
     REQUEST: (
-        "asap", "help", "need", "please", "please send", "request", "rescue", "shelter needed",
-        "trapped", "urgent",
+        "need", "help", "urgent", "please send", "request", "rescue", "shelter needed",
+        "trapped", "asap", "please",
     ),
     OFFER: (
-        "donate", "donations", "fundraiser", "offering", "provide", "supplies available",
-        "volunteer",
+        "donate", "donations", "volunteer", "offering", "provide", "supplies available",
+        "fundraiser",
     ),
     DAMAGE: (
-        "bridge", "damage", "flooded", "hospital", "outage", "power out", "roads closed",
-        "sewage", "water",
+        "damage", "flooded", "power out", "outage", "sewage", "water", "roads closed", "bridge",
+        "hospital",
     ),
 }
 
 # Hashtags that mark a class when a post carries exactly that tag, in any case.
 TAGS = {
-    REQUEST: ("help", "needs", "rescue", "shelter"),
-    OFFER: ("donate", "fundraiser", "relief", "volunteer"),
-    DAMAGE: ("damage", "flood", "powerout", "sewage", "water"),
+    REQUEST: ("help", "rescue", "needs", "shelter"),
+    OFFER: ("donate", "volunteer", "relief", "fundraiser"),
+    DAMAGE: ("flood", "damage", "powerout", "water", "sewage"),
 }
 
 

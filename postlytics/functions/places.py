@@ -36,8 +36,8 @@ PROVINCES = _listed("""
 """)
 PROVINCE_CODES = _listed("ab, bc, mb, nb, nl, ns, nt, nu, on, pe, qc, sk, yt")
 COUNTRIES = _listed("""
-    america, australia, canada, england, india, nigeria, northern ireland, scotland, uk,
-    united kingdom, united states, usa, wales
+    united states, usa, america, united kingdom, uk, england, scotland, wales,
+    northern ireland, canada, india, nigeria, australia
 """)
 REGIONS = US_STATE_CODES + PROVINCE_CODES + COUNTRIES + US_STATES + PROVINCES
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.keywords import REQUEST
 from postlytics.operators.graphs import connected_components, page_rank
 from postlytics.operators.labelling import with_keyword_label
+from postlytics.operators.reports import MAX_LIMIT, in_range
 from postlytics.operators.selection import latest_captures
 from postlytics.operators.skew import look_up
 
@@ -24,7 +25,7 @@ def top_mentioned(posts: DataFrame, limit: int = 100) -> DataFrame:
         .groupBy("account_id")
         .count()
         .orderBy(F.desc("count"), "account_id")
-        .limit(limit)
+        .limit(in_range("limit", limit, MAX_LIMIT))
     )
     mentions = (
         with_keyword_label(posts.where("has_mentions"))
@@ -34,7 +35,7 @@ def top_mentioned(posts: DataFrame, limit: int = 100) -> DataFrame:
             "inline(arrays_zip(entities.user_mentions.id, entities.user_mentions.screen_name))"
             " AS (account_id, name)",
         )
-        .join(leaders, "account_id", "left_semi")
+        .join(F.broadcast(leaders), "account_id", "left_semi")
     )
     by_name_and_by_author = mentions.groupingSets(
         [["account_id", "name"], ["account_id", "author"]], "account_id", "name", "author"

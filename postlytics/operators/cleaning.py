@@ -12,16 +12,16 @@ from postlytics.sources.schemas import POST, narrow
 # Columns that repeat other columns or that no report reads.
 DROPPED_COLUMNS = (
     "contributors",
-    "display_text_range",
-    "extended_entities",
     "favorited",
+    "retweeted",
+    "display_text_range",
     "id_str",
+    "quoted_status_id_str",
+    "quoted_status",
+    "extended_entities",
     "in_reply_to_status_id",
     "in_reply_to_status_id_str",
     "in_reply_to_user_id_str",
-    "quoted_status",
-    "quoted_status_id_str",
-    "retweeted",
 )
 
 # The fields that each nested record keeps, in their stored order.

@@ -21,14 +21,15 @@ MAX_EARLY_HOURS = 48
 MAX_THRESHOLD = 100_000
 
 
-def _in_range(name: str, value: int, highest: int) -> int:
+def in_range(name: str, value: int, highest: int) -> int:
+    """Return the value of a parameter after checking that it lies from 1 to ``highest``."""
     if not isinstance(value, int) or not 1 <= value <= highest:
         raise ValueError(f"{name} must be a whole number from 1 to {highest}, not {value!r}")
     return value
 
 
 def _first(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
-    return rows.orderBy(*order).limit(_in_range("limit", limit, MAX_LIMIT))
+    return rows.orderBy(*order).limit(in_range("limit", limit, MAX_LIMIT))
 
 
 def _count(name: str) -> Column:
@@ -57,7 +58,7 @@ def top_viral_post(posts: DataFrame, limit: int = 1) -> DataFrame:
     rooted = posts.withColumn("root_id", root_id()).dropna(subset=["root_id", "engagement"])
     order = (F.desc("engagement"), "root_id")
     peaks = rooted.groupBy("root_id").agg(F.max("engagement").alias("engagement"))
-    winners = _first(peaks, _in_range("limit", limit, MAX_VIRAL_POSTS), *order)
+    winners = _first(peaks, in_range("limit", limit, MAX_VIRAL_POSTS), *order)
 
     capture_time = ["collected_at"] if "collected_at" in posts.columns else []
     shown = F.expr("""struct(
@@ -81,7 +82,7 @@ def tweets_per_hour(posts: DataFrame, limit: int = 100) -> DataFrame:
 
 def top_hashtags(posts: DataFrame, min_len: int = 1, limit: int = 100) -> DataFrame:
     """List the most used hashtags of at least ``min_len`` characters."""
-    long_enough = F.length("hashtag") >= _in_range("min_len", min_len, MAX_TAG_LENGTH)
+    long_enough = F.length("hashtag") >= in_range("min_len", min_len, MAX_TAG_LENGTH)
     uses = hashtag_uses(posts).where(long_enough).groupBy("hashtag").agg(_count("uses"))
     return _first(uses, limit, F.desc("uses"), "hashtag")
 
@@ -105,7 +106,7 @@ def efficient_hashtags(posts: DataFrame, min_uses: int = 100, limit: int = 10) -
         hashtag_uses(posts, "engagement")
         .groupBy("hashtag")
         .agg(_count("uses"), avg_engagement(), tot_engagement())
-        .where(F.col("uses") >= _in_range("min_uses", min_uses, MAX_THRESHOLD))
+        .where(F.col("uses") >= in_range("min_uses", min_uses, MAX_THRESHOLD))
     )
     return _first(well_used, limit, F.desc("avg_engagement"), "hashtag")
 
@@ -128,7 +129,7 @@ def early_vs_late(posts: DataFrame, hours: int = 2, limit: int = 100) -> DataFra
     """
     hourly = posts.groupBy("hour_ts").agg(*engagement_sums())
     first_hours = hourly.orderBy(F.asc_nulls_last("hour_ts")).limit(
-        _in_range("hours", hours, MAX_EARLY_HOURS)
+        in_range("hours", hours, MAX_EARLY_HOURS)
     )
     booked = hourly.selectExpr("'late' AS phase", "tweets", "rated", "total")
     moved = first_hours.where("hour_ts IS NOT NULL").selectExpr(
@@ -166,7 +167,7 @@ def top_hours_by_engagement(posts: DataFrame, min_volume: int = 20, limit: int =
     busy_hours = (
         posts.groupBy(F.col("hour_of_day").alias("hour"))
         .agg(_count("volume"), avg_engagement(), tot_engagement())
-        .where(F.col("volume") >= _in_range("min_volume", min_volume, MAX_THRESHOLD))
+        .where(F.col("volume") >= in_range("min_volume", min_volume, MAX_THRESHOLD))
     )
     return _first(busy_hours, limit, F.desc("avg_engagement"), "hour")
 

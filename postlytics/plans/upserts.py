@@ -11,7 +11,7 @@ from postlytics.functions.posts import id_range
 from postlytics.functions.times import utc_day
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import hashtag_uses
-from postlytics.sources.merged_table import MergedTable, hash_bucket, sum_by
+from postlytics.sources.merged_table import MergedTable, sum_by
 from postlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
 
 
@@ -55,8 +55,8 @@ class LatestPosts:
 class AuthorProfiles:
     """Every author's profile as of their last collected post; the larger post id wins a tie.
 
-    Authors are spread over ``buckets`` by a hash of their id. The number is part of the
-    table's layout and must stay the same for its whole life.
+    Author ids have no order in time, so a sizeable batch rewrites the whole table. It holds
+    one short row per author and so stays far smaller than the posts.
     """
 
     SCHEMA = record(
@@ -72,9 +72,10 @@ class AuthorProfiles:
     )
     _PROFILE = ("name", "screen_name", "location", "verified", "location_norm")
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        bucket = hash_bucket("user_id", buckets)
-        self.table = MergedTable(spark, path, self.SCHEMA, bucket, self._newest)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = MergedTable(
+            spark, path, self.SCHEMA, F.hash("user_id"), self._newest, partitions=8
+        )
 
     def merge(self, captures: DataFrame) -> None:
         profiles = captures.where("user.id IS NOT NULL").selectExpr(

@@ -15,10 +15,13 @@ from postlytics.sources.filesystem import Folder, Journal, read_parquet
 class MergedTable:
     """A table that batches are merged into, each one completely or not at all.
 
-    ``combine`` reduces any rows of the table's ``schema`` to one per key. ``partition`` is a
-    whole number computed from the key. A merge reads only the partitions that the batch
-    touches, writes their new content to a fresh folder, and then adds a journal record that
-    says where each partition lives now. A stop before that leaves the table as it was.
+    ``combine`` reduces any rows of the table's ``schema`` to one per key. ``locality`` is a
+    whole number computed from the key, such as its day, of which a batch should hold few
+    values. It picks one of ``partitions`` in rotation; the first merge fixes their number.
+
+    A merge reads only the partitions that the batch touches, writes their new content to a
+    fresh folder, and then adds a journal record that says where each partition lives now.
+    A stop before that leaves the table as it was.
 
     Nothing is deleted, so a reader of an older state is never disturbed.
     ``superseded_folders`` tells a retention job what it may remove.
@@ -29,19 +32,21 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition: Column,
+        locality: Column,
         combine: Callable[[DataFrame], DataFrame],
+        partitions: int = 64,
     ):
         self._spark = spark
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
         self._schema = schema
-        self._partition = F.coalesce(partition.cast("long"), F.lit(0)).alias("part")
         self._combine = combine
+        self._partitions = self._journal.latest().get("partitions", partitions)
+        self._partition = F.pmod(F.nvl(locality, F.lit(0)), F.lit(self._partitions)).alias("part")
 
     def read(self) -> DataFrame:
         """Read the last complete state."""
-        locations = self._journal.latest().get("partitions", {})
+        locations = self._journal.latest().get("locations", {})
         return self._read(locations, locations)
 
     def merge(
@@ -58,7 +63,7 @@ class MergedTable:
         are costly to compute, ``partitions_from`` gives cheaper ones in the same partitions.
         """
         state = self._journal.latest()
-        locations, last_batch_id = state.get("partitions", {}), state.get("batch_id", -1)
+        locations, last_batch_id = state.get("locations", {}), state.get("batch_id", -1)
         keys = rows if partitions_from is None else partitions_from
         touched = self._partitions_of(keys) if locations else set()
         stored = self._read(locations, touched)
@@ -69,7 +74,8 @@ class MergedTable:
             raise RuntimeError("The batch reached partitions that were not read; nothing merged")
         self._journal.add(
             {
-                "partitions": locations | written,
+                "partitions": self._partitions,
+                "locations": locations | written,
                 "batch_id": last_batch_id if batch_id is None else batch_id,
                 "sources": list(sources),
             }
@@ -81,7 +87,7 @@ class MergedTable:
 
     def superseded_folders(self) -> list[str]:
         """List the folders that earlier states used and the current one does not."""
-        states = [set(entry["partitions"].values()) for entry in self._journal.records()]
+        states = [set(entry["locations"].values()) for entry in self._journal.records()]
         unused = set().union(*states).difference(*states[-1:])
         return sorted(f"{self._data.path}/{path}" for path in unused)
 
@@ -101,11 +107,6 @@ class MergedTable:
         return {path.split("=")[-1]: path for path in self._data.names(f"{version}/part=*")}
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A ``partition`` for keys that have no order in time."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` that adds up every column other than the keys."""
 

@@ -14,6 +14,12 @@ from postlytics.sources.schemas import TEXT, record, widen
 _PREFIX = "file_name="
 
 
+def _file_name_of(part: str) -> str:
+    """Undo the way Spark spells a value, even the empty one, in a partition's folder name."""
+    spelled = part.split("/")[0].removeprefix(_PREFIX)
+    return "" if spelled == "__HIVE_DEFAULT_PARTITION__" else unquote(spelled)
+
+
 class PerFileStore:
     """A data set partitioned by ``file_name``, so one file's rows can be replaced or read alone.
 
@@ -50,9 +56,10 @@ class PerFileStore:
             paths = [self._partition(parts[name]) for name in sorted(wanted)]
         # Declaring file_name keeps a name such as "0012" from being taken for a number.
         schema = widen(self._schema or self._schema_of(min(parts.values())), record(file_name=TEXT))
-        return self._spark.read.load(
+        rows = self._spark.read.load(
             [escape_glob(path) for path in paths], self._format, schema, **self._read_options
         )
+        return rows.fillna({"file_name": ""}) if "" in wanted else rows
 
     def replace(self, rows: DataFrame, file_names: Iterable[str] = ()) -> None:
         """Replace the rows of every file that occurs in ``rows``, and of no other.
@@ -86,7 +93,7 @@ class PerFileStore:
     def _parts(self) -> dict[str, str]:
         """Map each stored file name to one of its part files, whose names no two writes share."""
         paths = self._folder.names(f"{_PREFIX}*/part-*")
-        return {unquote(path.split("/")[0].removeprefix(_PREFIX)): path for path in paths}
+        return {_file_name_of(path): path for path in paths}
 
     def _schema_of(self, part: str) -> StructType:
         path = escape_glob(f"{self._folder.path}/{part}")

@@ -17,7 +17,7 @@ from postlytics.functions.times import (
 from postlytics.operators.labelling import originals_of_class
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import placed, timed, top_per_group
-from postlytics.sources.merged_table import MergedTable, hash_bucket
+from postlytics.sources.merged_table import MergedTable
 from postlytics.sources.schemas import LONG, TEXT, TIME, record
 from postlytics.streaming.job import TableBackedJob
 
@@ -82,18 +82,16 @@ class DamageEpisodes(TableBackedJob):
     """Groups each place's damage reports into episodes more than ``gap_seconds`` apart.
 
     A report is an episode of no length, so one rule extends an episode, starts one, or lets a
-    late report unite two. ``buckets`` must stay the same for the table's whole life.
+    late report unite two.
     """
 
     _EPISODES = record(place=TEXT, first_ts=TIME, last_ts=TIME, reports=LONG)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap_seconds: int = 2 * HOUR, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 2 * HOUR):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
         self.episodes = MergedTable(
-            spark, f"{folder}/episodes", self._EPISODES, hash_bucket("place", buckets), self._united
+            spark, f"{folder}/episodes", self._EPISODES, F.hash("place"), self._united, partitions=8
         )
 
     def select(self, captures: DataFrame) -> DataFrame:

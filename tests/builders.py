@@ -173,7 +173,8 @@ def odd_captures(count: int = 1200, seed: int = 7) -> list[dict]:
     drawn = [_odd_capture(draw) for _ in range(count)]
     circles = {2001: 2001, 2002: 2003, 2003: 2002, 2004: 2003}
     drawn += [post(id, in_reply_to_status_id=parent) for id, parent in circles.items()]
-    drawn.append({"file_name": "0012", "collected_at": at(1, 17)})
+    odd_names = enumerate(("0012", "", "a/b:c=d%20.json"), start=17)
+    drawn += [{"file_name": name, "collected_at": at(1, second)} for second, name in odd_names]
     distinct = list({(row.get("id"), row["collected_at"]): row for row in drawn}.values())
     captures = distinct + draw.choices(distinct, k=count // 10) + [distinct[0]] * 40
     draw.shuffle(captures)

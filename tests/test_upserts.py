@@ -73,3 +73,15 @@ def test_a_merge_rewrites_only_touched_partitions_and_deletes_nothing(spark, tmp
     assert sorted(rows_of(table.read())) == [(-1, 1), (2, 6)]
     assert sorted(rows_of(earlier)) == [(-1, 1), (2, 1)]
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2"]
+
+
+def test_scattered_keys_share_the_partitions_that_the_first_merge_fixed(spark, tmp_path):
+    schema, rows = record(key=LONG, n=LONG), spark.range(1000).selectExpr("id AS key", "1L AS n")
+    for partitions in (4, 7):
+        table = MergedTable(spark, str(tmp_path), schema, F.col("key"), sum_by("key"), partitions)
+        table.merge(rows)
+    assert rows_of(table.read().groupBy("n").count()) == [(2, 1000)]
+    assert len(table.superseded_folders()) == 4
+    with pytest.raises(RuntimeError, match="not read"):
+        table.merge(rows, partitions_from=rows.limit(1))
+    assert rows_of(table.read().groupBy("n").count()) == [(2, 1000)]
