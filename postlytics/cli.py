@@ -20,6 +20,7 @@ from postlytics.plans.modelling import train_and_save
 from postlytics.plans.prepared import Load, load_prepared
 from postlytics.plans.publishing import publish_reports, published_totals
 from postlytics.plans.quarantine import sift_dumps
+from postlytics.queries.catalogue import QUERIES
 from postlytics.session import build_session
 from postlytics.sources.dumps import watch_lines
 from postlytics.sources.exports import export_json, json_lines
@@ -97,6 +98,12 @@ def score(spark: SparkSession, args: Arguments) -> dict:
     return {"written_to": f"{args.home}/answers"}
 
 
+def query(spark: SparkSession, args: Arguments) -> dict:
+    """Run a named query over a folder of tables and write its result as line JSON."""
+    export_json(QUERIES[args.query](spark, args.tables), f"{args.home}/results", args.query)
+    return {"written_to": f"{args.home}/results/{args.query}"}
+
+
 def status(spark: SparkSession, args: Arguments) -> dict:
     """Show which prepared files exist, and whether a classifier does and how it was made."""
     files = PerFileStore(spark, f"{args.home}/prepared").file_names()
@@ -125,6 +132,10 @@ def _defaults(build: Callable[..., DataFrame]) -> dict[str, int]:
     return {parameter.name: parameter.default for parameter in parameters}
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("%", "%%")
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -140,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     posts.add_argument("--files-limit", type=int, default=0, help="use only the first N files")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__, help=run.__doc__, parents=parents)
+        added = commands.add_parser(run.__name__, help=_summary(run), parents=parents)
         added.set_defaults(run=run)
         return added
 
@@ -152,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = command(report).add_subparsers(required=True, dest="report", metavar="report")
     for name, build in REPORTS.items():
-        one = reports.add_parser(name, help=build.__doc__.splitlines()[0], parents=[posts])
+        one = reports.add_parser(name, help=_summary(build), parents=[posts])
         for parameter, default in _defaults(build).items():
             one.add_argument(_flag(parameter), type=int, default=default, help=f"default {default}")
     command(publish, posts)
@@ -169,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     for trait in TRAITS:
         predicting.add_argument(_flag(trait), type=float)
     command(score).add_argument("requests", help="file or folder of requests, each with an id")
+
+    queries = command(query).add_subparsers(required=True, dest="query", metavar="query")
+    for name, run in QUERIES.items():
+        queries.add_parser(name, help=_summary(run)).add_argument("tables", help="folder of tables")
     command(status)
     command(labels)
     return parser

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.aggregates import avg_engagement, tot_engagement
 from postlytics.functions.keywords import DAMAGE, OFFER, OTHER, REQUEST
-from postlytics.operators.reports import avg_engagement, tot_engagement
 
 
 def language_class_mix(labelled: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.functions.aggregates import engagement_from_sums, engagement_sums
 from postlytics.functions.keywords import DAMAGE, OFFER, REQUEST
 from postlytics.functions.times import DAY, HOUR, MICROS, micros_between, period_number
 from postlytics.operators.labelling import originals_of_class
-from postlytics.operators.reports import engagement_from_sums, engagement_sums
 from postlytics.operators.selection import latest_captures, placed, timed, top_per_group
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
 

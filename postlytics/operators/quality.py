@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.aggregates import tot_engagement
 from postlytics.functions.times import collected_late
-from postlytics.operators.reports import tot_engagement
 from postlytics.sources.schemas import has_field
 
 # Fields whose absence silently empties a prepared column or a report.

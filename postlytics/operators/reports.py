@@ -11,6 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.aggregates import (
+    avg_engagement,
+    engagement_from_sums,
+    engagement_sums,
+    tot_engagement,
+)
 from postlytics.functions.posts import root_id
 from postlytics.operators.selection import hashtag_uses, placed
 
@@ -36,14 +42,6 @@ def _count(name: str) -> Column:
     return F.expr(f"count(*) AS {name}")
 
 
-def avg_engagement() -> Column:
-    return F.expr("avg(engagement) AS avg_engagement")
-
-
-def tot_engagement() -> Column:
-    return F.expr("sum(engagement) AS tot_engagement")
-
-
 def tot_rows(posts: DataFrame) -> DataFrame:
     """Count the posts."""
     return posts.agg(_count("tot_rows"))
@@ -139,23 +137,6 @@ def early_vs_late(posts: DataFrame, hours: int = 2, limit: int = 100) -> DataFra
     return _first(phases, limit, "phase")
 
 
-def engagement_sums() -> list[Column]:
-    """Aggregates that, unlike an average, can be added up again by ``engagement_from_sums``."""
-    return [
-        _count("tweets"),
-        F.expr("count(engagement) AS rated"),
-        F.expr("sum(engagement) AS total"),
-    ]
-
-
-def engagement_from_sums() -> list[Column]:
-    return [
-        F.expr("sum(tweets) AS tweets"),
-        F.expr("try_divide(sum(total), sum(rated)) AS avg_engagement"),
-        F.expr("if(sum(rated) > 0, sum(total), NULL) AS tot_engagement"),
-    ]
-
-
 def mentions_impact(posts: DataFrame, limit: int = 100) -> DataFrame:
     """Compare engagement by whether the author is verified and the post mentions anyone."""
     groups = posts.groupBy("verified", "has_mentions").agg(_count("volume"), avg_engagement())

@@ -10,15 +10,32 @@ from postlytics.functions.times import HOUR, period_number
 from postlytics.operators.selection import latest_captures
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
 
+COPIES_PER_BUNDLE = 10_000
+
 
 def peak_rows(posts: DataFrame) -> DataFrame:
-    """Return every row, original or repost, that reaches its original's highest engagement."""
-    rows = add_salt(posts.select(root_id().alias("root_id"), "id", "engagement", "is_rt"), "id")
-    peaks = rows.groupBy("root_id").agg(
-        F.expr("max(engagement) AS engagement"), F.expr("count(*) AS root_rows"), salts_in_use()
+    """Return every row, original or repost, that reaches its original's highest engagement.
+
+    No salt can tell identical rows apart, so they cross the join as counted bundles of
+    bounded size, which can be salted, and are unpacked afterwards.
+    """
+    bundles = (
+        posts.groupBy(root_id().alias("root_id"), "id", "engagement", "is_rt")
+        .agg(F.expr("count(*) AS alike"))
+        .selectExpr("*", f"explode(sequence(0L, alike - 1, {COPIES_PER_BUNDLE})) AS packed")
+        .withColumn("copies", F.expr(f"least(alike - packed, {COPIES_PER_BUNDLE})"))
+        .where("root_id IS NOT NULL")
+    )
+    salted = add_salt(bundles, "id", "packed")
+    peaks = salted.groupBy("root_id").agg(
+        F.expr("max(engagement) AS peak"), F.expr("sum(copies) AS root_rows"), salts_in_use()
+    )
+    return (
+        join_salted(salted, peaks.where("peak IS NOT NULL"), ["root_id"])
+        .where("engagement <=> peak")
+        .selectExpr("*", "explode(sequence(1, copies))")
+        .select("root_id", "id", "engagement", "is_rt", "root_rows")
     )
-    at_peak = join_salted(rows, peaks, ["root_id", "engagement"])
-    return at_peak.select("root_id", "id", "engagement", "is_rt", "root_rows")
 
 
 def cascades(captures: DataFrame) -> DataFrame:

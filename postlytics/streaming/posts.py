@@ -45,10 +45,11 @@ class FirstCaptures(TableBackedJob):
         lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
         if lowest is None:
             return
-        known = self._stored("posts", self._SCHEMA).where(
+        in_range = self._stored("posts", self._SCHEMA).where(
             (F.col("batch") < batch_id) & F.col("id").between(lowest, highest)
         )
-        new = first_captures(batch, *self._CONTENT).join(known.select("id"), "id", "left_anti")
+        known = in_range.select("id").join(batch.select("id").distinct(), "id", "left_semi")
+        new = first_captures(batch, *self._CONTENT).join(known, "id", "left_anti")
         new.write.mode("overwrite").parquet(f"{self.folder}/posts/batch={batch_id}")
 
     def result(self) -> DataFrame:

@@ -16,8 +16,9 @@ class AnswerRequests(StreamJob):
     """Scores a feed of requests with the saved classifier and appends each answer once.
 
     By default every answered id stays in the state store, so a retry is recognized however
-    late it comes. A ``retry_horizon`` such as ``"1 day"`` bounds that state, at the price of
-    ignoring requests that were first received longer ago than that.
+    late it comes; a long-running feed should use Spark's RocksDB state store for that. A
+    ``retry_horizon`` such as ``"1 day"`` bounds the state, at the price of ignoring requests
+    that were first received longer ago than that.
     """
 
     _ANSWERS = record(

@@ -51,3 +51,15 @@ def test_commands_on_an_empty_home(run):
     assert len(run("labels")["keywords"]) == 39
     assert "No prepared posts" in run("report", "tot_rows")
     assert "train one first" in run("predict", "help")
+
+
+def test_a_named_query_is_written_to_the_home_folder(run, tmp_path, empty_dir):
+    run("query", "tot_rows", empty_dir)
+    (part,) = (tmp_path / "home/results/tot_rows").glob("part-*")
+    assert json.loads(part.read_text()) == {"tot_rows": 0}
+
+
+def test_help_lists_the_named_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "sampled_hour_estimates" in capsys.readouterr().out

@@ -24,6 +24,7 @@ SCANS = {
     hashtags.top_hashtags_per_place: 1,
     hashtags.hashtag_pairs: 1,
     hashtags.hashtag_root_engagement: 2,
+    network.root_peak_rows: 1,
     network.retweet_cascades: 2,
     network.author_reach: 1,
 }
@@ -49,6 +50,11 @@ def executed_nodes(frame) -> list[str]:
     return described
 
 
+def rows_per_task(frame) -> list[int]:
+    per_task = frame.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    return [count for _, count in rows_of(per_task)]
+
+
 @pytest.fixture
 def no_broadcasts(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -84,28 +90,33 @@ def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark, settings, no_b
     sized = with_group_totals(rows, "key", F.expr("count(*) AS size"), spread_by="id")
     looked_up = look_up(rows, spark.range(100).toDF("key"), "key", spread_by="id", how="left")
     for joined in (sized, looked_up):
-        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
-        counts = [count for _, count in rows_of(per_task)]
+        counts = rows_per_task(joined)
         assert sum(counts) == 20_000 and max(counts) < 4_000
     assert sorted(rows_of(sized.groupBy("size").count())) == [(1, 10_000), (10_000, 10_000)]
 
 
-def test_identical_copies_which_no_salt_separates_are_split_adaptively(
-    spark, settings, no_broadcasts
-):
+def test_identical_copies_at_a_peak_are_spread_over_all_tasks(spark, settings, no_broadcasts):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(1_000_005).selectExpr(
+        "least(id, 1) AS id",
+        "named_struct('id', bigint(NULL)) AS retweeted_status",
+        "5L AS engagement",
+        "false AS is_rt",
+    )
+    counts = rows_per_task(peak_rows(copies))
+    assert sum(counts) == 1_000_005 and max(counts) < 300_000
+
+
+def test_a_salted_join_can_be_split_further_by_adaptive_execution(spark, settings, no_broadcasts):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    copies = spark.range(400_000, numPartitions=8).selectExpr(
-        "least(id, 20) AS id",
-        "named_struct('id', bigint(NULL)) AS retweeted_status",
-        "least(id, 5) AS engagement",
-        "false AS is_rt",
-    )
-    counted = peak_rows(copies).selectExpr("count(*)")
+    rows = spark.range(400_000, numPartitions=8).selectExpr("least(id, 20) AS key")
+    sized = with_group_totals(rows, "key", F.expr("count(*) AS size"), spread_by="key")
+    counted = sized.selectExpr("count(*)")
     assert any("skew=true" in node for node in executed_nodes(counted))
     assert rows_of(counted) == [(400_000,)]
 
