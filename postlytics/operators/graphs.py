@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -83,19 +84,28 @@ def _converged_scores(
 
     If the last step changed every rank by between ``low <= 0`` and ``high >= 0``, no score is
     off by more than the fraction ``(high - low) / (1 - high)``.
+
+    At each checkpoint the inflow is scaled so that total rank balances, which on social graphs
+    more than halves the steps. On layered graphs it overshoots, so it stops once it stops helping.
     """
+    scaling, last_movement = True, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = step(ranks)
         ranks = cut_lineage(ranks)
-        low, high, total, growth = ranks.selectExpr(
-            "least(min(change), 0)", "greatest(max(change), 0)", "sum(rank)", "sum(change)"
+        low, high, growth, movement, total = ranks.selectExpr(
+            "least(min(change), 0)",
+            "greatest(max(change), 0)",
+            "sum(change)",
+            "sum(abs(change))",
+            "sum(rank)",
         ).first()
         if high - low <= tolerance * (1 - high):
             return ranks.select("node", (F.col("rank") / total).alias("score"))
-        # Scaling the inflow so that total rank balances removes the slowest error term.
-        scale = node_count / (node_count - growth)
-        ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) * scale)
+        scaling, last_movement = scaling and movement <= last_movement / 2, movement
+        if scaling:
+            scale = node_count / (node_count - growth)
+            ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) * scale)
 
 
 def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:

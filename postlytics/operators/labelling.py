@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.keywords import CLASS_NAMES, CLASSES, RULES, keyword_class
-from postlytics.operators.selection import compute_once, latest_captures
+from postlytics.operators.selection import compute_once, latest_captures, narrowed_to
 from postlytics.sources.tables import literal_table
 
 TRAIN_PERCENT = 80
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def with_keyword_label(posts: DataFrame) -> DataFrame:
@@ -131,13 +130,8 @@ def settled_hand_labels(hand_labels: DataFrame) -> DataFrame:
 def hand_labelled_posts(captures: DataFrame, hand_labels: DataFrame, *columns: str) -> DataFrame:
     """Return each hand-labelled post once, with that ``label``, its ``keyword_label`` and
     ``columns``, the last two taken from its latest capture.
-
-    While the hand labels are few, their ids are broadcast to discard other captures at once.
-    Beyond that every post is reduced to one row first, and the join is one to one.
     """
-    if hand_labels.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(hand_labels.selectExpr("post_id AS id"))
-        captures = captures.join(wanted, "id", "left_semi")
+    captures = narrowed_to(captures, hand_labels.select("post_id"))
     ruled = with_keyword_label(captures).withColumnRenamed("label", "keyword_label")
     posts = latest_captures(ruled, "keyword_label", *columns)
     return posts.join(settled_hand_labels(hand_labels), "id")

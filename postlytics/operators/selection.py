@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def compute_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it a second time.
@@ -35,6 +37,17 @@ def hashtag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def narrowed_to(captures: DataFrame, ids: DataFrame) -> DataFrame:
+    """Spare work on captures that a later join on ``ids``, a single column, will discard.
+
+    That takes a broadcast, so it is done only if the ids are few enough. Otherwise all
+    captures stay, and the later join alone decides.
+    """
+    if ids.count() > MAX_BROADCAST_IDS:
+        return captures
+    return captures.join(F.broadcast(ids.toDF("id")), "id", "left_semi")
+
+
 def latest_captures(
     captures: DataFrame, *columns: Column | str, among: DataFrame | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.graphs import trace_to_roots
 from postlytics.operators.labelling import with_keyword_label
-from postlytics.operators.selection import latest_captures
+from postlytics.operators.selection import latest_captures, narrowed_to
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
 
 
@@ -21,7 +21,8 @@ def thread_roots(captures: DataFrame) -> DataFrame:
     posts = latest_captures(captures, "in_reply_to_status_id").toDF("node", "parent")
     traced = trace_to_roots(posts.where("parent IS NOT NULL"))
     replies = add_salt(traced.toDF("id", "thread_id", "depth"), "id")
-    first_posts = latest_captures(with_keyword_label(captures), "label")
+    starters = narrowed_to(captures, traced.select("root"))
+    first_posts = latest_captures(with_keyword_label(starters), "label")
     threads = (
         replies.groupBy("thread_id")
         .agg(F.expr("count(*) AS thread_replies"), salts_in_use())

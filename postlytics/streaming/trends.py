@@ -74,11 +74,12 @@ class HashtagWindows(TableBackedJob):
         self.counts = MergedTable(spark, f"{folder}/counts", self._COUNTS, day, add_up)
 
     def select(self, captures: DataFrame) -> DataFrame:
-        uses = hashtag_uses(timed(prepare(captures)), "ts").select(self._window, "hashtag")
-        return uses.selectExpr("window.start AS window_start", "hashtag", "1L AS uses")
+        return hashtag_uses(timed(prepare(captures)), "ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch, batch_id)
+        windowed = batch.select(self._window, "hashtag")
+        uses = windowed.selectExpr("window.start AS window_start", "hashtag", "1L AS uses")
+        self.counts.merge(uses, batch_id)
 
     def result(self) -> DataFrame:
         order = [F.desc("uses"), "hashtag"]

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from postlytics.operators import graphs
 from postlytics.operators.graphs import connected_components, page_rank, trace_to_roots
 from postlytics.queries import network
 from postlytics.sources.schemas import LONG, record
@@ -63,6 +65,14 @@ def test_page_rank_with_a_sharded_hub_a_trap_and_a_long_chain(spark, max_broadca
     assert_is_page_rank(page_rank(link_frame(spark, links), **limits), links)
 
 
+def test_page_rank_of_a_funnel_does_not_keep_overshooting(spark, monkeypatch):
+    links = [(leaf, 1) for leaf in range(100, 600)] + [(node, node + 1) for node in range(1, 5)]
+    step = Mock(wraps=graphs._spread_ranks)
+    monkeypatch.setattr(graphs, "_spread_ranks", step)
+    assert_is_page_rank(page_rank(link_frame(spark, links)), links)
+    assert step.call_count <= 15
+
+
 def test_page_rank_of_a_ring_is_even(spark):
     ring = [(node, (node + 1) % 5) for node in range(5)]
     assert_is_page_rank(page_rank(link_frame(spark, ring)), ring, tolerance=1e-9)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from postlytics.operators import selection
 from postlytics.operators.reports import REPORTS
 from postlytics.plans.prepared import NoPreparedData
 from postlytics.queries import (
@@ -77,6 +78,12 @@ def test_query_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query], ordered)
 
 
+@pytest.mark.parametrize("query", [labels.confusion_matrix, network.reply_thread_roots])
+def test_query_equals_its_sql_with_too_many_ids_to_broadcast(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 0)
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
 def test_first_files_equal_their_sql(spark, sample_dir, odd_dir):
     for folder in (sample_dir, odd_dir):
         loaded = preparation.load_first_files(spark, folder)
