@@ -7,18 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators.reports import REPORTS
+from postlytics.operators.reports import REPORTS, top_viral_post
 from postlytics.session import run_side_by_side
 from postlytics.sources.exports import export_json
 from postlytics.sources.filesystem import escape_glob
-from postlytics.sources.schemas import LONG, narrow, record
+from postlytics.sources.schemas import LONG, record
 from postlytics.sources.tables import literal_table
 
-_REPORT_FIELDS = (
-    "id", "collected_at", "created_at", "lang", "possibly_sensitive", "user.name",
-    "user.screen_name", "retweeted_status.id", "retweeted_status.text", "hour_ts", "hour_of_day",
-    "text_full", "verified", "is_rt", "engagement", "device_norm", "hashtags_arr", "has_mentions",
-    "place_norm",
+# All that ten of the reports read. The viral report also shows texts, but of a few posts only.
+_SHARED_COLUMNS = (
+    "possibly_sensitive", "hour_ts", "hour_of_day", "verified", "engagement", "hashtags_arr",
+    "has_mentions", "place_norm",
 )
 
 # Each report has exactly one of these columns; its sum is the report's control total.
@@ -31,15 +30,19 @@ def publish_reports(
     """Write each report, in its row order, to ``<folder>/<report>``, replacing an earlier one.
 
     ``parameters`` maps a report's name to its arguments. All are checked before anything is
-    written. The columns that reports need are cached, so the posts are read and prepared once.
+    written. Every report sees the files that ``posts`` listed when it was loaded, and the few
+    narrow columns that they share are derived once and cached.
     """
     parameters = parameters or {}
     unknown = parameters.keys() - REPORTS.keys()
     if unknown:
         raise ValueError(f"Unknown reports: {sorted(unknown)}")
-    shared = posts.to(narrow(posts.schema, _REPORT_FIELDS)).persist()
+    shared = posts.select(*_SHARED_COLUMNS).persist()
     try:
-        results = {name: REPORTS[name](shared, **parameters.get(name, {})) for name in REPORTS}
+        results = {
+            name: build(posts if build is top_viral_post else shared, **parameters.get(name, {}))
+            for name, build in REPORTS.items()
+        }
         shared.count()
         run_side_by_side(
             posts.sparkSession, lambda name: export_json(results[name], folder, name), results

@@ -20,7 +20,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_for_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``prepared``, for queries that spend their time going through every post's text."""
+    """As ``prepared``, for queries that spend their time on every post's text or location."""
     return prepare(read_table_spread(spark, data_dir, "raw_posts"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import places
-from postlytics.queries.inputs import labelled, prepared, prepared_for_text
+from postlytics.queries.inputs import labelled, prepared_for_text
 from postlytics.queries.shared_sql import ENGAGEMENT_TOTALS, WITH_POSTS
 
 _WITH_ORIGINALS = f"""{WITH_POSTS},
@@ -78,7 +78,7 @@ WHERE 8 * volume > previous_volume
 
 def early_vs_late_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's own first two active hours against the rest of its posts."""
-    return places.early_vs_late_by_place(prepared(spark, data_dir))
+    return places.early_vs_late_by_place(prepared_for_text(spark, data_dir))
 
 
 EARLY_VS_LATE_BY_PLACE_SQL = f"""{WITH_POSTS}

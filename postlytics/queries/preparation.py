@@ -10,7 +10,7 @@ from postlytics.operators import quality
 from postlytics.operators.cleaning import slim
 from postlytics.operators.preparation import DERIVED
 from postlytics.plans.prepared import QUICK_LOOK_FILES, load_prepared, store_prepared
-from postlytics.queries.inputs import captures, prepared
+from postlytics.queries.inputs import captures, prepared, prepared_for_text
 from postlytics.queries.shared_sql import WITH_POSTS
 from postlytics.session import scratch_folder
 from postlytics.sources.exports import export_json, read_export
@@ -99,7 +99,7 @@ def rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the prepared captures as line JSON and read them back, times as written."""
     folder = scratch_folder(spark, "export")
     columns = ("id", "ts", "text_full", "engagement", "hashtags_arr", "place_norm")
-    export_json(prepared(spark, data_dir).select(*columns), folder, "posts")
+    export_json(prepared_for_text(spark, data_dir).select(*columns), folder, "posts")
     schema = (
         "id bigint, ts string, text_full string, engagement bigint, hashtags_arr array<string>,"
         " place_norm string"

@@ -89,7 +89,7 @@ GROUP BY 1 HAVING uses >= 100 ORDER BY avg_engagement DESC NULLS LAST, 1 LIMIT 1
 
 def geo_temporal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred busiest combinations of place and hour of the day."""
-    return reports.geo_temporal_hotspots(prepared(spark, data_dir))
+    return reports.geo_temporal_hotspots(prepared_for_text(spark, data_dir))
 
 
 GEO_TEMPORAL_HOTSPOTS_SQL = f"""{WITH_POSTS}
