@@ -47,14 +47,18 @@ class TermOptions:
             raise ValueError(f"vocab_size must be 1 to {MAX_VOCAB_SIZE}, not {self.vocab_size}")
 
 
+def require_input_columns(posts: DataFrame) -> None:
+    missing = [name for name in INPUT_COLUMNS if name not in posts.columns]
+    if missing:
+        raise ValueError(f"The classifier needs these missing columns: {', '.join(missing)}")
+
+
 def model_input(posts: DataFrame) -> DataFrame:
     """Bring the six ``INPUT_COLUMNS`` to their null-free form; other columns pass through.
 
     Missing text is empty, null tags are dropped, and a missing or non-finite number is 0.
     """
-    missing = [name for name in INPUT_COLUMNS if name not in posts.columns]
-    if missing:
-        raise ValueError(f"The classifier needs these missing columns: {', '.join(missing)}")
+    require_input_columns(posts)
     filled = {
         "text_full": "coalesce(text_full, '')",
         "hashtags_arr": "coalesce(array_compact(hashtags_arr), array())",

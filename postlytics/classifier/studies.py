@@ -37,20 +37,17 @@ def compare_options(
     Posts are labelled, tokenized and counted once for all choices.
     """
     with Examples.by_keywords(posts, stop_words) as examples:
-        rarest = min(options.min_df_tokens for options in choices)
-        candidates = cut_lineage(examples.term_counts.where(F.col("doc_freq") >= rarest))
 
-        def trial(options: TermOptions) -> dict:
-            classifier = examples.fit(options, candidates)
+        def trial(classifier: Classifier) -> dict:
             scores = with_overall_metrics(examples.evaluate(classifier)).first()
-            return asdict(options) | {
+            return asdict(classifier.options) | {
                 "vocabulary_terms": len(classifier.vocabulary),
                 "test_rows": scores.posts,
                 "accuracy": scores.accuracy,
                 "macro_f1": scores.macro_f1,
             }
 
-        trials = run_side_by_side(posts.sparkSession, trial, choices)
+        trials = run_side_by_side(posts.sparkSession, trial, examples.fit_each(choices))
     best = max(trials, key=lambda outcome: outcome["macro_f1"])
     return literal_table(
         posts.sparkSession,

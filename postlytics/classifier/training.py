@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,12 +19,13 @@ from postlytics.classifier.features import (
     fetch_vocabulary,
     for_iterating,
     model_input,
+    require_input_columns,
     with_terms,
 )
 from postlytics.functions.keywords import CLASSES
 from postlytics.operators.labelling import with_class_weights, with_keyword_label, with_split
 from postlytics.operators.metrics import confusion
-from postlytics.session import cut_lineage
+from postlytics.session import cut_lineage, run_side_by_side
 
 MAX_ITERATIONS = 40
 L2_STRENGTH = 0.2
@@ -69,7 +72,8 @@ class Examples:
         The keywords are features too, so scores on these examples measure agreement with the
         rules and not with people.
         """
-        return cls(with_split(with_keyword_label(model_input(posts))), stop_words)
+        require_input_columns(posts)
+        return cls(with_split(with_keyword_label(posts)), stop_words)
 
     def __enter__(self) -> Examples:
         self.rows.persist()
@@ -78,12 +82,15 @@ class Examples:
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
+    @cached_property
+    def training_rows(self) -> int:
+        return self.train.count()
+
     def fit(
         self, options: TermOptions = TermOptions(), candidates: DataFrame | None = None
     ) -> Classifier:
         """Fit a classifier whose vocabulary is chosen from ``term_counts``, or a part of them."""
-        training_rows = self.train.count()
-        if not training_rows:
+        if not self.training_rows:
             raise ValueError("There are no training rows to fit the classifier to")
         candidates = self.term_counts if candidates is None else candidates
         vocabulary = fetch_vocabulary(candidates, options)
@@ -94,9 +101,16 @@ class Examples:
         )
         regression = LogisticRegression(
             family="multinomial", weightCol="weight", maxIter=MAX_ITERATIONS, regParam=L2_STRENGTH
-        ).fit(for_iterating(vectors, training_rows))
+        ).fit(for_iterating(vectors, self.training_rows))
         return Classifier(PipelineModel([*features.stages, regression]), options, vocabulary)
 
+    def fit_each(self, choices: Sequence[TermOptions]) -> list[Classifier]:
+        """Fit one classifier per choice of options, side by side, counting the terms once."""
+        rarest = min(options.min_df_tokens for options in choices)
+        candidates = cut_lineage(self.term_counts.where(F.col("doc_freq") >= rarest))
+        fit = partial(self.fit, candidates=candidates)
+        return run_side_by_side(self.rows.sparkSession, fit, choices)
+
     def evaluate(self, classifier: Classifier) -> DataFrame:
         """Return the confusion ``matrix`` on the test rows, computed while they are cached."""
         predicted = classifier.pipeline.transform(self.test)

@@ -67,9 +67,10 @@ def retrain_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, scratch_folder(spark, "models"))
     statuses = [store.status()]
     with Examples.by_keywords(*_inputs(spark, data_dir)) as examples:
-        for options in (TermOptions(50, 500, binary_cv=False), TermOptions()):
-            store.save(examples.fit(options))
-            statuses.append(store.status())
+        classifiers = examples.fit_each([TermOptions(50, 500, binary_cv=False), TermOptions()])
+    for classifier in classifiers:
+        store.save(classifier)
+        statuses.append(store.status())
     return literal_table(
         spark,
         ({"step": step, **status} for step, status in enumerate(statuses)),

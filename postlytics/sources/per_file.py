@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postlytics.sources.filesystem import Folder, Journal, escape_glob
+from postlytics.sources.filesystem import Folder, Journal, escape_glob, read_parquet
 from postlytics.sources.schemas import TEXT, record, widen
 
 _PREFIX = "file_name="
@@ -50,12 +50,14 @@ class PerFileStore:
         """Read all rows, or those of the named files without opening any other."""
         parts = self._parts()
         wanted = parts.keys() if file_names is None else parts.keys() & set(file_names)
-        if parts and len(wanted) == len(parts):
+        # Declaring file_name keeps a name such as "0012" from being taken for a number.
+        schema = widen(self._schema or self._stored_schema(parts), record(file_name=TEXT))
+        if not wanted:
+            return read_parquet(self._spark, schema)
+        if len(wanted) == len(parts):
             paths = [self._folder.path]
         else:
             paths = [self._partition(parts[name]) for name in sorted(wanted)]
-        # Declaring file_name keeps a name such as "0012" from being taken for a number.
-        schema = widen(self._schema or self._schema_of(min(parts.values())), record(file_name=TEXT))
         rows = self._spark.read.load(
             [escape_glob(path) for path in paths], self._format, schema, **self._read_options
         )
@@ -95,8 +97,10 @@ class PerFileStore:
         paths = self._folder.names(f"{_PREFIX}*/part-*")
         return {_file_name_of(path): path for path in paths}
 
-    def _schema_of(self, part: str) -> StructType:
-        path = escape_glob(f"{self._folder.path}/{part}")
+    def _stored_schema(self, parts: dict[str, str]) -> StructType:
+        if not parts:
+            return record()
+        path = escape_glob(f"{self._folder.path}/{parts[min(parts)]}")
         return self._spark.read.load(path, self._format).schema
 
     def _partition(self, part: str) -> str:

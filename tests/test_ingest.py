@@ -158,10 +158,17 @@ def test_a_limited_load_opens_only_the_first_files(spark, home):
 
 def test_loading_nothing_fails_clearly(spark, tmp_path):
     assert [run.action for run in job(spark, tmp_path).run()] == ["skipped", "skipped"]
+    assert job(spark, tmp_path).prepared.read().count() == 0
     with pytest.raises(NoPreparedData, match="ingest"):
         load_prepared(spark, f"{tmp_path}/prepared")
 
 
+def test_a_folder_of_nothing_but_corrupt_lines_is_finished_in_one_run(spark, tmp_path):
+    write_dump(tmp_path / "landing", "a.json", ["gateway busy"])
+    assert [run.action for run in job(spark, tmp_path).run()] == ["ran", "ran"]
+    assert [run.action for run in job(spark, tmp_path).run()] == ["skipped", "skipped"]
+
+
 def test_prepared_posts_survive_a_round_trip_through_line_json(spark, home):
     job(spark, home).run()
     posts = load_prepared(spark, f"{home}/prepared").posts.drop("file_name")
