@@ -26,14 +26,16 @@ _STORED_CLEANED_POST = widen(CLEANED_POST, record(position=record(split=LONG, ro
 
 @dataclass(frozen=True)
 class StageRun:
-    """The input files that one run of a stage had to process."""
+    """Whether a stage ``ran`` or was ``skipped``, and the input files that it processed."""
 
     stage: str
+    action: str
     files: tuple[str, ...]
 
-    @property
-    def action(self) -> str:
-        return "ran" if self.files else "skipped"
+    @classmethod
+    def of(cls, stage: str, *updates: set[str] | None) -> StageRun:
+        made = [names for names in updates if names is not None]
+        return cls(stage, "ran" if made else "skipped", tuple(sorted(set().union(*made))))
 
 
 class Ingest:
@@ -61,14 +63,14 @@ class Ingest:
             lines = read_lines(self._spark, self._landing, [dumps[name] for name in names])
             return good_posts(lines, CLEANED_POST).sortWithinPartitions("file_name", "position")
 
-        done = _update(self.cleaned, versions, redo, cleaned_posts)
-        done |= _update(self.previews, versions, redo, self._previews)
-        return StageRun("clean", tuple(sorted(done)))
+        posts = _update(self.cleaned, versions, redo, cleaned_posts)
+        previews = _update(self.previews, versions, redo, self._previews)
+        return StageRun.of("clean", posts, previews)
 
     def prepare(self, redo: Collection[str] = ()) -> StageRun:
         """Derive the analysis columns from the stored cleaned posts."""
-        done = _update(self.prepared, self.cleaned.complete_versions(), redo, self._prepared_posts)
-        return StageRun("prepare", tuple(sorted(done)))
+        versions = self.cleaned.complete_versions() or {}
+        return StageRun.of("prepare", _update(self.prepared, versions, redo, self._prepared_posts))
 
     def _previews(self, names: Collection[str]) -> DataFrame:
         # Part files are in line order, so only their first rows can be a file's first post.
@@ -83,14 +85,17 @@ def _update(
     versions: Mapping[str, str],
     redo: Collection[str],
     build: Callable[[Collection[str]], DataFrame],
-) -> set[str]:
+) -> set[str] | None:
+    """Store the outstanding files and return their names, or None if all was complete."""
     unknown = set(redo) - versions.keys()
     if unknown:
         raise FileNotFoundError(f"Cannot redo files that are not inputs: {sorted(unknown)}")
-    names = store.outdated(versions) | set(redo)
-    if names:
-        store.replace(build(sorted(names)), names)
-        store.mark_complete({name: versions[name] for name in sorted(names)})
+    complete = store.complete_versions()
+    names = {name for name, _ in versions.items() - (complete or {}).items()} | set(redo)
+    if complete is not None and not names:
+        return None
+    store.replace(build(sorted(names)), names)
+    store.mark_complete({name: versions[name] for name in sorted(names)})
     return names
 
 

@@ -80,13 +80,11 @@ class PerFileStore:
                     self._partition(earlier[name]), mode="overwrite"
                 )
 
-    def outdated(self, versions: Mapping[str, str]) -> set[str]:
-        """Return the files whose given version is not yet marked complete."""
-        complete = self.complete_versions()
-        return {name for name, version in versions.items() if complete.get(name) != version}
-
-    def complete_versions(self) -> dict[str, str]:
+    def complete_versions(self) -> dict[str, str] | None:
+        """Return the version of each file marked complete, or None if no job ever finished."""
         entries = self._journal.records()
+        if not entries:
+            return None
         return {name: version for entry in entries for name, version in entry.items()}
 
     def mark_complete(self, versions: Mapping[str, str]) -> None:
