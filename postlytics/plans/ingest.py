@@ -94,6 +94,8 @@ def _update(
     names = {name for name, _ in versions.items() - (complete or {}).items()} | set(redo)
     if complete is not None and not names:
         return None
+    if redo:
+        store.mark_unfinished(redo)
     store.replace(build(sorted(names)), names)
     store.mark_complete({name: versions[name] for name in sorted(names)})
     return names

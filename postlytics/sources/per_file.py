@@ -90,6 +90,10 @@ class PerFileStore:
     def mark_complete(self, versions: Mapping[str, str]) -> None:
         self._journal.add(dict(versions))
 
+    def mark_unfinished(self, file_names: Iterable[str]) -> None:
+        """Withdraw the marks of files about to be rewritten, in case the rewrite is stopped."""
+        self._journal.add(dict.fromkeys(file_names, "unfinished"))
+
     def _parts(self) -> dict[str, str]:
         """Map each stored file name to one of its part files, whose names no two writes share."""
         paths = self._folder.names(f"{_PREFIX}*/part-*")

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,14 @@ def test_an_unchanged_file_can_be_redone(spark, home):
         job(spark, home).run(redo=["typo.json"])
 
 
+def test_a_stopped_redo_is_finished_by_the_next_run(spark, home, monkeypatch):
+    job(spark, home).run()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PerFileStore, "replace", Mock(side_effect=KeyboardInterrupt))
+        job(spark, home).run(redo=["a.json"])
+    assert job(spark, home).clean().files == ("a.json",)
+
+
 def test_a_limited_load_opens_only_the_first_files(spark, home):
     job(spark, home).run()
     load = load_prepared(spark, f"{home}/prepared", files_limit=1)
