@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.keywords import CLASS_NAMES, CLASSES, RULES, keyword_class
 from postlytics.operators.selection import compute_once, latest_captures, narrowed_to
+from postlytics.session import built_once
 from postlytics.sources.tables import literal_table
 
 TRAIN_PERCENT = 80
@@ -29,12 +30,12 @@ def _with_lower_text(posts: DataFrame) -> DataFrame:
     return posts.withColumn("_lower_text", F.lower("text_full"))
 
 
-@cache
+@built_once
 def _label() -> Column:
     return keyword_class(F.col("_lower_text"), F.col("hashtags_arr"))
 
 
-@cache
+@built_once
 def _matched_rules() -> Column:
     """One bit per built-in rule, set when the rule matches."""
     text, tags = F.col("_lower_text"), F.col("hashtags_arr")

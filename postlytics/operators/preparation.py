@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,6 +10,7 @@ from postlytics.functions import posts as facts
 from postlytics.functions.places import canonical_place
 from postlytics.functions.times import HOUR, parse_post_time, period_start, utc_hour_of_day
 from postlytics.operators.cleaning import CLEANED_POST
+from postlytics.session import built_once
 from postlytics.sources.schemas import FLAG, INT, LONG, POST, TEXT, TIME, narrow, record, widen
 
 DERIVED = record(
@@ -56,7 +55,7 @@ def prepare(posts: DataFrame) -> DataFrame:
     return posts.withColumns(_from_post_fields()).withColumns(_from_derived_columns())
 
 
-@cache
+@built_once
 def _from_post_fields() -> dict[str, Column]:
     return {
         "ts": parse_post_time(F.col("created_at")),
@@ -71,7 +70,7 @@ def _from_post_fields() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _from_derived_columns() -> dict[str, Column]:
     return {
         "hour_ts": period_start("ts", HOUR),

@@ -27,6 +27,10 @@ WATCHED_FIELDS = (
     "place.full_name",
 )
 
+_QUALITY_COUNTS = (
+    "tweets", "no_id", "copies", "recaptures", "no_time", "no_engagement", "no_place", "late",
+)
+
 
 def field_presence(posts: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """Count, per file and dotted field, the posts in which the field is not null."""
@@ -78,25 +82,17 @@ def ingest_quality(captures: DataFrame) -> DataFrame:
         F.count_if(collected_late()).alias("late"),
     )
     sightings = captures.groupBy("id", "collected_at", "file_name").agg(F.expr("count(*) AS n"))
-    copies = sightings.groupBy("file_name").agg(F.expr("sum(n - 1) AS copies"))
-    firsts = (
+    repeats = sightings.selectExpr(
+        "file_name", "n - 1 AS copies", "if(id IS NULL, 0, n) AS recaptures"
+    )
+    less_firsts = (
         sightings.groupBy("id")
         .agg(F.expr("min_by(struct(file_name, n), collected_at) AS first"))
-        .groupBy("first.file_name")
-        .agg(F.expr("sum(if(id IS NULL, 0, first.n)) AS first_rows"))
+        .selectExpr("first.file_name", "if(id IS NULL, 0, -first.n) AS recaptures")
     )
     return (
-        per_file.join(copies, "file_name")
-        .join(firsts, "file_name", "left")
-        .selectExpr(
-            "file_name",
-            "tweets",
-            "no_id",
-            "copies",
-            "tweets - no_id - coalesce(first_rows, 0) AS recaptures",
-            "no_time",
-            "no_engagement",
-            "no_place",
-            "late",
-        )
+        per_file.unionByName(repeats, allowMissingColumns=True)
+        .unionByName(less_firsts, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _QUALITY_COUNTS))
     )

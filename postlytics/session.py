@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.sources.filesystem import read_parquet
@@ -67,6 +68,12 @@ def write_through(rows: DataFrame, purpose: str) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, folder)
 
 
+def built_once(build: Callable[[], Result]) -> Callable[[], Result]:
+    """Reuse an expression that takes hundreds of JVM calls to build, while its context lives."""
+    per_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: per_context(SparkContext.getOrCreate()))
+
+
 def run_side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:

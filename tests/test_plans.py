@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from postlytics.operators.reposts import peak_rows
 from postlytics.operators.skew import look_up, with_group_totals
 from postlytics.plans.prepared import store_prepared
-from postlytics.queries import activity, hashtags, labels, network, places, reports
+from postlytics.queries import activity, hashtags, labels, network, places, preparation, reports
 from postlytics.sources import tables
 from tests.comparing import rows_of
 
 # How often each query reads the posts. A second read touches ids and counters or tags only.
 SCANS = {
+    preparation.ingest_quality: 2,
     reports.top_viral_post: 2,
     reports.top_places: 1,
     reports.early_vs_late: 1,
