@@ -121,24 +121,26 @@ def train_on_hand_labels(
 ) -> DataFrame:
     """Learn from hand labels, and score both that model and the keyword rules against them.
 
-    The model is saved as ``hand_label_model``, apart from the one trained on keywords.
+    The model is saved as ``hand_label_model``, apart from the one trained on keywords. While
+    no training post has a hand label there is no model, and ``model_f1`` is 0.
     """
     posts = cut_lineage(with_split(hand_labelled_posts(captures, hand_labels, *INPUT_COLUMNS)))
+    matrices = {
+        split: confusion(posts.where(F.col("split") == split), pred="keyword_label")
+        for split in ("train", "test")
+    }
     with Examples(posts, stop_words) as examples:
-        classifier = examples.fit()
-        by_model = examples.evaluate(classifier)
-    ModelStore(captures.sparkSession, model_folder, "hand_label_model").save(classifier)
+        if examples.training_rows:
+            classifier = examples.fit()
+            matrices["model"] = examples.evaluate(classifier)
+            ModelStore(captures.sparkSession, model_folder, "hand_label_model").save(classifier)
 
-    def by_rules(split: str) -> DataFrame:
-        side = posts.where(F.col("split") == split)
-        return confusion(side, pred="keyword_label").withColumn("scored", F.lit(split))
-
-    matrices = by_rules("train").union(by_rules("test")).union(by_model.selectExpr("*", "'model'"))
-    return class_metrics(matrices).groupBy("class_idx").agg(
+    named = (matrix.withColumn("scored", F.lit(name)) for name, matrix in matrices.items())
+    return class_metrics(reduce(DataFrame.union, named)).groupBy("class_idx").agg(
         F.expr("max(support) FILTER (WHERE scored = 'train') AS train_posts"),
         F.expr("max(support) FILTER (WHERE scored = 'test') AS test_posts"),
         F.expr("max(f1) FILTER (WHERE scored = 'test') AS rules_f1"),
-        F.expr("max(f1) FILTER (WHERE scored = 'model') AS model_f1"),
+        F.expr("coalesce(max(f1) FILTER (WHERE scored = 'model'), 0) AS model_f1"),
     )
 
 

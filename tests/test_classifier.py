@@ -213,6 +213,11 @@ def test_hand_labels_teach_more_than_the_rules_know(spark, large_sample_dir):
     assert by_model >= 0.85 and by_model > by_rules
 
 
+def test_without_hand_labels_all_four_classes_score_zero(spark, empty_dir):
+    scores = sorted(rows_of(models.train_on_hand_labels(spark, empty_dir)))
+    assert scores == [(class_idx, 0, 0, 0.0, 0.0) for class_idx in range(4)]
+
+
 @pytest.mark.parametrize("texts", [["help"], ["help", "donate"], ["", None]])
 def test_few_classes_and_no_vocabulary_still_give_four_probabilities(spark, tmp_path, texts):
     posts = prepared(spark, *(post(id, texts[id % len(texts)]) for id in range(20)))
