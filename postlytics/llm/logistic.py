@@ -42,7 +42,7 @@ def fit_logistic(examples: DataFrame, scales: np.ndarray, penalty: float) -> Lin
     sums = (F.sum("weight"), F.sum(F.col("weight") * label), F.sum(F.size("features")))
     total, positive, values = examples.agg(*map(F.zeroifnull, sums)).first()
     if not values or not 0 < positive < total:
-        return LinearModel(np.zeros(len(scales)), math.log((positive + 1) / (total - positive + 2)))
+        return LinearModel(np.zeros(len(scales)), math.log((positive + 1) / (total - positive + 1)))
 
     def to_vectors(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,9 +53,12 @@ class Texts:
         """Lower-case A to Z and nothing else."""
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
 
+    def translated(self, table: bytes) -> Texts:
+        return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
+
     def marks(self, members: bytes) -> np.ndarray:
         """Mark the bytes that belong to a ``byte_class``."""
-        return np.frombuffer(self.data.tobytes().translate(members), bool)
+        return self.translated(members).data.view(bool)
 
     def symbols(self) -> np.ndarray:
         return self.data

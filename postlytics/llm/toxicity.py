@@ -21,10 +21,11 @@ from postlytics.llm.logistic import LinearModel, fit_logistic
 from postlytics.llm.texts import Texts
 from postlytics.llm.workspace import Workspace
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (4, 6, 8)
 
-_BUCKET_BITS = 20
+_BUCKET_BITS = 21
 _PORTION_BYTES = 1 << 17
+_PUNCTUATION_AS_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,13 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, label: str, max_features: int = 4096, penalty: float = 10.0
+        cls, labelled: DataFrame, label: str, max_features: int = 4096, penalty: float = 3.0
     ) -> ToxicityModel:
         """Learn from the whole ``text`` of all rows whose column ``label`` is 0 or 1.
 
-        Copies of a text with the same label count once. The ``max_features`` n-grams whose
-        ratio is surest to be large are used. With one class or none, all texts score alike.
+        Copies of a text with the same label count once, and both classes weigh the same. Of the
+        n-grams whose ratio is significant, the surest ``max_features`` are used. With one class
+        or none, all texts score alike.
         """
         rows = labelled.select(_folded_text(), F.col(label).cast("int").alias("label"))
         with Workspace(labelled.sparkSession, "toxicity") as work:
@@ -52,7 +54,7 @@ class ToxicityModel:
             feature_of[chosen] = np.arange(len(chosen))
             extract = partial(_list_features, feature_of)
             features = text_function(extract, "array<int>", _PORTION_BYTES)("text")
-            examples = rows.select(features.alias("features"), "label", F.lit(1).alias("weight"))
+            examples = rows.select(features.alias("features"), "label", _balancing_weight(rows))
             return cls(feature_of, fit_logistic(work.table(examples), ratios, penalty))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -70,9 +72,15 @@ def _folded_text() -> Column:
     return F.lower(F.make_valid_utf8("text")).alias("text")
 
 
+def _balancing_weight(rows: DataFrame) -> Column:
+    sizes = dict(rows.groupBy("label").count().collect())
+    weights = [sum(sizes.values()) / max(len(sizes), 1) / sizes.get(label, 1) for label in (0, 1)]
+    return F.get(F.lit(weights), "label").alias("weight")
+
+
 def _ngram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash all n-grams of each text, which is taken to lie between spaces."""
-    points, offsets = texts.characters()
+    """Hash all n-grams of each text, reading punctuation and the text's ends as spaces."""
+    points, offsets = texts.translated(_PUNCTUATION_AS_SPACE).characters()
     margin = max(NGRAM_LENGTHS) - 1
     spaced = np.insert(points, np.repeat(offsets, 2 * margin), ord(" "))[margin:].astype(np.uint64)
     offsets = offsets + 2 * margin * np.arange(len(offsets))
@@ -100,7 +108,8 @@ def _telling_buckets(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.nda
     smoothed = counts[:, seen] + totals / totals.min()
     clean, toxic = np.log(smoothed / totals)
     ratios, errors = toxic - clean, np.sqrt((1 / smoothed).sum(axis=0))
-    best = np.argsort(2 * errors - np.abs(ratios), kind="stable")[:limit]
+    surely = np.abs(ratios) - 2 * errors
+    best = np.argsort(-surely, kind="stable")[: min(limit, (surely > 0).sum())]
     return seen[best], ratios[best]
 
 
