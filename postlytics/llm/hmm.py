@@ -29,10 +29,17 @@ class HiddenMarkovModel:
 
     @classmethod
     def initial(cls, states: int, frequencies: np.ndarray, seed: int) -> HiddenMarkovModel:
-        """Begin with persistent states that each distort the symbol frequencies at random."""
-        distortion = np.random.default_rng(seed).gamma(1.0, size=(states, len(frequencies)))
-        transition = (np.eye(states) + 1 / states) / 2
-        return cls(np.full(states, 1 / states), transition, _normalised(frequencies * distortion))
+        """Begin with pairs of states that distort the symbol frequencies alike, at random.
+
+        Sequences tend to stay in a pair, which lets it find a language or a topic, and to
+        alternate within it, which lets its two states find word order.
+        """
+        generator, pair = np.random.default_rng(seed), np.arange(states) // 2
+        shared, own = generator.gamma(1.0, size=(2, states, len(frequencies)))
+        transition = 0.1 * generator.gamma(0.5, size=(states, states)) + 0.01
+        transition += (pair[:, None] == pair) - 0.6 * np.eye(states)
+        emission = frequencies * shared[pair] * np.sqrt(own)
+        return cls(np.full(states, 1 / states), _normalised(transition), _normalised(emission))
 
     @property
     def counts_shape(self) -> tuple[int, int]:

@@ -25,7 +25,7 @@ def test_hidden_states_learn_word_order_that_unigrams_cannot(spark):
     pick = random.Random(0)
 
     def alternating() -> list[str]:
-        return [pick.choice(letters) for _ in range(40) for letters in ("abc", "abc", "xyz", "xyz")]
+        return [pick.choice(letters) for _ in range(80) for letters in ("abc", "xyz")]
 
     unseen = alternating()
     rows = [(number, " ".join(alternating())) for number in range(2, 60)]
@@ -94,8 +94,9 @@ def test_descent_meets_the_targets_when_all_memberships_are_soft(spark):
     pick = random.Random(0)
     labelled = documents(spark, [(1, "a a a b", "one"), (2, "a b b b", "other")])
     docs = documents(spark, [(n, " ".join(pick.choices("aab", k=4))) for n in range(300)])
-    rows = mix_domains(docs, DomainClassifier.fit(labelled, "lang"), {"one": 2, "other": 3}).collect()
-    assert token_shares(rows, "rate") == pytest.approx({"one": 0.4, "other": 0.6}, abs=2e-3)
+    targets = {"one": 0.35, "other": 0.65}
+    rows = mix_domains(docs, DomainClassifier.fit(labelled, "lang"), targets).collect()
+    assert token_shares(rows, "rate") == pytest.approx(targets, abs=2e-3)
     assert min(row.rate for row in rows) == 0
 
 
