@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Two similar sets share one of their few rarest shingles, so those decide which documents meet
-in a shard. There a count-vector R-tree discards the pairs that cannot overlap enough, and the
-survivors are verified.
+Shingles are hashed into groups. Two similar sets differ in few shingles and so agree in whole
+groups, whose contents decide which documents meet in a shard. There an R-tree over the sets'
+counts per group discards the pairs that cannot overlap enough, and the survivors are verified.
 """
 
 from __future__ import annotations
@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import distinct_per_row, owners, ranges, run_offsets
+from postlytics.llm.arrays import (
+    distinct_per_row,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    scramble,
+)
 from postlytics.llm.batches import sum_over_texts, text_function
 from postlytics.llm.count_tree import CountTree, count_vectors
 from postlytics.llm.documents import digest, doc_key, precedence, spare_name, with_facts
@@ -28,6 +35,7 @@ from postlytics.llm.texts import Texts
 from postlytics.llm.workspace import Workspace
 
 _COUNTER_BITS = 20
+_LEAST_GROUP_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -95,9 +103,10 @@ class JaccardJoin:
         threshold, width = exact_threshold(self.similarity), self.shingle_words
         count = partial(_count_shingles, width)
         counts = sum_over_texts(docs.select("text"), count, (1 << _COUNTER_BITS,))
-        commonness = np.unique(counts, return_inverse=True)[1].astype(np.int32)
-        similarity = _WordJaccard(threshold, width, self.groups, commonness)
-        keys = int(counts.sum() * (1 - threshold)) + docs.count()
+        noise = np.median(counts)
+        common = counts > noise + 4 * np.sqrt(noise) + 1
+        similarity = _WordJaccard(threshold, width, self.groups, common)
+        keys = int(counts.sum() * (1 / threshold - 1)) + docs.count()
         return Linker(docs, similarity, keys, work, self.block_bytes)
 
 
@@ -121,25 +130,47 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _WordJaccard:
-    """``commonness`` ranks a fixed number of hashed counters of the corpus's shingles.
+    """``common`` marks those of a fixed number of hashed shingle counters that stand out.
 
-    Any order of the shingles gives the same links. This one keeps boilerplate out of the keys.
+    It changes no link, but keeps groups of nothing but boilerplate from becoming keys.
     """
 
     threshold: Fraction
     width: int
     groups: int
-    commonness: np.ndarray
+    common: np.ndarray
 
     def bucket_keys(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Take the rarest shingles of each text, one more than a similar text may lack."""
+        """Key each text by its most telling groups, one more than a similar text can differ in.
+
+        The number of groups grows with the set, and a pair meets under that of its smaller set.
+        """
         hashes, offsets = _shingles(self.width, texts)
-        rows, sizes = owners(offsets), np.diff(offsets)
-        order = np.argsort(rows << 32 | self.commonness[_counter_of(hashes)], kind="stable")
-        spare = 1 - self.threshold
-        prefixes = np.minimum(sizes * spare.numerator // spare.denominator + 1, sizes)
-        rarest = order[ranges(offsets[:-1], prefixes)]
-        return rows[rarest], hashes[rarest]
+        sizes, (over, under) = np.diff(offsets), self.threshold.as_integer_ratio()
+        own, smallest = self._group_bits(sizes), self._group_bits(-(-sizes * over // under))
+        variants = np.where(sizes > 0, own - smallest + 1, 0)
+        rows = np.repeat(np.arange(len(texts)), variants)
+        bits, sizes = ranges(smallest, variants), sizes[rows]
+        keys, offsets = self._group_keys(hashes[ranges(offsets[rows], sizes)], sizes, 1 << bits)
+        prefixes = np.minimum(sizes * (under - over) // over + 1, np.diff(offsets))
+        return np.repeat(rows, prefixes), keys[ranges(offsets[:-1], prefixes)]
+
+    def _group_bits(self, sizes: np.ndarray) -> np.ndarray:
+        """Return, as powers of two, more groups than any partner of these sets has keys."""
+        most_keys = sizes * float((1 - self.threshold) / self.threshold**2) + 1
+        return np.maximum(np.frexp(1.25 * most_keys)[1], _LEAST_GROUP_BITS).astype(np.int64)
+
+    def _group_keys(
+        self, hashes: np.ndarray, sizes: np.ndarray, groups: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Hash each group's content, and sort a set's groups by their uncommon shingles."""
+        offsets, within = offsets_of(groups), hashes.view(np.int64) & np.repeat(groups - 1, sizes)
+        group = np.repeat(offsets[:-1], sizes) + within
+        contents = ranges(groups, groups).astype(np.uint64)
+        np.add.at(contents, group, hashes)
+        worth = np.bincount(group, np.where(self.common[_counter_of(hashes)], 1, 16), len(contents))
+        top_byte = (255 - np.minimum(worth, 255)).astype(np.uint64) << np.uint64(56)
+        return distinct_per_row(top_byte | scramble(contents) >> np.uint64(8), offsets)
 
     def sets(self, texts: Texts) -> ShingleSets:
         return ShingleSets(*_shingles(self.width, texts))
