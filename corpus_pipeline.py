@@ -77,4 +77,5 @@ def _in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")
     result = operator(docs.select("doc_id", "text", "lang", "source", rest))
-    return result.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("rest").withField("text", F.col("text"))
+    return result.select(row.alias("row")).select("row.*")
