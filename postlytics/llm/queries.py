@@ -57,7 +57,8 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate and number of copies of every document in a mix that lifts small languages."""
     rated = mix_languages(read_corpus_table(spark, data_dir))
-    return rated.select("doc_id", "lang", "source", "n_tokens", "posterior", "rate", "copies")
+    posterior = F.map_keys("posterior").alias("domains"), F.map_values("posterior").alias("shares")
+    return rated.select("doc_id", "lang", "source", "n_tokens", *posterior, "rate", "copies")
 
 
 def mix_languages(docs: DataFrame) -> DataFrame:

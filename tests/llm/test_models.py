@@ -144,7 +144,7 @@ def test_expectation_maximisation_recovers_reliabilities():
 
 def test_standard_spans_equal_the_plain_patterns_on_random_text():
     pick = random.Random(0)
-    pieces = ["1", "25", "256", "007", "4111", "0000", ".", ".", "@", "a.b", "+", "-", " ", "(", "é"]
+    pieces = ["1", "25", "256", "007", "4111", "0000", "a.b", *"..@+- (é"]
     for _ in range(5000):
         text = "".join(pick.choices(pieces, [pick.random() ** 3 for _ in pieces], k=25))
         found = {span[:3] for span in find_candidates(text) if span.base}
@@ -205,4 +205,5 @@ def test_thresholds_follow_the_source_and_fall_back_to_the_language(spark):
 def test_quality_rules_agree_with_labels_that_they_never_saw(spark, sample_dir):
     labels = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
     judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").collect()
-    assert np.mean([row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]) > 0.95
+    agree = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
+    assert np.mean(agree) > 0.95

@@ -42,6 +42,11 @@ def test_repeated_byte_removal(spark, corpus):
     assert bag(queries.repeated_byte_removal(spark, corpus)) == expected
 
 
+def test_repeated_passage_removal(spark, corpus):
+    expected = with_digest(brute_force.repeated_passages(texts(corpus)))
+    assert bag(queries.repeated_passage_removal(spark, corpus)) == expected
+
+
 def test_domain_mixing(spark, corpus):
     found = queries.domain_mixing(spark, corpus).collect()
     sizes = Counter((doc_id, len(brute_force.words(text))) for doc_id, text in texts(corpus))
