@@ -25,14 +25,6 @@ def root_id() -> Column:
     return F.coalesce("retweeted_status.id", "id")
 
 
-def id_range(post_id: str) -> Column:
-    """Number the range of 2**50 ids, about three days of posts, that holds ``post_id``.
-
-    Post ids grow with time, so a batch touches few ranges however long the archive is.
-    """
-    return F.shiftright(post_id, 50)
-
-
 def engagement() -> Column:
     """Likes plus reposts, preferring the original's counters; null if either is unknown."""
     return F.try_add(*(F.coalesce(f"retweeted_status.{name}", name) for name in COUNTERS))

@@ -9,7 +9,7 @@ completion of a half-written file all the same call.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.cleaning import CLEANED_POST
 from postlytics.operators.preparation import PREPARED_POST, prepare
-from postlytics.sources.dumps import first_good_lines, good_posts, list_dumps, read_lines
+from postlytics.session import run_side_by_side
+from postlytics.sources.dumps import first_good_lines, good_posts, list_dumps, read_posts
+from postlytics.sources.filesystem import FileInfo
 from postlytics.sources.per_file import PerFileStore
-from postlytics.sources.schemas import LONG, TEXT, record, widen
-
-_STORED_CLEANED_POST = widen(CLEANED_POST, record(position=record(split=LONG, row=LONG)))
+from postlytics.sources.schemas import COLLECTED, TEXT, record, widen
 
 
 @dataclass(frozen=True)
@@ -39,63 +39,63 @@ class StageRun:
 
 
 class Ingest:
-    """Cleans and prepares a landing folder into the three given output folders."""
+    """Cleans and prepares a landing folder into the three given output folders.
+
+    Every post is stored with its file's modification time as ``collected_at``.
+    """
 
     def __init__(
         self, spark: SparkSession, landing: str, cleaned: str, previews: str, prepared: str
     ):
         self._spark = spark
         self._landing = landing
-        self.cleaned = PerFileStore(spark, cleaned, _STORED_CLEANED_POST)
+        self.cleaned = PerFileStore(spark, cleaned, widen(CLEANED_POST, COLLECTED))
         self.previews = preview_store(spark, previews)
-        self.prepared = PerFileStore(spark, prepared, PREPARED_POST)
+        self.prepared = PerFileStore(spark, prepared, widen(PREPARED_POST, COLLECTED))
 
     def run(self, redo: Collection[str] = ()) -> list[StageRun]:
         """Bring all output up to date. Files named in ``redo`` are processed in any case."""
-        return [self.clean(redo), self.prepare(redo)]
+        return [self.clean(redo), self.prepare()]
 
     def clean(self, redo: Collection[str] = ()) -> StageRun:
-        """Drop corrupt lines, slim the posts, and store them with a preview of each file."""
-        dumps = {file.name: file for file in list_dumps(self._spark, self._landing)}
+        """Drop corrupt lines, slim the posts, and store them with a preview of each file.
+
+        Files in ``redo`` first become outstanding in every stage, so that wherever this run is
+        stopped, the next one finishes them.
+        """
+        spark, landing = self._spark, self._landing
+        dumps = {file.name: file for file in list_dumps(spark, landing)}
         versions = {name: f"{dump.size}@{dump.modified_ms}" for name, dump in dumps.items()}
+        if unknown := sorted(set(redo) - dumps.keys()):
+            raise FileNotFoundError(f"Cannot redo files that are not inputs: {unknown}")
+        for store in (self.prepared, self.previews, self.cleaned) if redo else ():
+            store.mark_unfinished(redo)
 
-        def cleaned_posts(names: Collection[str]) -> DataFrame:
-            lines = read_lines(self._spark, self._landing, [dumps[name] for name in names])
-            return good_posts(lines, CLEANED_POST).sortWithinPartitions("file_name", "position")
+        def posts(names: Collection[str]) -> DataFrame:
+            return read_posts(spark, landing, CLEANED_POST, [dumps[name] for name in names])
 
-        posts = _update(self.cleaned, versions, redo, cleaned_posts)
-        previews = _update(self.previews, versions, redo, self._previews)
-        return StageRun.of("clean", posts, previews)
+        def previews(names: Collection[str]) -> DataFrame:
+            return previews_of(spark, landing, [dumps[name] for name in names])
 
-    def prepare(self, redo: Collection[str] = ()) -> StageRun:
-        """Derive the analysis columns from the stored cleaned posts."""
-        versions = self.cleaned.complete_versions() or {}
-        return StageRun.of("prepare", _update(self.prepared, versions, redo, self._prepared_posts))
+        outputs = ((self.cleaned, posts), (self.previews, previews))
+        updates = run_side_by_side(spark, lambda output: _update(*output, versions), outputs)
+        return StageRun.of("clean", *updates)
 
-    def _previews(self, names: Collection[str]) -> DataFrame:
-        # Part files are in line order, so only their first rows can be a file's first post.
-        return previews_of(self.cleaned.read(names).where("_metadata.row_index = 0"))
-
-    def _prepared_posts(self, names: Collection[str]) -> DataFrame:
-        return prepare(self.cleaned.read(names).drop("position"))
+    def prepare(self) -> StageRun:
+        """Derive the analysis columns from the completely stored cleaned posts."""
+        versions = self.cleaned.complete_versions() or {}
+        done = _update(self.prepared, lambda names: prepare(self.cleaned.read(names)), versions)
+        return StageRun.of("prepare", done)
 
 
 def _update(
-    store: PerFileStore,
-    versions: Mapping[str, str],
-    redo: Collection[str],
-    build: Callable[[Collection[str]], DataFrame],
+    store: PerFileStore, build: Callable[[Collection[str]], DataFrame], versions: Mapping[str, str]
 ) -> set[str] | None:
     """Store the outstanding files and return their names, or None if all was complete."""
-    unknown = set(redo) - versions.keys()
-    if unknown:
-        raise FileNotFoundError(f"Cannot redo files that are not inputs: {sorted(unknown)}")
     complete = store.complete_versions()
-    names = {name for name, _ in versions.items() - (complete or {}).items()} | set(redo)
+    names = {name for name, _ in versions.items() - (complete or {}).items()}
     if complete is not None and not names:
         return None
-    if redo:
-        store.mark_unfinished(redo)
     store.replace(build(sorted(names)), names)
     store.mark_complete({name: versions[name] for name in sorted(names)})
     return names
@@ -106,26 +106,22 @@ def preview_store(spark: SparkSession, folder: str) -> PerFileStore:
     return PerFileStore(spark, folder, record(value=TEXT), "text", wholetext="true")
 
 
-def previews_of(cleaned: DataFrame) -> DataFrame:
-    """Render each file's first cleaned post, by ``position``, as indented JSON."""
+def previews_of(spark: SparkSession, landing: str, files: Sequence[FileInfo]) -> DataFrame:
+    """Render each file's first cleaned post as indented JSON, without reading any further."""
 
     @F.udf("string")
     def indented(compact):
         return json.dumps(json.loads(compact), indent=2, ensure_ascii=False)
 
-    firsts = cleaned.groupBy("file_name").agg(
-        F.min_by(F.struct(*CLEANED_POST.names), "position").alias("post")
-    )
-    compact = F.to_json("post", {"ignoreNullFields": "false"})
+    firsts = good_posts(first_good_lines(spark, landing, files).hint("rebalance"), CLEANED_POST)
+    compact = F.to_json(F.struct(*CLEANED_POST.names), {"ignoreNullFields": "false"})
     return firsts.select("file_name", indented(compact).alias("value"))
 
 
 def write_previews(spark: SparkSession, landing: str, folder: str) -> PerFileStore:
     """Preview every dump of a landing folder without storing its cleaned posts."""
-    store = preview_store(spark, folder)
-    dumps = list_dumps(spark, landing)
-    firsts = good_posts(first_good_lines(read_lines(spark, landing, dumps)), CLEANED_POST)
-    store.replace(previews_of(firsts), [dump.name for dump in dumps])
+    store, dumps = preview_store(spark, folder), list_dumps(spark, landing)
+    store.replace(previews_of(spark, landing, dumps), [dump.name for dump in dumps])
     return store
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
-from postlytics.sources.dumps import good_posts, check_lines, read_lines
+from postlytics.sources.dumps import parse_lines, read_lines
 from postlytics.sources.filesystem import read_parquet
+from postlytics.sources.schemas import POST
 
 
 @dataclass(frozen=True)
@@ -21,21 +22,29 @@ class SiftedDumps:
 
 
 def sift_dumps(spark: SparkSession, landing: str, quarantine: str) -> SiftedDumps:
-    """Write the landing folder's corrupt lines, unchanged, to ``<quarantine>/corrupt_lines``.
+    """Parse the landing folder once and store the outcome in ``<quarantine>/lines``.
 
+    Corrupt lines go unchanged to ``verdict=corrupt`` and typed posts to ``verdict=good``.
     ``file_good`` and ``file_corrupt`` tell a stray bad line from a broken file.
     """
-    lines = read_lines(spark, landing)
-    checked = check_lines(lines)
-    corrupt = checked.where("NOT good").select("file_name", "line")
-    path = f"{quarantine}/corrupt_lines"
-    corrupt.write.mode("overwrite").parquet(path)
-
-    stored = read_parquet(spark, corrupt.schema, path)
-    salted = add_salt(stored, "_metadata.row_index")
-    good_counts = checked.groupBy("file_name").agg(F.expr("count_if(good) AS file_good"))
-    corrupt_counts = salted.groupBy("file_name").agg(
+    judged = parse_lines(read_lines(spark, landing), POST).selectExpr(
+        "file_name",
+        "collected_at",
+        "if(good, post, NULL) AS post",
+        "if(good, NULL, line) AS line",
+        "if(good, 'good', 'corrupt') AS verdict",
+    )
+    path = f"{quarantine}/lines"
+    writer = judged.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+
+    stored = read_parquet(spark, judged.schema, path)
+    good = F.col("verdict") == "good"
+    corrupt = add_salt(stored.where(~good).select("file_name", "line"), "_metadata.row_index")
+    good_counts = stored.groupBy("file_name").agg(F.count_if(good).alias("file_good"))
+    corrupt_counts = corrupt.groupBy("file_name").agg(
         F.expr("count(*) AS file_corrupt"), salts_in_use()
     )
-    rejected = join_salted(salted, good_counts.join(corrupt_counts, "file_name"), ["file_name"])
-    return SiftedDumps(good_posts(lines.drop("position")), rejected)
+    rejected = join_salted(corrupt, good_counts.join(corrupt_counts, "file_name"), ["file_name"])
+    fields = (f"post.{name}" for name in POST.names)
+    return SiftedDumps(stored.where(good).select(*fields, "file_name", "collected_at"), rejected)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from postlytics.functions.aggregates import tot_engagement
 from postlytics.functions.places import canonical_place
-from postlytics.functions.posts import id_range
 from postlytics.functions.times import utc_day
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import hashtag_uses
@@ -30,7 +30,7 @@ class LatestPosts:
     _CONTENT = ("ts", "text_full", "engagement", "place_norm")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable(spark, path, self.SCHEMA, id_range("id"), self._newest)
+        self.table = MergedTable(spark, path, self.SCHEMA, self._newest, sorted_by="id")
 
     def merge(self, captures: DataFrame) -> None:
         posts = prepare(captures.where("id IS NOT NULL"))
@@ -53,11 +53,7 @@ class LatestPosts:
 
 
 class AuthorProfiles:
-    """Every author's profile as of their last collected post; the larger post id wins a tie.
-
-    Author ids have no order in time, so a sizeable batch rewrites the whole table. It holds
-    one short row per author and so stays far smaller than the posts.
-    """
+    """Every author's profile as of their last collected post; the larger post id wins a tie."""
 
     SCHEMA = record(
         user_id=LONG,
@@ -73,9 +69,7 @@ class AuthorProfiles:
     _PROFILE = ("name", "screen_name", "location", "verified", "location_norm")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable(
-            spark, path, self.SCHEMA, F.hash("user_id"), self._newest, partitions=8
-        )
+        self.table = MergedTable(spark, path, self.SCHEMA, self._newest, sorted_by="user_id")
 
     def merge(self, captures: DataFrame) -> None:
         profiles = captures.where("user.id IS NOT NULL").selectExpr(
@@ -112,24 +106,18 @@ class HashtagTotals:
     SCHEMA = record(day=DateType(), hashtag=TEXT, uses=LONG, rated=LONG, tot_engagement=LONG)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable(
-            spark, path, self.SCHEMA, F.unix_date("day"), sum_by("day", "hashtag")
-        )
+        self.table = MergedTable(spark, path, self.SCHEMA, sum_by("day", "hashtag"))
 
     def merge(self, captures: DataFrame) -> None:
-        delivered = {name for (name,) in captures.select("file_name").distinct().collect()}
-        counted = delivered & self.table.merged_sources()
-        if delivered == counted:
-            return
-        posts = prepare(captures.where(~F.col("file_name").isin(counted)))
-        uses = hashtag_uses(posts, utc_day("ts").alias("day"), "engagement").selectExpr(
-            "day",
-            "hashtag",
-            "1L AS uses",
-            "bigint(engagement IS NOT NULL) AS rated",
-            "engagement AS tot_engagement",
+        counted = self.table.merged_sources().toDF("file_name")
+        per_file = (
+            hashtag_uses(prepare(captures), "file_name", utc_day("ts").alias("day"), "engagement")
+            .groupBy("file_name", "day", "hashtag")
+            .agg(F.expr("count(*) AS uses"), F.expr("count(engagement) AS rated"), tot_engagement())
         )
-        self.table.merge(uses, sources=sorted(delivered - counted))
+        new_files = captures.select("file_name").distinct().join(counted, "file_name", "left_anti")
+        new_totals = per_file.join(counted, "file_name", "left_anti").drop("file_name")
+        self.table.merge(new_totals, sources=new_files)
 
     def read(self) -> DataFrame:
         average = "try_divide(tot_engagement, rated) AS avg_engagement"

@@ -7,26 +7,27 @@ accepts a line that merely starts with an object.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from postlytics.functions.posts import COUNTERS
 from postlytics.operators.selection import compute_once
-from postlytics.session import scratch_folder
 from postlytics.sources.filesystem import FileInfo, Folder, escape_glob
-from postlytics.sources.schemas import FLAG, POST, TEXT, has_field, record
+from postlytics.sources.schemas import POST, TEXT, has_field, narrow, record
 
 DUMP_ENDINGS = (".json", ".jsonl", ".json.gz", ".jsonl.gz")
 
 LARGE_GZIP_BYTES = 4 << 20
 LINES_PER_BLOCK = 20_000
 _GZIP_RATIO = 8
+_LARGER_THAN_ANY_FILE = 1 << 40
 
 _END_MARK = "postlytics_end_of_line"
 _STRICT_JSON = {
@@ -48,31 +49,32 @@ def list_dumps(spark: SparkSession, landing: str) -> list[FileInfo]:
 def read_lines(
     spark: SparkSession, folder: str, files: Sequence[FileInfo] | None = None
 ) -> DataFrame:
-    """Read the listed files, by default the folder's dumps, as ``file_name, position, line``.
+    """Read the listed files, by default the folder's dumps, as ``file_name, collected_at, line``.
 
-    ``position`` orders the lines of one file. Spark splits a large plain file across tasks but
-    not a gzip file. If one of those would hold up the job, its task only unpacks it, and its
-    lines are dealt out in blocks for the far costlier parsing.
+    ``collected_at`` is the file's modification time. Spark splits a large plain file across
+    tasks but not a gzip file. If one of those would hold up the job, its task only unpacks it,
+    and its lines are dealt out in blocks for the far costlier parsing.
     """
     files = list_dumps(spark, folder) if files is None else files
     cores = spark.sparkContext.defaultParallelism
     too_large = max(LARGE_GZIP_BYTES, 2 * sum(map(_text_size, files)) // (cores * _GZIP_RATIO))
-    stragglers = {file for file in files if _is_gzip(file) and file.size > too_large}
+    stragglers = {file for file in files if _is_gzip(file.name) and file.size > too_large}
     lines = _read_named(spark, folder, [file.name for file in files if file not in stragglers])
     if not stragglers:
         return lines
     unpacked = _read_named(spark, folder, sorted(file.name for file in stragglers))
     tasks = max(cores, sum(file.size for file in stragglers) // LARGE_GZIP_BYTES)
-    block = F.expr(f"position.row DIV {LINES_PER_BLOCK}")
-    return lines.union(unpacked.repartition(tasks, "file_name", block))
+    block = F.expr(f"monotonically_increasing_id() DIV {LINES_PER_BLOCK}")
+    dealt = unpacked.withColumn("block", block).repartition(tasks, "file_name", "block")
+    return lines.union(dealt.drop("block"))
 
 
-def _is_gzip(file: FileInfo) -> bool:
-    return file.name.lower().endswith(".gz")
+def _is_gzip(name: str) -> bool:
+    return name.lower().endswith(".gz")
 
 
 def _text_size(file: FileInfo) -> int:
-    return file.size * _GZIP_RATIO if _is_gzip(file) else file.size
+    return file.size * _GZIP_RATIO if _is_gzip(file.name) else file.size
 
 
 def _read_named(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
@@ -88,24 +90,31 @@ def _read_named(spark: SparkSession, folder: str, names: list[str]) -> DataFrame
     return reduce(DataFrame.union, parts)
 
 
-def _read(spark: SparkSession, paths: list[str], file_name: Column) -> DataFrame:
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return spark.read.text([escape_glob(path) for path in paths]).select(
-        file_name.alias("file_name"), position.alias("position"), F.col("value").alias("line")
+def _read(spark: SparkSession, paths: list[str], file_name: Column, **options: str) -> DataFrame:
+    return (
+        spark.read.options(**options)
+        .text([escape_glob(path) for path in paths])
+        .select(
+            file_name.alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("collected_at"),
+            F.col("value").alias("line"),
+        )
     )
 
 
 def _read_hidden(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Spark silently skips names that start with ``_`` or ``.``, so read copies of those."""
-    source, copies = Folder(spark, folder), Folder(spark, scratch_folder(spark, "dumps"))
-    aliases = {name: "x" + quote(name, safe="") for name in names}
-    for name, alias in aliases.items():
-        source.copy(name, copies, alias)
-    original_name = F.url_decode(F.substr(_path_tail(1), F.lit(2)))
-    return _read(spark, [f"{copies.path}/{alias}" for alias in aliases.values()], original_name)
+    """Spark skips names that start with ``_`` or ``.``, so mount those files under aliases.
+
+    The mount table exists only in this read's options. Executors read the files where they lie.
+    """
+    source, table = Folder(spark, folder), f"dumps{uuid.uuid4().hex}"
+    aliases = {f"/{name.encode().hex()}{'.gz' if _is_gzip(name) else ''}": name for name in names}
+    links = {
+        f"fs.viewfs.mounttable.{table}.link.{alias}": source.uri(name)
+        for alias, name in aliases.items()
+    }
+    original_name = F.unhex(F.substring_index(_path_tail(1), ".", 1)).cast("string")
+    return _read(spark, [f"viewfs://{table}{alias}" for alias in aliases], original_name, **links)
 
 
 def _path_tail(depth: int) -> Column:
@@ -114,22 +123,17 @@ def _path_tail(depth: int) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def watch_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Stream ``file_name, line`` from the dumps that appear in the landing folder."""
-    any_case = [
-        "".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in DUMP_ENDINGS
-    ]
-    reader = spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(any_case) + "}"
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    top_level = F.concat(F.lit(Folder(spark, landing).url_path() + "/"), "_metadata.file_name")
-    return (
-        reader.text(landing)
-        .where(F.col("_metadata.file_path").endswith(top_level))
-        .select(_path_tail(1).alias("file_name"), F.col("value").alias("line"))
-    )
+def first_good_lines(spark: SparkSession, folder: str, files: Sequence[FileInfo]) -> DataFrame:
+    """Read each file, in a task of its own, only up to its first line that is one JSON object."""
+    session = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", _LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.files.maxPartitionNum", len(files) + 1)
+    good = check_lines(_read_named(session, folder, [file.name for file in files])).where("good")
+    # A limit is a global step on top of one per partition, which the API does not offer alone.
+    per_partition = good.drop("good").limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, per_partition), session)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -137,47 +141,47 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     The line is parsed as the first element of a list whose second element is an end mark.
     The mark lands in that place only if the line held one whole value and nothing else.
-    Only lines that the parser complained about are parsed again, to tell a mistyped field
-    from broken syntax.
+    A line that the parser complained about is judged by a parse that asks for no field, so
+    the verdict never depends on ``schema``.
     """
-    element = StructType([*_with_loose_counters(schema), *record(**{_END_MARK: FLAG})])
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    parsed = F.from_json(wrapped, record(items=ArrayType(element), unparsed=TEXT), _STRICT_JSON)
-    post, mark = F.get("parsed.items", 0), F.get("parsed.items", 1)[_END_MARK]
-    sound = F.isnull("parsed.unparsed") | F.try_parse_json("line").isNotNull()
+    parsed = F.col("parsed")
+    good = F.when(parsed["unparsed"].isNull(), _is_one_object(parsed)).otherwise(
+        F.exists(F.array(_parse_with_mark(record())), _is_one_object)
+    )
+    post = _with_typed_counters(F.get("parsed.items", 0), schema)
+    written = lines.where(F.col("line").rlike(r"[^ \t]"))
     return (
-        compute_once(lines.where(F.col("line").rlike(r"[^ \t]")), "parsed", parsed)
-        .withColumns({"good": mark.isNotNull() & post.isNotNull() & sound, "post": post})
+        compute_once(written, "parsed", _parse_with_mark(_with_loose_counters(schema)))
+        .withColumns({"good": good, "post": post})
         .drop("parsed")
     )
 
 
+def _parse_with_mark(schema: StructType) -> Column:
+    element = StructType([*schema, *record(**{_END_MARK: TEXT})])
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    return F.from_json(wrapped, record(items=ArrayType(element), unparsed=TEXT), _STRICT_JSON)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    post, mark = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[_END_MARK]
+    return parsed["unparsed"].isNull() & post.isNotNull() & mark.isNotNull()
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add ``good`` to the others, without the cost of building posts."""
     return parse_lines(lines, record()).drop("post")
 
 
-def first_good_lines(lines: DataFrame) -> DataFrame:
-    """Keep each file's first line that is one JSON object."""
-    first = F.min(F.struct("position", "line")).alias("first")
-    good = check_lines(lines).where("good")
-    return good.groupBy("file_name").agg(first).select("file_name", "first.*")
-
-
 def good_posts(lines: DataFrame, schema: StructType = POST) -> DataFrame:
     """Return one post per good line, typed by ``schema``, beside the lines' other columns.
 
-    Fields outside ``schema`` are skipped by the parser, so a narrow schema reads faster.
+    Fields outside ``schema`` are skipped by the parser, so a narrow schema reads faster. A
+    field in it takes the place of a column of the same name.
     """
-    carried = [name for name in lines.columns if name != "line"]
-    posts = parse_lines(lines, schema).where("good").select("post.*", *carried).drop(_END_MARK)
-    typed = {name: _counter(name) for name in COUNTERS if has_field(schema, name)}
-    for name in COUNTERS:
-        path = f"retweeted_status.{name}"
-        if has_field(schema, path):
-            original = typed.get("retweeted_status", F.col("retweeted_status"))
-            typed["retweeted_status"] = original.withField(name, _counter(path))
-    return posts.withColumns(typed)
+    carried = [name for name in lines.columns if name not in ("line", *schema.names)]
+    fields = [f"post.`{name}`" for name in schema.names]
+    return parse_lines(lines, schema).where("good").selectExpr(*fields, *carried)
 
 
 def read_posts(
@@ -186,24 +190,29 @@ def read_posts(
     schema: StructType = POST,
     files: Sequence[FileInfo] | None = None,
 ) -> DataFrame:
-    """Read the listed files, by default the folder's dumps, as posts with their ``file_name``."""
-    return good_posts(read_lines(spark, folder, files).drop("position"), schema)
+    """Read the listed files, by default the folder's dumps, as captures of posts."""
+    return good_posts(read_lines(spark, folder, files), schema)
 
 
 def _with_loose_counters(schema: StructType) -> StructType:
-    """Let counters hold any JSON value, since some collectors write them as strings."""
+    """Take counters as text, which any JSON value fills; some collectors write them as strings."""
     fields = {field.name: field.dataType for field in schema}
     for name, kind in fields.items():
         if name in COUNTERS:
-            fields[name] = VariantType()
+            fields[name] = TEXT
         elif name == "retweeted_status":
             fields[name] = _with_loose_counters(kind)
     return record(**fields)
 
 
-def _counter(path: str) -> Column:
-    """Take an integer or a string of digits. Anything else, like ``"100+"``, is null."""
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({path}) = 'BIGINT' OR to_json({path}) RLIKE '^"[0-9]+"$'
-             THEN try_cast({path} AS BIGINT) END
-    """)
+def _with_typed_counters(post: Column, schema: StructType) -> Column:
+    """Accept an integer or a string of digits. Anything else, like ``"100+"``, is null."""
+    typed = post
+    for path in (*COUNTERS, *(f"retweeted_status.{name}" for name in COUNTERS)):
+        if has_field(schema, path):
+            text = reduce(getitem, path.split("."), post)
+            # As text, the integer -5 and the string "-5" look alike, so that rare line is reread.
+            reread = reduce(getitem, path.split("."), F.from_json("line", narrow(POST, [path])))
+            counter = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
+            typed = typed.withField(path, counter.when(text.startswith("-"), reread))
+    return typed

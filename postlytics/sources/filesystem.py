@@ -6,8 +6,10 @@ import json
 import re
 import uuid
 from bisect import bisect
+from collections.abc import Mapping
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,14 +22,6 @@ class FileInfo(NamedTuple):
     modified_ms: int
 
 
-class Extent(NamedTuple):
-    """How much a file or a whole folder holds, and when its own entry last changed."""
-
-    files: int
-    size: int
-    modified_ms: int
-
-
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally, whatever brackets or stars it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -54,31 +48,25 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
-    def url_path(self) -> str:
-        """Return the absolute path, percent-encoded as in Spark's ``_metadata.file_path``."""
-        return self._fs.makeQualified(self._locate()).toUri().getRawPath()
+    def uri(self, name: str) -> str:
+        """Return an entry's full address, percent-encoded."""
+        return self._fs.makeQualified(self._locate(name)).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._locate())
+    def create(self, name: str = "") -> None:
+        self._fs.mkdirs(self._locate(name))
 
     def names(self, pattern: str = "*") -> list[str]:
         """Return the relative paths that match a glob pattern, in code-point order."""
         found = self._fs.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
-        if not found:
-            return []
-        # Joined inside the JVM, a million paths cost one call instead of several million.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+        return sorted("/".join(path.split("/")[-depth:]) for path in self._each(found, "getPath"))
 
-    def extent(self, name: str) -> Extent:
-        path = self._locate(name)
-        content, entry = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
-        return Extent(content.getFileCount(), content.getLength(), entry.getModificationTime())
+    def size(self, name: str) -> int:
+        """Return the bytes of a file, or of all files in a subfolder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def files(self, recursive: bool = False) -> list[FileInfo]:
         """List the files in code-point order. A missing folder has none."""
@@ -86,18 +74,33 @@ class Folder:
         pending = [""] if self._fs.isDirectory(self._locate()) else []
         while pending:
             prefix = pending.pop()
-            for status in self._fs.listStatus(self._locate(prefix)):
-                name = prefix + status.getPath().getName()
-                if status.isFile():
-                    found.append(FileInfo(name, status.getLen(), status.getModificationTime()))
+            entries = self._fs.listStatus(self._locate(prefix))
+            getters = ("getPath", "isFile", "getLen", "getModificationTime")
+            for path, is_file, size, modified in zip(*(self._each(entries, g) for g in getters)):
+                name = prefix + path.rpartition("/")[2]
+                if is_file.lower() == "true":
+                    found.append(FileInfo(name, int(size), int(modified)))
                 elif recursive:
                     pending.append(f"{name}/")
         return sorted(found)
 
-    def copy(self, name: str, target: Folder, new_name: str) -> None:
-        source, copy = self._locate(name), target._locate(new_name)
-        file_util = self._class("org.apache.hadoop.fs.FileUtil")
-        file_util.copy(self._fs, source, target._fs, copy, False, self._settings)
+    def _each(self, entries, getter: str) -> list[str]:
+        """Fetch one property of all listed entries as text, in a fixed number of JVM calls."""
+        if not entries:
+            return []
+        commons = "org.apache.commons"
+        values = self._class(f"{commons}.collections4.iterators.TransformIterator")(
+            self._class(f"{commons}.collections4.iterators.ArrayIterator")(entries),
+            self._class(f"{commons}.collections4.functors.InvokerTransformer")(getter, None, None),
+        )
+        try:
+            return self._class(f"{commons}.lang3.StringUtils").join(values, "\0").split("\0")
+        except Py4JJavaError:
+            # Entries of a class that is not public can only be asked one by one.
+            return [str(getattr(entry, getter)()) for entry in entries]
+
+    def set_modified(self, name: str, modified_ms: int) -> None:
+        self._fs.setTimes(self._locate(name), modified_ms, -1)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a new relative path, which must be free."""
@@ -140,19 +143,19 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def records(self) -> list[dict]:
-        """Return every record, oldest first."""
-        return [self._folder.read_json(self._name(number)) for number in range(self._count())]
+    def records(self, first: int = 0) -> list[dict]:
+        """Return the records from number ``first`` on, oldest first."""
+        return [self._folder.read_json(self._name(n)) for n in range(first, self.count())]
 
     def latest(self) -> dict:
         """Return the newest record, or an empty one."""
-        count = self._count()
+        count = self.count()
         return self._folder.read_json(self._name(count - 1)) if count else {}
 
     def add(self, entry: dict) -> None:
-        self._folder.write_json(self._name(self._count()), entry)
+        self._folder.write_json(self._name(self.count()), entry)
 
-    def _count(self) -> int:
+    def count(self) -> int:
         """Search for the first free number, which stays quick after years of micro-batches."""
 
         def is_free(number: int) -> bool:
@@ -166,3 +169,27 @@ class Journal:
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:010d}.json"
+
+
+class Ledger:
+    """A dictionary kept in a journal of its changes.
+
+    Every sixteenth record holds all of it, so reading never takes more records than that.
+    """
+
+    SNAPSHOT_EVERY = 16
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._journal = Journal(spark, path)
+
+    def read(self) -> dict | None:
+        """Return the dictionary, or None if it was never written."""
+        last = self._journal.count() - 1
+        if last < 0:
+            return None
+        records = self._journal.records(last - last % self.SNAPSHOT_EVERY)
+        return {key: value for changes in records for key, value in changes.items()}
+
+    def update(self, changes: Mapping) -> None:
+        whole = self.read() if self._journal.count() % self.SNAPSHOT_EVERY == 0 else None
+        self._journal.add({**(whole or {}), **changes})

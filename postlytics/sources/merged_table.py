@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlytics.sources.filesystem import Folder, Journal, read_parquet
+from postlytics.sources.schemas import TEXT, record
+
+RUNS_PER_COMPACTION = 8
+_SMALL_RUN_BYTES = 64 << 10
+_RANGE_BITS = 6
+_SOURCES = record(source=TEXT)
 
 
 class MergedTable:
     """A table that batches are merged into, each one completely or not at all.
 
-    ``combine`` reduces any rows of the table's ``schema`` to one per key. ``locality`` is a
-    whole number computed from the key, such as its day, of which a batch should hold few
-    values. It picks one of ``partitions`` in rotation; the first merge fixes their number.
-
-    A merge reads only the partitions that the batch touches, writes their new content to a
-    fresh folder, and then adds a journal record that says where each partition lives now.
-    A stop before that leaves the table as it was.
+    ``combine`` reduces any rows of the table's ``schema`` to one per key, and may be applied to
+    its own results in any grouping. A merge writes only the combined batch, as a new *run*,
+    and then a journal record that lists the table's runs; a stop before that changes nothing.
+    Reading combines the runs. Eight runs of like size are compacted into one, so a row is
+    rewritten about once for every eightfold growth of the table.
 
-    Nothing is deleted, so a reader of an older state is never disturbed.
-    ``superseded_folders`` tells a retention job what it may remove.
+    Runs are ordered by ``sorted_by``, a key column of whole numbers or whole seconds, which
+    lets Parquet statistics skip what a lookup does not need. Nothing is deleted, so a reader
+    of an older state is never disturbed; see ``superseded_folders``.
     """
 
     def __init__(
@@ -32,79 +41,104 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        locality: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: int = 64,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
         self._schema = schema
         self._combine = combine
-        self._partitions = self._journal.latest().get("partitions", partitions)
-        self._partition = F.pmod(F.nvl(locality, F.lit(0)), F.lit(self._partitions)).alias("part")
-
-    def read(self) -> DataFrame:
-        """Read the last complete state."""
-        locations = self._journal.latest().get("locations", {})
-        return self._read(locations, locations)
+        self._sorted_by = sorted_by
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Read the last complete state, or the part that meets a condition on its key."""
+        rows = self._read(self._runs(), "rows", self._schema)
+        return self._combined(rows if where is None else rows.where(where))
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """Read the keys in a few dozen ranges that tightly cover the batch's ``sorted_by``."""
+        if not self._runs():
+            return self.read()
+        key, kind = F.col(self._sorted_by), self._schema[self._sorted_by].dataType
+        numbers = batch.select(key.cast("long").alias("n")).dropna()
+        low, high = numbers.selectExpr("coalesce(min(n), 0)", "coalesce(max(n), 0)").first()
+        shift = max((high - low).bit_length() - _RANGE_BITS, 0)
+        ranges = numbers.groupBy(F.shiftright("n", shift)).agg(F.min("n"), F.max("n")).collect()
+        within = (key.between(F.lit(a).cast(kind), F.lit(b).cast(kind)) for _, a, b in ranges)
+        return self.read(reduce(or_, within, F.lit(False)))
 
     def merge(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        sources: Sequence[str] = (),
-        partitions_from: DataFrame | None = None,
-    ) -> DataFrame:
-        """Merge ``rows`` into the table and return the partitions they fell in, as now stored.
+        self, rows: DataFrame, batch_id: int | None = None, sources: DataFrame | None = None
+    ) -> None:
+        """Merge ``rows`` into the table.
 
         A stream passes its ``batch_id``, and a batch that it replays after a stop is ignored.
-        ``sources`` are noted in the same journal record, for ``merged_sources``. If ``rows``
-        are costly to compute, ``partitions_from`` gives cheaper ones in the same partitions.
+        ``sources``, a column of names, are committed together with the rows.
         """
-        state = self._journal.latest()
-        locations, last_batch_id = state.get("locations", {}), state.get("batch_id", -1)
-        keys = rows if partitions_from is None else partitions_from
-        touched = self._partitions_of(keys) if locations else set()
-        stored = self._read(locations, touched)
-        if batch_id is not None and batch_id <= last_batch_id:
-            return stored
-        written = self._write(self._combine(stored.unionByName(rows)))
-        if not written.keys() & locations.keys() <= touched:
-            raise RuntimeError("The batch reached partitions that were not read; nothing merged")
-        self._journal.add(
-            {
-                "partitions": self._partitions,
-                "locations": locations | written,
-                "batch_id": last_batch_id if batch_id is None else batch_id,
-                "sources": list(sources),
-            }
-        )
-        return self._read(written, written)
-
-    def merged_sources(self) -> set[str]:
-        return {name for entry in self._journal.records() for name in entry["sources"]}
+        state = self._journal.latest() or {"runs": {}, "batch_id": -1}
+        if batch_id is not None:
+            if batch_id <= state["batch_id"]:
+                return
+            state["batch_id"] = batch_id
+        runs = state["runs"]
+        runs |= self._write(self._combined(rows), sources)
+        self._journal.add(state)
+        while alike := _due_for_compaction(runs):
+            runs |= self._compacted(alike)
+            for run in alike:
+                del runs[run]
+            self._journal.add(state)
+
+    def merged_sources(self) -> DataFrame:
+        """Return the ``source`` names that came with all merges so far."""
+        return self._sources(self._runs())
 
     def superseded_folders(self) -> list[str]:
-        """List the folders that earlier states used and the current one does not."""
-        states = [set(entry["locations"].values()) for entry in self._journal.records()]
+        """List the runs that were compacted away, which a retention job may remove."""
+        states = [set(entry["runs"]) for entry in self._journal.records()]
         unused = set().union(*states).difference(*states[-1:])
-        return sorted(f"{self._data.path}/{path}" for path in unused)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {str(part) for (part,) in rows.select(self._partition).distinct().collect()}
-
-    def _read(self, locations: dict[str, str], partitions: Iterable[str]) -> DataFrame:
-        folders = sorted(locations[part] for part in locations.keys() & partitions)
-        paths = (f"{self._data.path}/{folder}" for folder in folders)
-        return read_parquet(self._spark, self._schema, *paths)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a fresh folder and return where each of their partitions went."""
-        version = uuid.uuid4().hex
-        writer = rows.select(*self._schema.names, self._partition).write.partitionBy("part")
-        writer.parquet(f"{self._data.path}/{version}")
-        return {path.split("=")[-1]: path for path in self._data.names(f"{version}/part=*")}
+        return sorted(f"{self._data.path}/{run}" for run in unused)
+
+    def _runs(self) -> dict[str, int]:
+        return self._journal.latest().get("runs", {})
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self._schema.names)
+
+    def _read(self, runs: Iterable[str], part: str, schema: StructType) -> DataFrame:
+        paths = (f"{self._data.path}/{run}/{part}" for run in runs)
+        return read_parquet(self._spark, schema, *paths)
+
+    def _sources(self, runs: Iterable[str]) -> DataFrame:
+        return self._read(self._having_sources(runs), "sources", _SOURCES)
+
+    def _having_sources(self, runs: Iterable[str]) -> list[str]:
+        return [run for run in runs if self._data.exists(f"{run}/sources")]
+
+    def _compacted(self, runs: list[str]) -> dict[str, int]:
+        rows = self._combined(self._read(runs, "rows", self._schema))
+        rows = rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows
+        sources = self._sources(runs).distinct() if self._having_sources(runs) else None
+        return self._write(rows, sources)
+
+    def _write(self, rows: DataFrame, sources: DataFrame | None) -> dict[str, int]:
+        """Write a new run and return its name with its size in bytes."""
+        run = uuid.uuid4().hex
+        rows = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        rows.write.parquet(f"{self._data.path}/{run}/rows")
+        if sources is not None:
+            sources.toDF(*_SOURCES.names).write.parquet(f"{self._data.path}/{run}/sources")
+        return {run: self._data.size(run)}
+
+
+def _due_for_compaction(runs: dict[str, int]) -> list[str]:
+    grades = {
+        run: int(math.log(max(size / _SMALL_RUN_BYTES, 1), RUNS_PER_COMPACTION))
+        for run, size in runs.items()
+    }
+    ((commonest, count),) = Counter(grades.values()).most_common(1)
+    return [run for run in runs if grades[run] == commonest and count >= RUNS_PER_COMPACTION]
 
 
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -8,23 +8,25 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postlytics.sources.filesystem import Folder, Journal, escape_glob, read_parquet
+from postlytics.sources.filesystem import Folder, Ledger, escape_glob, read_parquet
 from postlytics.sources.schemas import TEXT, record, widen
 
 _PREFIX = "file_name="
+_EMPTY_MARK = "_EMPTY"
 
 
-def _file_name_of(part: str) -> str:
+def _file_name_of(partition: str) -> str:
     """Undo the way Spark spells a value, even the empty one, in a partition's folder name."""
-    spelled = part.split("/")[0].removeprefix(_PREFIX)
+    spelled = partition.removeprefix(_PREFIX)
     return "" if spelled == "__HIVE_DEFAULT_PARTITION__" else unquote(spelled)
 
 
 class PerFileStore:
     """A data set partitioned by ``file_name``, so one file's rows can be replaced or read alone.
 
-    A journal notes which version of each input file has been stored completely. Rows are
-    never evidence of that: a stopped job leaves some, and an empty input leaves none.
+    Work on some files never looks into the folders of the others. A ledger notes which version
+    of each input file has been stored completely. Rows are never evidence of that: a stopped
+    job leaves some, and an empty input leaves none.
     """
 
     def __init__(
@@ -37,27 +39,29 @@ class PerFileStore:
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._versions = Ledger(spark, f"{path}/_journal")
         self._schema = schema
         self._format = file_format
         self._read_options = {"basePath": self._folder.path, **read_options}
 
     def file_names(self) -> list[str]:
         """Return the files that have rows here, in code-point order."""
-        return sorted(self._parts())
+        emptied = {mark.split("/")[0] for mark in self._folder.names(f"{_PREFIX}*/{_EMPTY_MARK}")}
+        return sorted(name for name, folder in self._partitions().items() if folder not in emptied)
 
     def read(self, file_names: Iterable[str] | None = None) -> DataFrame:
-        """Read all rows, or those of the named files without opening any other."""
-        parts = self._parts()
-        wanted = parts.keys() if file_names is None else parts.keys() & set(file_names)
+        """Read all rows, or those of the named files without listing or opening any other."""
+        partitions = self._partitions()
+        wanted = partitions.keys() if file_names is None else partitions.keys() & set(file_names)
+        folders = sorted(partitions[name] for name in wanted)
         # Declaring file_name keeps a name such as "0012" from being taken for a number.
-        schema = widen(self._schema or self._stored_schema(parts), record(file_name=TEXT))
+        schema = widen(self._schema or self._stored_schema(folders), record(file_name=TEXT))
         if not wanted:
             return read_parquet(self._spark, schema)
-        if len(wanted) == len(parts):
+        if len(wanted) == len(partitions):
             paths = [self._folder.path]
         else:
-            paths = [self._partition(parts[name]) for name in sorted(wanted)]
+            paths = [f"{self._folder.path}/{folder}" for folder in folders]
         rows = self._spark.read.load(
             [escape_glob(path) for path in paths], self._format, schema, **self._read_options
         )
@@ -68,42 +72,42 @@ class PerFileStore:
 
         A file among ``file_names`` that no longer yields any row loses its earlier rows too.
         """
-        earlier = self._parts()
-        writer = rows.write.format(self._format).mode("overwrite").partitionBy("file_name")
-        writer.option("partitionOverwriteMode", "dynamic").save(self._folder.path)
-        redone = earlier.keys() & set(file_names)
-        current = self._parts() if redone else {}
-        for name in redone:
-            if current[name] == earlier[name]:
-                nothing = rows.limit(0).write.format(self._format).partitionBy("file_name")
-                nothing.option("partitionOverwriteMode", "static").save(
-                    self._partition(earlier[name]), mode="overwrite"
-                )
+        partitions = self._partitions()
+        redone = [partitions[name] for name in partitions.keys() & set(file_names)]
+        earlier = {folder: self._parts(folder) for folder in redone}
+        self._overwrite(rows, self._folder.path, "dynamic")
+        for folder, parts in earlier.items():
+            if self._parts(folder) == parts:
+                nothing = read_parquet(self._spark, rows.schema)
+                self._overwrite(nothing, f"{self._folder.path}/{folder}", "static")
+                self._folder.write_bytes(f"{folder}/{_EMPTY_MARK}", b"")
 
     def complete_versions(self) -> dict[str, str] | None:
         """Return the version of each file marked complete, or None if no job ever finished."""
-        entries = self._journal.records()
-        if not entries:
-            return None
-        return {name: version for entry in entries for name, version in entry.items()}
+        versions = self._versions.read()
+        return versions and {name: version for name, version in versions.items() if version}
 
     def mark_complete(self, versions: Mapping[str, str]) -> None:
-        self._journal.add(dict(versions))
+        self._versions.update(versions)
 
     def mark_unfinished(self, file_names: Iterable[str]) -> None:
         """Withdraw the marks of files about to be rewritten, in case the rewrite is stopped."""
-        self._journal.add(dict.fromkeys(file_names, "unfinished"))
+        self._versions.update(dict.fromkeys(file_names))
 
-    def _parts(self) -> dict[str, str]:
-        """Map each stored file name to one of its part files, whose names no two writes share."""
-        paths = self._folder.names(f"{_PREFIX}*/part-*")
-        return {_file_name_of(path): path for path in paths}
+    def _partitions(self) -> dict[str, str]:
+        return {_file_name_of(folder): folder for folder in self._folder.names(f"{_PREFIX}*")}
 
-    def _stored_schema(self, parts: dict[str, str]) -> StructType:
-        if not parts:
+    def _parts(self, folder: str) -> list[str]:
+        """List one partition's part files, whose names no two writes share."""
+        return self._folder.names(f"{escape_glob(folder)}/part-*")
+
+    def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
+        writer = rows.write.format(self._format).partitionBy("file_name")
+        writer.option("partitionOverwriteMode", mode).save(path, mode="overwrite")
+
+    def _stored_schema(self, folders: list[str]) -> StructType:
+        part = next((part for folder in folders for part in self._parts(folder)), None)
+        if part is None:
             return record()
-        path = escape_glob(f"{self._folder.path}/{parts[min(parts)]}")
+        path = escape_glob(f"{self._folder.path}/{part}")
         return self._spark.read.load(path, self._format).schema
-
-    def _partition(self, part: str) -> str:
-        return f"{self._folder.path}/{part.split('/')[0]}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     ArrayType,
@@ -92,8 +92,10 @@ POST = record(
     place=record(full_name=TEXT, name=TEXT, place_type=TEXT),
 )
 
-# One sighting of a post by the collector. Rows equal in id and collected_at are exact copies.
-CAPTURE = StructType([*POST, *record(file_name=TEXT, collected_at=TIME)])
+COLLECTED = record(collected_at=TIME)
+
+# One sighting of a post by the collector.
+CAPTURE = StructType([*POST, *record(file_name=TEXT), *COLLECTED])
 
 SCORE_REQUEST = record(
     request_id=LONG,
@@ -107,6 +109,19 @@ SCORE_REQUEST = record(
 )
 
 
+class MissingColumns(ValueError):
+    """The input lacks the ``columns`` that a job needs."""
+
+    def __init__(self, columns: list[str]):
+        super().__init__(f"These required columns are missing: {', '.join(columns)}")
+        self.columns = columns
+
+
+def require_columns(present: Collection[str], required: Iterable[str]) -> None:
+    if missing := [name for name in required if name not in present]:
+        raise MissingColumns(missing)
+
+
 def has_field(schema: DataType, path: str) -> bool:
     """Tell whether a dotted path such as ``user.id`` exists, stepping into records only."""
     for name in path.split("."):

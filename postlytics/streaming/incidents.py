@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.keywords import DAMAGE, REQUEST
-from postlytics.functions.times import (
-    DAY,
-    HOUR,
-    MICROS,
-    micros_between,
-    period_number,
-    period_start,
-)
+from postlytics.functions.times import HOUR, MICROS, micros_between, period_number, period_start
 from postlytics.operators.labelling import originals_of_class
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import placed, timed, top_per_group
@@ -44,9 +39,9 @@ class NeedAlerts(TableBackedJob):
         super().__init__(spark, folder)
         self._window_seconds = window_seconds
         self._min_authors = min_authors
-        day = period_number("window_start", DAY)
-        self.askers = MergedTable(spark, f"{folder}/askers", self._ASKERS, day, self._first_seen)
-        self.alerts = MergedTable(spark, f"{folder}/alerts", self._ALERTS, day, self._updated)
+        table = partial(MergedTable, spark, sorted_by="window_start")
+        self.askers = table(f"{folder}/askers", self._ASKERS, self._first_seen)
+        self.alerts = table(f"{folder}/alerts", self._ALERTS, self._updated)
 
     def select(self, captures: DataFrame) -> DataFrame:
         return _first_hand(captures.where("user.id IS NOT NULL"), REQUEST).select(
@@ -57,14 +52,15 @@ class NeedAlerts(TableBackedJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        askers = self.askers.merge(batch, batch_id)
+        self.askers.merge(batch, batch_id)
+        askers, touched = self.askers.read_near(batch), batch.select(*self._KEY).distinct()
         counts = askers.groupBy(*self._KEY).agg(F.expr("count(*) AS authors"))
         tipping = (
             top_per_group(askers, self._KEY, ["first_seen"], self._min_authors)
             .where(F.col("rank") == self._min_authors)
             .select(*self._KEY, F.col("first_seen").alias("alerted_at"))
         )
-        self.alerts.merge(counts.join(tipping, self._KEY), batch_id, partitions_from=batch)
+        self.alerts.merge(counts.join(tipping, self._KEY).join(touched, self._KEY), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -90,9 +86,7 @@ class DamageEpisodes(TableBackedJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 2 * HOUR):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
-        self.episodes = MergedTable(
-            spark, f"{folder}/episodes", self._EPISODES, F.hash("place"), self._united, partitions=8
-        )
+        self.episodes = MergedTable(spark, f"{folder}/episodes", self._EPISODES, self._united)
 
     def select(self, captures: DataFrame) -> DataFrame:
         reports = _first_hand(captures, DAMAGE)

@@ -11,17 +11,25 @@ from pyspark.sql.types import StructType
 from postlytics.sources.filesystem import Folder, read_parquet
 from postlytics.sources.schemas import CAPTURE
 
+# Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType = CAPTURE, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Stream the Parquet files that appear anywhere below ``folder``, however old they are."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
+def clock_feed(spark: SparkSession) -> DataFrame:
+    """Stream one row per trigger, for a job that finds its new input itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together in one shared folder.
 
@@ -57,12 +65,12 @@ class TableBackedJob(StreamJob):
     """A job whose state is the tables that it merges each micro-batch into.
 
     Rows must count however late they come, so no watermark could ever release state from
-    Spark's state store. In partitioned tables, old state costs nothing until a row needs it.
+    Spark's state store. In sorted tables, old state costs nothing until a row needs it.
     """
 
     @abstractmethod
-    def select(self, captures: DataFrame) -> DataFrame:
-        """Reduce captures, row by row, to what the job needs."""
+    def select(self, feed: DataFrame, /) -> DataFrame:
+        """Reduce the feed, row by row, to what the job needs."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

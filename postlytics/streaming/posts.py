@@ -2,55 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from postlytics.operators.cleaning import CLEANED_POST
-from postlytics.operators.preparation import PREPARED_POST, prepare
+from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import first_captures
-from postlytics.sources.dumps import good_posts
-from postlytics.sources.schemas import LONG, TEXT, TIME, record, widen
+from postlytics.plans.ingest import Ingest
+from postlytics.sources.merged_table import MergedTable
+from postlytics.sources.schemas import LONG, TEXT, TIME, record
 from postlytics.streaming.job import StreamJob, TableBackedJob
 
 
 class PrepareDumps(StreamJob):
-    """Cleans and prepares the lines from ``watch_lines`` and appends them exactly once."""
+    """Cleans and prepares the dumps that have landed, on every tick of a ``clock_feed``.
+
+    Spark's file source would not do: it hides names that start with ``_`` or ``.``, misses a
+    file that grows, and keeps a private list of what it has read. Going by the ledger of
+    ``ingest`` instead, the stream and batch runs fill one data set with each file once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ingest: Ingest):
+        super().__init__(spark, folder)
+        self._ingest = ingest
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        posts = prepare(good_posts(feed, CLEANED_POST))
-        return posts.writeStream.format("parquet").option("path", f"{self.folder}/posts")
+        return feed.writeStream.foreachBatch(lambda *_: self._ingest.run())
 
     def result(self) -> DataFrame:
-        return self._stored("posts", widen(PREPARED_POST, record(file_name=TEXT)))
+        return self._ingest.prepared.read()
 
 
 class FirstCaptures(TableBackedJob):
     """Appends each post when it is first collected and suppresses it ever after.
 
-    Every batch has a folder of its own, so a replay overwrites its earlier attempt. Known
-    posts are looked up in the id column alone, and only within the batch's range of ids;
-    since ids grow with time, Parquet statistics skip the files of the distant past.
+    Known posts are looked up in the id column alone and only near the batch's ids. Since ids
+    grow with time, an old recapture costs one more page of ids and not all that came after it.
     """
 
-    _SCHEMA = record(
-        id=LONG, collected_at=TIME, ts=TIME, text_full=TEXT, engagement=LONG, batch=LONG
-    )
-    _CONTENT = ("collected_at", "ts", "text_full", "engagement")
+    _SCHEMA = record(id=LONG, collected_at=TIME, ts=TIME, text_full=TEXT, engagement=LONG)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.posts = MergedTable(spark, f"{folder}/posts", self._SCHEMA, sorted_by="id")
 
     def select(self, captures: DataFrame) -> DataFrame:
-        return prepare(captures).select("id", *self._CONTENT)
+        return prepare(captures.where("id IS NOT NULL")).select(*self._SCHEMA.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
-        if lowest is None:
-            return
-        in_range = self._stored("posts", self._SCHEMA).where(
-            (F.col("batch") < batch_id) & F.col("id").between(lowest, highest)
-        )
-        known = in_range.select("id").join(batch.select("id").distinct(), "id", "left_semi")
-        new = first_captures(batch, *self._CONTENT).join(known, "id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{self.folder}/posts/batch={batch_id}")
+        firsts = first_captures(batch, *self._SCHEMA.names[1:])
+        self.posts.merge(firsts.join(self.posts.read_near(batch), "id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._stored("posts", self._SCHEMA).drop("batch")
+        return self.posts.read()

@@ -4,46 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postlytics.classifier.scoring import with_prediction
 from postlytics.classifier.store import ModelStore
-from postlytics.sources.schemas import DOUBLE, INT, LONG, TIME, record
-from postlytics.streaming.job import StreamJob
+from postlytics.sources.merged_table import MergedTable
+from postlytics.sources.schemas import DOUBLE, INT, LONG, SCORE_REQUEST, TIME, record
+from postlytics.streaming.job import TableBackedJob
 
 
-class AnswerRequests(StreamJob):
+class AnswerRequests(TableBackedJob):
     """Scores a feed of requests with the saved classifier and appends each answer once.
 
-    By default every answered id stays in the state store, so a retry is recognized however
-    late it comes; a long-running feed should use Spark's RocksDB state store for that. A
-    ``retry_horizon`` such as ``"1 day"`` bounds the state, at the price of ignoring requests
-    that were first received longer ago than that.
+    The stored answers are the only state. A retry is recognized there however late it comes,
+    by reading the ids near those of its batch.
     """
 
     _ANSWERS = record(
         request_id=LONG, received_at=TIME, predicted_class_index=INT, confidence=DOUBLE
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, store: ModelStore, retry_horizon: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, store: ModelStore):
         super().__init__(spark, folder)
         self._model = store.load()
-        self._retry_horizon = retry_horizon
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        if self._retry_horizon:
-            recent = feed.withWatermark("received_at", self._retry_horizon)
-            requests = recent.dropDuplicatesWithinWatermark(["request_id"])
-        else:
-            requests = feed.dropDuplicates(["request_id"])
-        answers = (
-            with_prediction(requests, self._model)
-            .withColumn("confidence", F.array_max("probabilities"))
-            .select(*self._ANSWERS.names)
-        )
-        return answers.writeStream.format("parquet").option("path", f"{self.folder}/answers")
+        self.table = MergedTable(spark, f"{folder}/answers", self._ANSWERS, sorted_by="request_id")
+
+    def select(self, requests: DataFrame) -> DataFrame:
+        return requests.select(*SCORE_REQUEST.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        answered = self.table.read_near(batch)
+        new = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        scored = with_prediction(new, self._model)
+        self.table.merge(scored.withColumn("confidence", F.array_max("probabilities")), batch_id)
 
     def result(self) -> DataFrame:
-        return self._stored("answers", self._ANSWERS)
+        return self.table.read()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.posts import engagement, id_range, root_id
-from postlytics.functions.times import DAY, collected_late, period_number
+from postlytics.functions.posts import engagement, root_id
+from postlytics.functions.times import collected_late
 from postlytics.operators.preparation import prepare
 from postlytics.operators.selection import hashtag_uses, timed, top_per_group, top_ranked
 from postlytics.sources.merged_table import MergedTable, sum_by
@@ -26,8 +26,7 @@ class HourlyVolume(TableBackedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        year = period_number("hour_ts", 365 * DAY)
-        self.hours = MergedTable(spark, f"{folder}/hours", self._HOURS, year, sum_by("hour_ts"))
+        self.hours = MergedTable(spark, f"{folder}/hours", self._HOURS, sum_by("hour_ts"))
 
     def select(self, captures: DataFrame) -> DataFrame:
         return timed(prepare(captures)).select(*self._LATE.names, collected_late().alias("late"))
@@ -70,8 +69,8 @@ class HashtagWindows(TableBackedJob):
         super().__init__(spark, folder)
         self._window = F.window("ts", length, slide)
         self._leaders = leaders
-        day, add_up = period_number("window_start", DAY), sum_by("window_start", "hashtag")
-        self.counts = MergedTable(spark, f"{folder}/counts", self._COUNTS, day, add_up)
+        add_up = sum_by("window_start", "hashtag")
+        self.counts = MergedTable(spark, f"{folder}/counts", self._COUNTS, add_up, "window_start")
 
     def select(self, captures: DataFrame) -> DataFrame:
         return hashtag_uses(timed(prepare(captures)), "ts")
@@ -91,7 +90,7 @@ class ViralLeaders(TableBackedJob):
     """A leaderboard of originals by the highest engagement seen on them or their reposts.
 
     A peak never falls, so after a batch the leaders are among the previous leaders and the
-    roots in the partitions that the batch touched. Other roots are not read.
+    batch's own. Only those few roots are looked up.
     """
 
     _ROOTS = record(root_id=LONG, engagement=LONG, captures=LONG, peak_seen_at=TIME)
@@ -99,8 +98,8 @@ class ViralLeaders(TableBackedJob):
     def __init__(self, spark: SparkSession, folder: str, leaders: int = 50):
         super().__init__(spark, folder)
         self._leaders = leaders
-        self.roots = MergedTable(spark, f"{folder}/roots", self._ROOTS, id_range("root_id"), _peaks)
-        self.board = MergedTable(spark, f"{folder}/board", self._ROOTS, F.lit(0), self._best)
+        self.roots = MergedTable(spark, f"{folder}/roots", self._ROOTS, _peaks, "root_id")
+        self.board = MergedTable(spark, f"{folder}/board", self._ROOTS, self._best)
 
     def select(self, captures: DataFrame) -> DataFrame:
         return captures.select(
@@ -111,9 +110,11 @@ class ViralLeaders(TableBackedJob):
         ).where("root_id IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.roots.merge(batch, batch_id)
-        contenders = self._ranked(touched.where("engagement IS NOT NULL"))
-        self.board.merge(contenders.drop("rank"), batch_id, partitions_from=batch)
+        self.roots.merge(batch, batch_id)
+        rising = self._ranked(batch.groupBy("root_id").agg(F.max("engagement").alias("engagement")))
+        contenders = rising.select("root_id").union(self.board.read().select("root_id")).collect()
+        states = self.roots.read(F.col("root_id").isin([root for (root,) in contenders]))
+        self.board.merge(states.where("engagement IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         ranked = self._ranked(self.board.read())

@@ -5,7 +5,7 @@ from postlytics.sources.dumps import check_lines, parse_lines, read_lines, read_
 from postlytics.sources.listing import stage_inputs
 from postlytics.sources.schemas import POST
 from tests.builders import write_dump
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 GOOD = [
     "{}",
@@ -14,6 +14,9 @@ GOOD = [
     '{"id":"not a number","text":"kept"}',
     '{"id":2,"user":"not a record","entities":{"hashtags":[1]}}',
     '{"id":3,"id":4}',
+    '{"id":2,"x":{"a":1,"a":2},"user":"s"}',
+    '{"id":4,"favorite_count":{"a":1,"a":2},"text":"t"}',
+    '{"entities":{"hashtags":[[1],{"text":{}}],"symbols":{"a":[]}},"contributors":[{}],"id":6}',
     '{"id":5,"unparsed":"x","items":[],"good":false}',
 ]
 CORRUPT = [
@@ -56,8 +59,12 @@ def test_corrupt_lines_are_quarantined_and_good_ones_passed_on(spark, tmp_path):
         ("broken.json", "<html>", 0, 1),
         *(("mixed.json", line, len(GOOD), len(CORRUPT)) for line in sorted(CORRUPT)),
     ]
-    assert sifted.posts.columns == [*POST.names, "file_name"]
-    assert sifted.posts.count() == len(GOOD)
+    assert sifted.posts.columns == [*POST.names, "file_name", "collected_at"]
+    kept = read_posts(spark, f"{tmp_path}/in")
+    assert_same_rows(rows_of(sifted.posts), rows_of(kept))
+    assert {(2, None), (4, "t")} <= set(rows_of(kept.select("id", "text")))
+    blank, lines = 1, read_lines(spark, f"{tmp_path}/in").count()
+    assert kept.count() + sifted.rejected.count() + blank == lines
 
 
 def test_counters_are_integers_or_strings_of_digits(spark, tmp_path):

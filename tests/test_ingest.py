@@ -1,6 +1,8 @@
 """The clean-and-prepare job: first runs, restarts, new files and redone files."""
 
+import gzip
 import json
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,14 +12,11 @@ from pyspark.sql import functions as F
 from postlytics.operators.cleaning import CLEANED_POST
 from postlytics.plans import ingest as ingest_module
 from postlytics.plans.ingest import Ingest, read_previews, write_previews
-from postlytics.plans.prepared import (
-    NoPreparedData,
-    load_prepared,
-    load_prepared_json,
-    prepare_cleaned_json,
-)
+from postlytics.plans.line_json import load_prepared_json
+from postlytics.plans.prepared import NoPreparedData, load_prepared
 from postlytics.sources import dumps
 from postlytics.sources.exports import export_json
+from postlytics.sources.filesystem import Folder, Ledger
 from postlytics.sources.per_file import PerFileStore
 from tests.builders import write_dump
 from tests.comparing import assert_same_rows, rows_of
@@ -149,12 +148,48 @@ def test_an_unchanged_file_can_be_redone(spark, home):
         job(spark, home).run(redo=["typo.json"])
 
 
-def test_a_stopped_redo_is_finished_by_the_next_run(spark, home, monkeypatch):
+@pytest.mark.parametrize("stopped_in", ["cleaned", "previews", "prepared"])
+def test_a_stopped_redo_is_finished_by_the_next_run(spark, home, stopped_in):
+    def write_with_same_size_and_time(id):
+        write_dump(home / "landing", "a.json", [{"id": id}])
+        os.utime(home / "landing/a.json", (1000, 1000))
+
+    write_with_same_size_and_time(7)
+    job(spark, home).run()
+    write_with_same_size_and_time(8)
+    ingest = job(spark, home)
+    getattr(ingest, stopped_in).replace = Mock(side_effect=InterruptedError)
+    with pytest.raises(InterruptedError):
+        ingest.run(redo=["a.json"])
     job(spark, home).run()
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PerFileStore, "replace", Mock(side_effect=KeyboardInterrupt))
-        job(spark, home).run(redo=["a.json"])
-    assert job(spark, home).clean().files == ("a.json",)
+    assert stored_ids(spark, home)["a.json"] == (8,)
+    assert read_previews(ingest.previews).where("id = 8").count() == 1
+
+
+def test_a_new_file_costs_the_same_in_a_large_old_store(spark, home, monkeypatch):
+    ingest = job(spark, home)
+    ingest.run()
+    for number in range(2000):
+        write_dump(home / "prepared", f"file_name=old{number}.json/part-0", ["never opened"])
+    for number in range(100):
+        ingest.prepared.mark_complete({f"old{number}.json": "1@1"})
+    write_dump(home / "landing", "_new.json", [{"id": 9}])
+    listed, records, names, read_json = [], [], Folder.names, Folder.read_json
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    monkeypatch.setattr(Folder, "read_json", lambda *args: records.append(1) or read_json(*args))
+    assert [run.files for run in ingest.run()] == [("_new.json",)] * 2
+    assert rows_of(ingest.prepared.read(["_new.json"]).select("id")) == [(9,)]
+    assert not [path for path in listed if "part-" in path]
+    assert len(records) <= Ledger.SNAPSHOT_EVERY
+    assert len(ingest.prepared.complete_versions()) == 105
+
+
+def test_a_preview_stops_reading_at_the_first_post(spark, tmp_path):
+    # The file is cut off on purpose, so reading it to its end would fail.
+    whole = gzip.compress(b"".join(b'{"id":%d}\n' % id for id in range(1, 500_000)))
+    (tmp_path / "a.json.gz").write_bytes(whole[:-1000])
+    previews = write_previews(spark, str(tmp_path), f"{tmp_path}/previews")
+    assert rows_of(read_previews(previews).select("id")) == [(1,)]
 
 
 def test_a_limited_load_opens_only_the_first_files(spark, home):
@@ -185,10 +220,3 @@ def test_prepared_posts_survive_a_round_trip_through_line_json(spark, home):
         export_json(posts, f"{home}/exports", "posts")
     back = load_prepared_json(spark, f"{home}/exports").posts.select(*posts.columns)
     assert_same_rows(rows_of(back), rows_of(posts))
-
-
-def test_cleaned_line_json_can_be_prepared(spark, tmp_path):
-    write_dump(tmp_path / "in", "a_cleaned.jsonl", [{"id": 1, "user": {"location": "NYC"}}])
-    write_dump(tmp_path / "in", "other.jsonl", [{"id": 2}])
-    store = prepare_cleaned_json(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(store.read().select("id", "place_norm")) == [(1, "new york")]

@@ -1,16 +1,19 @@
 """Streaming jobs: their rules at the edges, and that batching and stops change nothing."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postlytics.classifier.store import ModelStore
 from postlytics.plans.ingest import Ingest
 from postlytics.queries import models
-from postlytics.sources.dumps import watch_lines
 from postlytics.sources.filesystem import Journal
 from postlytics.sources.schemas import CAPTURE, SCORE_REQUEST
 from postlytics.streaming.incidents import DamageEpisodes, NeedAlerts
-from postlytics.streaming.job import parquet_feed
+from postlytics.streaming.job import clock_feed, parquet_feed
 from postlytics.streaming.posts import FirstCaptures, PrepareDumps
 from postlytics.streaming.predictions import AnswerRequests
 from postlytics.streaming.trends import HashtagWindows, HourlyVolume, ViralLeaders
@@ -138,32 +141,49 @@ def test_a_late_report_unites_two_episodes(spark, tmp_path):
     ]
 
 
-def test_streamed_dumps_equal_ingested_dumps(spark, tmp_path):
+def make_a_month_old(path) -> None:
+    os.utime(path, (time.time() - 30 * 86400,) * 2)
+
+
+def test_a_file_from_last_month_is_read_after_newer_ones(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FirstCaptures)
+    feed.deliver(post(1))
+    write_parquet(tmp_path / "feed/backfill.parquet", [post(2)])
+    make_a_month_old(tmp_path / "feed/backfill.parquet")
+    assert [row[0] for row in feed.run()] == [1, 2]
+
+
+def test_streamed_dumps_equal_ingested_dumps_whatever_their_age_or_name(spark, tmp_path):
     landing = tmp_path / "landing zone"
-    landing.mkdir()
-    job = PrepareDumps(spark, f"{tmp_path}/job")
+
+    def ingest(home):
+        return Ingest(spark, str(landing), *(f"{tmp_path}/{home}/{name}" for name in "xyz"))
+
     first = ["a b.json", "notes.txt", "day=1/c.json"]
-    second = ["D.JSONL.GZ", "sub/e.json", "f.json.tmp"]
-    for names in ([], first, second):
+    second = ["D.JSONL.GZ", "sub/e.json", "f.json.tmp", "old.json"]
+    for names in ([], first, second, ["_a.json", ".b.jsonl.gz"]):
         for name in names:
             # The middle line is made up to stand for damage.
             write_dump(landing, name, [{"text": name, "created_at": "2001-01-01"}, "cut {", {}])
-        job.start(watch_lines(spark, str(landing))).awaitTermination()
-    ingest = Ingest(spark, str(landing), *(f"{tmp_path}/{name}" for name in "xyz"))
-    ingest.run()
-    assert job.result().count() == 4
-    assert_same_rows(rows_of(job.result()), rows_of(ingest.prepared.read()))
-
-
-@pytest.mark.parametrize("retry_horizon", [None, "2 days"])
-def test_streamed_answers_equal_batch_answers(spark, tmp_path, odd_dir, retry_horizon):
-    requests = odd_tables()["score_requests"]
-    options = {"store": models.saved_model(spark, odd_dir), "retry_horizon": retry_horizon}
-    feed = Feed(spark, tmp_path, AnswerRequests, SCORE_REQUEST, **options)
-    feed.deliver(*requests[:20])
-    answers = feed.deliver(*requests[20:])
+        if "old.json" in names:
+            make_a_month_old(landing / "old.json")
+        job = PrepareDumps(spark, f"{tmp_path}/job", ingest("streamed"))
+        job.start(clock_feed(spark)).awaitTermination()
+    batch = ingest("batch")
+    batch.run()
+    assert job.result().count() == 10
+    assert_same_rows(rows_of(job.result()), rows_of(batch.prepared.read()))
+
+
+def test_streamed_answers_equal_batch_answers(spark, tmp_path, odd_dir):
+    requests, model_folder = odd_tables()["score_requests"], f"{tmp_path}/models"
+    models.train_classifier(spark, odd_dir, model_folder)
+    store = ModelStore(spark, model_folder)
+    feed = Feed(spark, tmp_path, AnswerRequests, SCORE_REQUEST, store=store)
+    feed.deliver(*requests[20:])
+    answers = feed.deliver(*requests[:20])
     streamed = [(id, index, confidence) for id, _, index, confidence in answers]
-    batch = models.predict_requests(spark, odd_dir).select(
+    batch = models.predict_requests(spark, odd_dir, model_folder).select(
         "request_id", "predicted_class_index", F.array_max("probabilities")
     )
     assert_same_rows(streamed, rows_of(batch))

@@ -3,12 +3,13 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from postlytics.plans.upserts import AuthorProfiles, HashtagTotals, LatestPosts
 from postlytics.sources.filesystem import Journal
-from postlytics.sources.merged_table import MergedTable, sum_by
+from postlytics.sources.merged_table import RUNS_PER_COMPACTION, MergedTable, sum_by
 from postlytics.sources.schemas import LONG, record
 from tests.builders import at, frame, odd_captures, post
 from tests.comparing import assert_same_rows, rows_of
@@ -61,27 +62,43 @@ def test_a_stop_in_a_merge_keeps_the_last_table_and_counts_nothing_twice(
     assert rows_of(table.read()) == [(None, "a", 3, 3.0, 6)]
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_deletes_nothing(spark, tmp_path):
-    schema = record(key=LONG, n=LONG)
-    table = MergedTable(spark, str(tmp_path), schema, F.col("key"), sum_by("key"))
+def counters(spark, folder) -> MergedTable:
+    return MergedTable(spark, str(folder), record(key=LONG, n=LONG), sum_by("key"), "key")
+
+
+def ones(spark, *bounds):
+    return spark.range(*bounds).selectExpr("id AS key", "1L AS n")
+
+
+def rows_written(folder: Path) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in folder.glob("data/*/rows/part-*"))
+
+
+def test_merging_scattered_keys_writes_only_those(spark, tmp_path):
+    table = counters(spark, tmp_path)
     assert table.read().count() == 0 and table.superseded_folders() == []
-    table.merge(frame(spark, [{"key": -1, "n": 1}, {"key": 2, "n": 1}], schema), batch_id=0)
-    earlier = table.read()
+    table.merge(ones(spark, 100_000), batch_id=0)
     for _ in range(2):
-        touched = table.merge(frame(spark, [{"key": 2, "n": 5}], schema), batch_id=1)
-        assert rows_of(touched) == [(2, 6)]
-    assert sorted(rows_of(table.read())) == [(-1, 1), (2, 6)]
-    assert sorted(rows_of(earlier)) == [(-1, 1), (2, 1)]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2"]
-
-
-def test_scattered_keys_share_the_partitions_that_the_first_merge_fixed(spark, tmp_path):
-    schema, rows = record(key=LONG, n=LONG), spark.range(1000).selectExpr("id AS key", "1L AS n")
-    for partitions in (4, 7):
-        table = MergedTable(spark, str(tmp_path), schema, F.col("key"), sum_by("key"), partitions)
-        table.merge(rows)
-    assert rows_of(table.read().groupBy("n").count()) == [(2, 1000)]
-    assert len(table.superseded_folders()) == 4
-    with pytest.raises(RuntimeError, match="not read"):
-        table.merge(rows, partitions_from=rows.limit(1))
-    assert rows_of(table.read().groupBy("n").count()) == [(2, 1000)]
+        table.merge(ones(spark, 0, 100_000, 1000), batch_id=1)
+    assert rows_written(tmp_path) == 100_100
+    assert sorted(rows_of(table.read().groupBy("n").count())) == [(1, 99_900), (2, 100)]
+
+
+def test_small_runs_are_compacted_without_the_large_one_and_nothing_is_deleted(spark, tmp_path):
+    table = counters(spark, tmp_path)
+    table.merge(ones(spark, 500_000))
+    for number in range(RUNS_PER_COMPACTION):
+        earlier = table.read()
+        table.merge(ones(spark, 10), sources=spark.sql(f"SELECT 'file {number}'"))
+    assert len(table.superseded_folders()) == table.merged_sources().count() == RUNS_PER_COMPACTION
+    assert rows_written(tmp_path) == 500_000 + 10 * RUNS_PER_COMPACTION + 10
+    assert rows_of(table.read(F.col("key") == 3)) == [(3, 1 + RUNS_PER_COMPACTION)]
+    assert rows_of(earlier.where("key = 3")) == [(3, RUNS_PER_COMPACTION)]
+
+
+def test_one_old_key_does_not_widen_a_lookup_to_all_since(spark, tmp_path):
+    table = counters(spark, tmp_path)
+    table.merge(ones(spark, 100_000))
+    near = table.read_near(ones(spark, 99_990, 100_020).union(ones(spark, 5, 6)))
+    assert sorted(key for key, _ in rows_of(near)) == [5, *range(99_990, 100_000)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(key" in near._jdf.queryExecution().toString()
