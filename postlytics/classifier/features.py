@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.selection import top_ranked
 from postlytics.session import cut_lineage
+from postlytics.sources.schemas import require_columns
 from postlytics.sources.tables import literal_table
 
 TRAITS = ("mentions_count", "is_rt", "verified", "hour_of_day")
@@ -48,9 +49,7 @@ class TermOptions:
 
 
 def require_input_columns(posts: DataFrame) -> None:
-    missing = [name for name in INPUT_COLUMNS if name not in posts.columns]
-    if missing:
-        raise ValueError(f"The classifier needs these missing columns: {', '.join(missing)}")
+    require_columns(posts.columns, INPUT_COLUMNS)
 
 
 def model_input(posts: DataFrame) -> DataFrame:

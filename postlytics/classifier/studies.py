@@ -21,6 +21,8 @@ from postlytics.operators.selection import timed, top_per_group
 from postlytics.session import cut_lineage, run_side_by_side
 from postlytics.sources.tables import literal_table
 
+MAX_KEYWORD_LENGTH = 30
+
 OPTIONS_TO_COMPARE = (
     TermOptions(),
     TermOptions(binary_cv=False),
@@ -152,22 +154,41 @@ def suggest_keywords(
     min_precision: float = 0.8,
     per_class: int = 20,
 ) -> DataFrame:
-    """Propose terms that would catch posts which the rules call other but people do not.
+    """Propose rules that would catch posts which the rules call other but people do not.
 
-    Among hand-labelled posts that no rule matches, ``posts`` hold the term and ``gained`` of
-    them belong to the class. Terms that are precise enough are ranked by that gain.
+    Among hand-labelled posts that no rule matches, ``posts`` would match the proposed rule and
+    ``gained`` of them belong to the class. As for any rule, the ``kind`` ``text`` also matches
+    inside words, and ``tag`` matches a whole hashtag. A proposal stands as a word or tag of its
+    own in ``min_posts`` posts of the class, and words have at most ``MAX_KEYWORD_LENGTH``
+    characters. Rules that are precise enough are ranked by their gain.
     """
     posts = hand_labelled_posts(captures, hand_labels, *INPUT_COLUMNS)
-    per_label = ", ".join(f"count_if(label = {label})" for label in PHRASES)
+    # A run of letters and digits occurs in a text exactly if it is part of one of its tokens.
+    parts = f"""flatten(transform(array_distinct(tokens), token -> flatten(transform(
+        sequence(1, length(token) - 1), at -> transform(
+            sequence(2, least({MAX_KEYWORD_LENGTH}, length(token) - at + 1)),
+            width -> substr(token, at, width))))))"""
+    tallies = ", ".join(
+        f"struct(count_if(label = {label}) AS gained, count_if(label = {label} AND whole) AS own)"
+        for label in PHRASES
+    )
     candidates = (
         with_terms(model_input(posts.where(f"keyword_label = {OTHER}")))
-        .selectExpr("label", "explode(array_distinct(terms)) AS term")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS posts"), F.expr(f"array({per_label}) AS per_label"))
-        .selectExpr("term", "posts", "posexplode(per_label) AS (class_idx, gained)")
-        .withColumn("precision", F.expr("gained / posts"))
-        .where((F.col("gained") >= min_posts) & (F.col("precision") >= min_precision))
+        .selectExpr(
+            "label",
+            f"""inline(array(
+                ('text' AS kind, true AS whole, tokens AS matching),
+                ('text' AS kind, false AS whole, array_except({parts}, tokens) AS matching),
+                ('tag' AS kind, true AS whole, array_remove(hashtags_arr, '') AS matching)))""",
+        )
+        .selectExpr("label", "kind", "whole", "explode(array_distinct(matching)) AS term")
+        .groupBy("kind", "term")
+        .agg(F.expr("count(*) AS posts"), F.expr(f"array({tallies}) AS tallies"))
+        .selectExpr("kind", "term", "posts", "posexplode(tallies) AS (class_idx, tally)")
+        .selectExpr("*", "tally.gained", "tally.gained / posts AS precision")
+        .where((F.col("tally.own") >= min_posts) & (F.col("precision") >= min_precision))
         .join(stop_words, "term", "left_anti")
     )
-    ranked = top_per_group(candidates, "class_idx", [F.desc("gained"), "posts", "term"], per_class)
-    return ranked.select("class_idx", "rank", "term", "gained", "posts", "precision")
+    order = [F.desc("gained"), "posts", "term", "kind"]
+    ranked = top_per_group(candidates, "class_idx", order, per_class)
+    return ranked.select("class_idx", "rank", "kind", "term", "gained", "posts", "precision")

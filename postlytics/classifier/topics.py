@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+import json
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -27,10 +28,12 @@ from postlytics.operators.selection import latest_captures, top_per_group, top_r
 from postlytics.session import cut_lineage
 from postlytics.sources.tables import literal_table
 
-# A term in more than this share of the posts names the event itself, and one in less than
-# the lower share is too rare to mark a recurring theme.
-MAX_TERM_SHARE = 0.25
-MIN_TERM_SHARE = 0.001
+# Posts that hold none of their cluster's leading terms are clustered again on their own.
+CLUSTERING_PASSES = 3
+LEADING_TERMS = 10
+
+# How often every post moves to the theme that explains it best.
+REFINEMENTS = 5
 
 # Clusters whose centres are at least this alike are one theme.
 SAME_THEME_COSINE = 0.6
@@ -48,30 +51,32 @@ def discover_topics(
     stop_words: DataFrame,
     topics: int = 40,
     terms_per_topic: int = 10,
-    options: TermOptions = TermOptions(min_df_tokens=3),
+    options: TermOptions = TermOptions(min_df_tokens=3, vocab_size=1 << 16),
 ) -> DataFrame:
     """Cluster the originals labelled other into at most ``topics`` themes, the largest first.
 
     Posts are short and about one thing, so they are clustered whole, by k-means on the
-    cosine of their TF-IDF vectors. Reposts are left out, or one viral post would be a theme,
-    and so are links and handles. ``terms`` are those whose presence most sets the theme's
-    posts apart from all others, and ``example`` is the post that holds most of them.
+    cosine of their TF-IDF vectors; IDF alone damps common terms. Reposts are left out, or one
+    viral post would be a theme, and so are links and handles. ``terms`` are those whose
+    presence most sets the theme's posts apart from all others, and ``example`` is the post
+    that holds most of them. Posts without a term of the vocabulary, which ``options`` defines,
+    are counted in a row whose ``topic`` is null, so that ``posts`` adds up.
     """
     posts = _unlabelled_originals(captures).persist()
     try:
         all_posts = posts.count()
-        telling = count_terms(posts, stop_words).where(
-            F.col("term").rlike(r"\p{L}")
-            & F.col("doc_freq").between(all_posts * MIN_TERM_SHARE, all_posts * MAX_TERM_SHARE)
-        )
-        vocabulary = fetch_vocabulary(telling, options)
-        if not vocabulary:
-            return literal_table(captures.sparkSession, [], _RESULT)
-        vectors = _vectors(posts, vocabulary, all_posts)
+        words = count_terms(posts, stop_words).where(F.col("term").rlike(r"\p{L}"))
+        vocabulary = fetch_vocabulary(words.where("idf > 0"), options)
+        vectors = _vectors(posts, vocabulary, all_posts) if vocabulary else None
     finally:
         posts.unpersist()
-    members = _themed(vectors, min(topics, math.isqrt(all_posts)))
-    return _described(members, vocabulary, all_posts, topics, terms_per_topic)
+    left = all_posts - (0 if vectors is None else vectors.count())
+    rest = [{"posts": left, "share": left / all_posts, "terms": []}] if left else []
+    themeless = literal_table(captures.sparkSession, rest, _RESULT)
+    if vectors is None:
+        return themeless
+    members = _themed(vectors, vocabulary, topics)
+    return _described(members, vocabulary, all_posts, topics, terms_per_topic).union(themeless)
 
 
 def _unlabelled_originals(captures: DataFrame) -> DataFrame:
@@ -102,28 +107,64 @@ def _vectors(posts: DataFrame, vocabulary: list[Row], all_posts: int) -> DataFra
     )
 
 
-def _themed(vectors: DataFrame, topics: int) -> DataFrame:
+def _themed(vectors: DataFrame, vocabulary: list[Row], topics: int) -> DataFrame:
     """Give each post its theme as ``cluster``.
 
+    Naive Bayes repeatedly moves each post to the draft theme that explains its terms best,
+    which dissolves clusters that formed around a stray word. Only then is the number of themes
+    brought down to ``topics``, so those never crowd out a small real one.
+    """
+    drafted = _drafted(vectors, 3 * topics)
+    for _ in range(REFINEMENTS):
+        model = NaiveBayes(featuresCol="term_counts", smoothing=0.1).fit(drafted)
+        drafted = model.transform(vectors).selectExpr("prediction AS label", "term_counts")
+    frequencies = np.exp(model.theta.toArray())
+    # Nearly all of the smoothing is taken out again, or it would make small themes look alike.
+    frequencies -= 0.99 * frequencies.min(axis=1, keepdims=True)
+    centres = frequencies * [entry.idf for entry in vocabulary]
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    theme_of = F.lit(_unite_similar(centres, np.exp(model.pi.toArray()), topics))
+    cluster = F.get(theme_of, F.col("prediction").cast("int")).alias("cluster")
+    return cut_lineage(model.transform(vectors).select(cluster, "id", "text", "terms"))
+
+
+def _drafted(vectors: DataFrame, clusters: int) -> DataFrame:
+    """Return ``label, term_counts`` for the posts that k-means finds a fitting cluster for.
+
     Asked for just enough clusters, k-means tends to lump two themes together and split a
-    third. It is asked for three times as many, and the most alike are united afterwards.
-    Naive Bayes then moves each post to the united theme that explains its terms best.
+    third, so it is asked for more and alike ones are united. A small theme drowns among large
+    ones, so what a pass leaves unexplained gets clusters of its own.
     """
-    model = KMeans(k=3 * topics, distanceMeasure="cosine", maxIter=10, seed=1).fit(vectors)
-    theme_of = _unite_similar(model.clusterCenters(), model.summary.clusterSizes, topics)
-    theme = F.expr(f"array({', '.join(map(str, theme_of))})[prediction] AS label")
-    drafted = model.transform(vectors).select(theme, "term_counts")
-    refined = NaiveBayes(featuresCol="term_counts").fit(drafted)
-    members = refined.transform(vectors).selectExpr("prediction AS cluster", "id", "text", "terms")
-    return cut_lineage(members)
+    centres, sizes, drafts, unexplained = [], [], [], vectors
+    for _ in range(CLUSTERING_PASSES):
+        model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=1).fit(unexplained)
+        found = model.clusterCenters()
+        leading = F.from_json(F.lit(json.dumps(list(map(_leading, found)))), "array<array<int>>")
+        fits = F.arrays_overlap(F.unwrap_udt("features")["indices"], F.get(leading, "prediction"))
+        assigned = model.transform(unexplained)
+        centre = F.col("prediction") + len(centres)
+        drafts.append(assigned.where(fits).select(centre.alias("centre"), "term_counts"))
+        centres, sizes = centres + found, sizes + model.summary.clusterSizes[: len(found)]
+        unexplained = cut_lineage(assigned.where(~fits).drop("prediction"))
+        if unexplained.isEmpty():
+            break
+    theme_of = F.lit(_unite_similar(np.array(centres), np.maximum(sizes, 1), len(centres)))
+    label = F.get(theme_of, "centre").alias("label")
+    return reduce(DataFrame.union, drafts).select(label, "term_counts")
+
+
+def _leading(centre: np.ndarray) -> list[int]:
+    """List the terms that weigh most in a centre, unless they weigh little beside its first."""
+    heaviest = np.argsort(-centre, kind="stable")[:LEADING_TERMS]
+    return heaviest[centre[heaviest] >= MIN_RELATIVE_SCORE * centre.max()].tolist()
 
 
-def _unite_similar(centres: list[np.ndarray], sizes: list[int], topics: int) -> list[int]:
+def _unite_similar(centres: np.ndarray, sizes: np.ndarray, topics: int) -> list[int]:
     """Number each centre's theme, uniting until ``topics`` are left and no two are alike."""
     themes = [[number] for number in range(len(centres))]
-    sums = [centre * max(size, 1) for centre, size in zip(centres, sizes)]
+    sums = centres * sizes[:, None]
+    products = sums @ sums.T
     while len(themes) > 1:
-        products = np.array(sums) @ np.array(sums).T
         lengths = np.sqrt(products.diagonal())
         cosines = np.triu(products / np.outer(lengths, lengths), k=1)
         if cosines.max() >= SAME_THEME_COSINE:
@@ -137,7 +178,9 @@ def _unite_similar(centres: list[np.ndarray], sizes: list[int], topics: int) ->
             break
         kept, absorbed = divmod(choice, len(themes))
         themes[kept] += themes.pop(absorbed)
-        sums[kept] = sums[kept] + sums.pop(absorbed)
+        products[kept] += products[absorbed]
+        products[:, kept] += products[:, absorbed]
+        products = np.delete(np.delete(products, absorbed, axis=0), absorbed, axis=1)
     theme_of = {centre: theme for theme, members in enumerate(themes) for centre in members}
     return [theme_of[centre] for centre in range(len(centres))]
 

@@ -7,26 +7,30 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.classifier.features import TRAITS, TermOptions, stop_list
+from postlytics.classifier.features import INPUT_COLUMNS, TRAITS, TermOptions, stop_list
 from postlytics.classifier.scoring import PREDICTION_COLUMNS, answer_requests, with_prediction
 from postlytics.classifier.store import ModelStore
 from postlytics.functions.keywords import CLASS_NAMES, RULES
+from postlytics.operators.analyses import ANALYSES
 from postlytics.operators.reports import REPORTS
 from postlytics.plans.ingest import Ingest
+from postlytics.plans.line_json import load_prepared_json, prepare_cleaned_json
 from postlytics.plans.modelling import train_and_save
 from postlytics.plans.prepared import Load, load_prepared
 from postlytics.plans.publishing import publish_reports, published_totals
 from postlytics.plans.quarantine import sift_dumps
+from postlytics.plans.withdrawal import withdraw_posts
 from postlytics.queries.catalogue import QUERIES
 from postlytics.session import build_session
-from postlytics.sources.dumps import watch_lines
 from postlytics.sources.exports import export_json, json_lines
 from postlytics.sources.per_file import PerFileStore
 from postlytics.sources.schemas import SCORE_REQUEST
 from postlytics.sources.tables import literal_table
+from postlytics.streaming.job import clock_feed
 from postlytics.streaming.posts import PrepareDumps
 
 Arguments = argparse.Namespace
@@ -34,8 +38,7 @@ Arguments = argparse.Namespace
 
 def ingest(spark: SparkSession, args: Arguments) -> list[dict]:
     """Clean and prepare the dump files that are new, changed or unfinished."""
-    folders = (f"{args.home}/{name}" for name in ("cleaned", "previews", "prepared"))
-    runs = Ingest(spark, args.landing, *folders).run(args.redo)
+    runs = _ingest(spark, args).run(args.redo)
     return [{"stage": run.stage, "action": run.action, "files": len(run.files)} for run in runs]
 
 
@@ -46,12 +49,25 @@ def quarantine(spark: SparkSession, args: Arguments) -> dict:
 
 
 def watch(spark: SparkSession, args: Arguments) -> dict:
-    """Clean and prepare dump files as a stream, as they land."""
-    job = PrepareDumps(spark, f"{args.home}/stream")
-    job.start(watch_lines(spark, args.landing), args.every).awaitTermination()
+    """Clean and prepare dump files as they land, into the same data as ingest."""
+    job = PrepareDumps(spark, f"{args.home}/watch", _ingest(spark, args))
+    job.start(clock_feed(spark), args.every).awaitTermination()
     return {"posts": job.result().count()}
 
 
+def prepare(spark: SparkSession, args: Arguments) -> dict:
+    """Turn a folder of cleaned line JSON into a folder of prepared line JSON."""
+    folder = f"{args.home}/prepared_json"
+    return {"files": len(prepare_cleaned_json(spark, args.cleaned, folder)), "written_to": folder}
+
+
+def withdraw(spark: SparkSession, args: Arguments) -> dict:
+    """Remove the posts that delete notices name from the cleaned and the prepared data."""
+    notices = spark.read.json(args.notices, "post_id long", mode="FAILFAST")
+    stores = {name: PerFileStore(spark, f"{args.home}/{name}") for name in ("cleaned", "prepared")}
+    return {f"{name}_files": len(withdraw_posts(store, notices)) for name, store in stores.items()}
+
+
 def report(spark: SparkSession, args: Arguments) -> list[dict]:
     """Print one of the standard reports."""
     build = REPORTS[args.report]
@@ -61,11 +77,20 @@ def report(spark: SparkSession, args: Arguments) -> list[dict]:
 
 def publish(spark: SparkSession, args: Arguments) -> list[dict]:
     """Write all standard reports as line JSON."""
-    folder = f"{args.home}/reports"
-    publish_reports(_load(spark, args).posts, folder)
+    folder, given = f"{args.home}/reports", vars(args)
+    parameters = {
+        name: {key: given[f"{name}_{key}"] for key in _defaults(build)}
+        for name, build in REPORTS.items()
+    }
+    publish_reports(_load(spark, args).posts, folder, parameters)
     return _printable(published_totals(spark, folder).orderBy("report"))
 
 
+def analyse(spark: SparkSession, args: Arguments) -> dict:
+    """Run an analysis on the prepared posts and write its result as line JSON."""
+    return _saved(ANALYSES[args.analysis](_load(spark, args).posts), args, args.analysis)
+
+
 def export(spark: SparkSession, args: Arguments) -> dict:
     """Write the prepared posts as line JSON."""
     load = _load(spark, args)
@@ -76,7 +101,7 @@ def export(spark: SparkSession, args: Arguments) -> dict:
 def train(spark: SparkSession, args: Arguments) -> dict:
     """Train, evaluate and save the classifier, replacing an earlier one."""
     options = TermOptions(args.min_df_tokens, args.vocab_size, args.binary_cv)
-    load, store = _load(spark, args), _models(spark, args)
+    load, store = _load(spark, args, INPUT_COLUMNS), _models(spark, args)
     train_and_save(load.posts, stop_list(spark), store, options, files_used=len(load.files))
     saved = store.record()
     return {name: saved[name] for name in ("files_used", "options", "metrics")}
@@ -100,8 +125,10 @@ def score(spark: SparkSession, args: Arguments) -> dict:
 
 def query(spark: SparkSession, args: Arguments) -> dict:
     """Run a named query over a folder of tables and write its result as line JSON."""
-    export_json(QUERIES[args.query](spark, args.tables), f"{args.home}/results", args.query)
-    return {"written_to": f"{args.home}/results/{args.query}"}
+    run = QUERIES[args.query]
+    if "model_folder" in inspect.signature(run).parameters:
+        run = partial(run, model_folder=f"{args.home}/models")
+    return _saved(run(spark, args.tables), args, args.query)
 
 
 def status(spark: SparkSession, args: Arguments) -> dict:
@@ -115,7 +142,19 @@ def labels(spark: SparkSession, args: Arguments) -> dict:
     return {"classes": CLASS_NAMES, "keywords": [rule._asdict() for rule in RULES]}
 
 
-def _load(spark: SparkSession, args: Arguments) -> Load:
+def _ingest(spark: SparkSession, args: Arguments) -> Ingest:
+    folders = (f"{args.home}/{name}" for name in ("cleaned", "previews", "prepared"))
+    return Ingest(spark, args.landing, *folders)
+
+
+def _saved(result: DataFrame, args: Arguments, name: str) -> dict:
+    export_json(result, f"{args.home}/results", name)
+    return {"written_to": f"{args.home}/results/{name}"}
+
+
+def _load(spark: SparkSession, args: Arguments, required: Sequence[str] = ()) -> Load:
+    if args.from_json:
+        return load_prepared_json(spark, args.from_json, args.files_limit, required)
     return load_prepared(spark, f"{args.home}/prepared", args.files_limit)
 
 
@@ -149,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     dumps.add_argument("landing", help="folder of line-JSON dump files")
     posts = argparse.ArgumentParser(add_help=False)
     posts.add_argument("--files-limit", type=int, default=0, help="use only the first N files")
+    posts.add_argument("--from-json", metavar="FOLDER", help="load prepared line JSON instead")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__, help=_summary(run), parents=parents)
@@ -160,13 +200,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(quarantine, dumps)
     command(watch, dumps).add_argument("--every", help="keep running, e.g. '1 minute'")
+    command(prepare).add_argument("cleaned", help="folder of cleaned line-JSON files")
+    command(withdraw).add_argument("notices", help="line-JSON notices, each with a post_id")
 
     reports = command(report).add_subparsers(required=True, dest="report", metavar="report")
+    publishing = command(publish, posts)
     for name, build in REPORTS.items():
         one = reports.add_parser(name, help=_summary(build), parents=[posts])
         for parameter, default in _defaults(build).items():
-            one.add_argument(_flag(parameter), type=int, default=default, help=f"default {default}")
-    command(publish, posts)
+            number = {"type": int, "default": default, "metavar": "N", "help": f"default {default}"}
+            one.add_argument(_flag(parameter), **number)
+            publishing.add_argument(_flag(f"{name}_{parameter}"), **number)
+    analyses = command(analyse).add_subparsers(required=True, dest="analysis", metavar="analysis")
+    for name, analysis in ANALYSES.items():
+        analyses.add_parser(name, help=_summary(analysis), parents=[posts])
     command(export, posts)
 
     training, defaults = command(train, posts), TermOptions()

@@ -16,9 +16,18 @@ SKETCH_BITS = 14
 _MERGE_BRANCHES = 1000
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Each task sends one sketch per group to be merged, so tie their number to the cluster."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+def _with_branch(rows: DataFrame) -> DataFrame:
+    """Each task sends a sketch per group. Merging by branch first spreads a hot group's."""
+    return rows.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+
+
+def _author_sketches(rows: DataFrame, count_name: str, *keys: str) -> DataFrame:
+    branches = _with_branch(rows).groupBy(*keys, "branch").agg(
+        F.expr("count(*) AS n"), F.hll_sketch_agg("author", SKETCH_BITS).alias("authors")
+    )
+    return branches.groupBy(*keys).agg(
+        F.sum("n").alias(count_name), F.hll_union_agg("authors").alias("authors")
+    )
 
 
 def _distinct_count(sketch: Column) -> Column:
@@ -28,26 +37,16 @@ def _distinct_count(sketch: Column) -> Column:
 
 def authors_per_hashtag(posts: DataFrame) -> DataFrame:
     """Count each hashtag's uses and estimate its authors, to tell topics from loud accounts."""
-    return (
-        hashtag_uses(_in_few_tasks(posts), F.col("user.id").alias("author"))
-        .groupBy("hashtag")
-        .agg(
-            F.expr("count(*) AS uses"),
-            _distinct_count(F.hll_sketch_agg("author", SKETCH_BITS)).alias("authors"),
-        )
-    )
+    uses = hashtag_uses(posts, F.col("user.id").alias("author"))
+    sketches = _author_sketches(uses, "uses", "hashtag")
+    return sketches.withColumn("authors", _distinct_count(F.col("authors")))
 
 
 def daily_author_sketches(labelled: DataFrame) -> DataFrame:
     """Return ``day, label, tweets, authors``, the last a bounded-size sketch fit for storing."""
-    return (
-        timed(_in_few_tasks(labelled).where("user.id IS NOT NULL"))
-        .groupBy(utc_day("ts").alias("day"), "label")
-        .agg(
-            F.expr("count(*) AS tweets"),
-            F.hll_sketch_agg("user.id", SKETCH_BITS).alias("authors"),
-        )
-    )
+    authored = labelled.selectExpr("ts", "label", "user.id AS author").where("author IS NOT NULL")
+    dated = timed(authored).withColumn("day", utc_day("ts"))
+    return _author_sketches(dated, "tweets", "day", "label")
 
 
 def rolling_authors(sketches: DataFrame) -> DataFrame:
@@ -70,8 +69,7 @@ def engagement_quantiles(labelled: DataFrame, rank_error: float = 0.001) -> Data
     """
     quantiles = F.percentile_approx("engagement", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
     return (
-        _in_few_tasks(labelled)
-        .where("engagement IS NOT NULL")
+        labelled.where("engagement IS NOT NULL")
         .groupBy("label", "is_rt")
         .agg(
             F.expr("count(*) AS n"),
@@ -93,8 +91,7 @@ def frequent_hashtags(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
     # The sketch's error stays below 4 / tracked of all uses.
     tracked, reported = math.ceil(4 / slack), math.ceil(1 / (min_share - 2 * slack))
     branches = (
-        hashtag_uses(posts)
-        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        _with_branch(hashtag_uses(posts))
         .groupBy("branch")
         .agg(
             F.expr(f"approx_top_k_accumulate(hashtag, {tracked}) AS sketch"),

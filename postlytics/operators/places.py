@@ -6,7 +6,7 @@ posts, only its per-hour totals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.aggregates import engagement_from_sums, engagement_sums
@@ -17,9 +17,12 @@ from postlytics.operators.selection import latest_captures, placed, timed, top_p
 from postlytics.operators.skew import add_salt, join_salted, salts_in_use
 
 
-def _local_originals(posts: DataFrame, labels: list[int], *columns: Column | str) -> DataFrame:
+def _local_originals(posts: DataFrame, labels: list[int], *columns: str) -> DataFrame:
     """Each post of these classes once, if it has a place and is no repost from elsewhere."""
-    wanted = originals_of_class(posts, *labels)
+    # Taking fields out of ``user`` before labelling keeps the rest of it out of the scan.
+    leaves = {"author": F.col("user.id"), "user_handle": F.col("user.screen_name")}
+    flat = posts.withColumns({name: leaves[name] for name in leaves.keys() & columns})
+    wanted = originals_of_class(flat, *labels)
     place = F.col("place_norm").alias("place")
     return latest_captures(posts, place, "label", *columns, among=wanted).where("place != ''")
 
@@ -27,7 +30,7 @@ def _local_originals(posts: DataFrame, labels: list[int], *columns: Column | str
 def needs_vs_offers(posts: DataFrame) -> DataFrame:
     """Count each place's requests, offers and damage reports, to see where need outruns help."""
     per_requester = (
-        _local_originals(posts, [REQUEST, OFFER, DAMAGE], "ts", F.col("user.id").alias("author"))
+        _local_originals(posts, [REQUEST, OFFER, DAMAGE], "ts", "author")
         .groupBy("place", F.expr(f"if(label = {REQUEST}, author, NULL) AS requester"))
         .agg(
             F.expr(f"count_if(label = {REQUEST}) AS requests"),
@@ -48,8 +51,7 @@ def needs_vs_offers(posts: DataFrame) -> DataFrame:
 
 def top_requests(posts: DataFrame, per_place: int = 3) -> DataFrame:
     """Return each place's requests with the highest engagement."""
-    handle = F.col("user.screen_name").alias("user_handle")
-    requests = _local_originals(posts, [REQUEST], "engagement", "text_full", handle)
+    requests = _local_originals(posts, [REQUEST], "engagement", "text_full", "user_handle")
     ranked = top_per_group(requests, "place", [F.desc("engagement"), "id"], per_place)
     return ranked.select("place", "rank", "id", "engagement", "text_full", "user_handle")
 

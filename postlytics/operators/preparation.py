@@ -10,6 +10,7 @@ from postlytics.functions import posts as facts
 from postlytics.functions.places import canonical_place
 from postlytics.functions.times import HOUR, parse_post_time, period_start, utc_hour_of_day
 from postlytics.operators.cleaning import CLEANED_POST
+from postlytics.operators.selection import COSTLY
 from postlytics.session import built_once
 from postlytics.sources.schemas import FLAG, INT, LONG, POST, TEXT, TIME, narrow, record, widen
 
@@ -58,7 +59,7 @@ def prepare(posts: DataFrame) -> DataFrame:
 @built_once
 def _from_post_fields() -> dict[str, Column]:
     return {
-        "ts": parse_post_time(F.col("created_at")),
+        "ts": _costly(parse_post_time(F.col("created_at"))),
         "text_full": facts.whole_text(),
         "verified": F.col("user.verified").eqNullSafe(True),
         "is_rt": facts.is_repost(),
@@ -73,8 +74,12 @@ def _from_post_fields() -> dict[str, Column]:
 @built_once
 def _from_derived_columns() -> dict[str, Column]:
     return {
-        "hour_ts": period_start("ts", HOUR),
-        "hour_of_day": utc_hour_of_day("ts"),
+        "hour_ts": _costly(period_start("ts", HOUR)),
+        "hour_of_day": _costly(utc_hour_of_day("ts")),
         "has_mentions": F.col("mentions_count") > 0,
-        "place_norm": canonical_place(F.col("place")),
+        "place_norm": _costly(canonical_place(F.col("place"))),
     }
+
+
+def _costly(column: Column) -> Column:
+    return column.alias("derived", metadata=COSTLY)

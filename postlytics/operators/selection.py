@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_IDS = 2_000_000
 
+# The metadata of a column that is derived on the fly at some cost. Stores do not keep it.
+COSTLY = {"costly": True}
+
 
 def compute_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it a second time.
@@ -17,14 +20,21 @@ def compute_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _for_filtering(posts: DataFrame, name: str, column: str) -> DataFrame:
+    """Shield a column marked ``COSTLY``. A filter on any other should reach the scan."""
+    if posts.schema[column].metadata == COSTLY:
+        return compute_once(posts, name, column)
+    return posts.withColumn(name, F.col(column))
+
+
 def placed(posts: DataFrame) -> DataFrame:
     """Keep prepared posts with a canonical place, which becomes their ``place``."""
-    return compute_once(posts, "place", "place_norm").where("place != ''")
+    return _for_filtering(posts, "place", "place_norm").where("place != ''")
 
 
 def timed(posts: DataFrame, time_column: str = "ts") -> DataFrame:
     """Keep prepared posts with a readable time, judged by the time column that is used next."""
-    return compute_once(posts, time_column, time_column).where(F.isnotnull(time_column))
+    return _for_filtering(posts, time_column, time_column).where(F.isnotnull(time_column))
 
 
 def hashtag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:

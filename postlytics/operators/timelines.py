@@ -17,7 +17,7 @@ def hourly_timeline(posts: DataFrame) -> DataFrame:
 
     The running total is taken over one row per clock hour, which grows with the calendar
     (8,760 rows a year) and not with the posts. Gaps are filled in blocks, so that a stray
-    date centuries away does not need one huge list.
+    date centuries away needs neither one huge list nor one task for all its hours.
     """
     hours = (
         timed(posts, "hour_ts")
@@ -35,6 +35,7 @@ def hourly_timeline(posts: DataFrame) -> DataFrame:
             "coalesce(lead(hour) OVER (ORDER BY hour) - 1, hour) AS quiet_until",
         )
         .selectExpr("*", f"explode(sequence(hour, quiet_until, {_HOURS_PER_BLOCK})) AS block")
+        .repartition(posts.sparkSession.sparkContext.defaultParallelism, "block")
         .selectExpr(
             "*",
             f"explode(sequence(block, least(block + {_HOURS_PER_BLOCK - 1}, quiet_until))) AS slot",

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -64,42 +64,60 @@ def with_rule_label(
 ) -> DataFrame:
     """Add ``new_label`` and ``matched_rules`` to prepared posts, by a table of rules.
 
-    Each text is scanned once for all phrases together, so the cost per post hardly grows
-    with the number of rules.
+    Tags are looked up in hash sets by built-in functions. Each text is scanned once for all
+    phrases together, so the cost per post hardly grows with the number of rules.
     """
 
     def match(rows: DataFrame, entries: list[Row]) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast([tuple(entry) for entry in entries])
-        found = _rule_matcher(shared)(F.lower("text_full"), "hashtags_arr")
+        phrases = [(rule.keyword, rule.class_idx) for rule in entries if rule.kind == "text"]
+        rows = rows.withColumn("_phrases", _phrase_counter(phrases)(F.lower("text_full")))
+        hits = {
+            label: F.col("_phrases")[f"of_{label}"] + _tag_count(entries, label)
+            for label in PHRASES
+        }
+        matched_labels = (F.when(count > 0, label) for label, count in hits.items())
         combined = {
-            "new_label": F.expr("least(new_label, _found.label)"),
-            "matched_rules": F.expr("matched_rules + _found.rules"),
+            "new_label": F.least("new_label", *matched_labels),
+            "matched_rules": sum(hits.values(), F.col("matched_rules")),
         }
-        return rows.withColumn("_found", found).withColumns(combined).drop("_found")
+        return rows.withColumns(combined).drop("_phrases")
 
     unmatched = posts.withColumns({"new_label": F.lit(OTHER), "matched_rules": F.lit(0)})
     return apply_word_list(unmatched, usable_rules(rules), match, max_characters)
 
 
-def _rule_matcher(shared_rules: Broadcast) -> Callable[..., Column]:
-    @F.pandas_udf("label int, rules int")
-    def match(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
+def _tag_count(rules: list[Row], label: int) -> Column:
+    tags = [rule.keyword for rule in rules if (rule.kind, rule.class_idx) == ("tag", label)]
+    return F.size(F.filter(F.array_distinct("hashtags_arr"), lambda tag: tag.isin(tags)))
 
-        classes_of, phrases = {}, ahocorasick.Automaton()
-        for keyword, kind, class_idx in shared_rules.value:
-            classes_of.setdefault((kind, keyword), []).append(class_idx)
-            if kind == "text":
-                phrases.add_word(keyword, (kind, keyword))
-        phrases.make_automaton()
 
-        def outcome(text, tags):
-            seen = {key for _, key in phrases.iter(text)} if text and phrases else set()
-            seen.update(("tag", tag) for tag in tags)
-            classes = [class_idx for key in seen for class_idx in classes_of.get(key, ())]
-            return min(classes, default=OTHER), len(classes)
+def _phrase_counter(rules: list[tuple[str, int]]) -> Callable[[Column], Column]:
+    """Count per class the distinct phrases in a text, with one scan of each batch of texts."""
+    numbers = {phrase: number for number, phrase in enumerate(dict(rules))}
+    lengths = np.array([len(phrase) for phrase in numbers], int)
+    classes = np.zeros((len(numbers), len(PHRASES)), np.int32)
+    for phrase, label in rules:
+        classes[numbers[phrase], label] = 1
+    columns = [f"of_{label}" for label in PHRASES]
 
-        for texts, tag_lists in batches:
-            yield pd.DataFrame(map(outcome, texts, tag_lists), columns=["label", "rules"])
+    @F.pandas_udf(", ".join(f"{column} int" for column in columns))
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        import ahocorasick
 
-    return match
+        automaton = ahocorasick.Automaton()
+        for phrase, number in numbers.items():
+            automaton.add_word(phrase, number)
+        automaton.make_automaton()
+        for texts in batches:
+            texts = texts.fillna("")
+            starts = (texts.str.len().cumsum() - texts.str.len()).to_numpy()
+            matches = automaton.iter("".join(texts)) if numbers else ()
+            last, phrase = np.fromiter(matches, np.dtype((int, 2))).T
+            row = np.searchsorted(starts, last, side="right") - 1
+            within_one_text = last + 1 - lengths[phrase] >= starts[row]
+            row, phrase = np.unique(np.array([row, phrase])[:, within_one_text], axis=1)
+            counts = np.zeros((len(texts), len(columns)), np.int32)
+            np.add.at(counts, row, classes[phrase])
+            yield pd.DataFrame(counts, columns=columns)
+
+    return count

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.operators.reports import REPORTS, top_viral_post
 from postlytics.session import run_side_by_side
 from postlytics.sources.exports import export_json
 from postlytics.sources.filesystem import escape_glob
-from postlytics.sources.schemas import LONG, record
+from postlytics.sources.schemas import DOUBLE, LONG, TEXT, record
 from postlytics.sources.tables import literal_table
 
 # All that ten of the reports read. The viral report also shows texts, but of a few posts only.
@@ -23,6 +23,20 @@ _SHARED_COLUMNS = (
 # Each report has exactly one of these columns; its sum is the report's control total.
 _MEASURES = ("tot_rows", "tweets", "uses", "volume", "engagement")
 
+# The columns that identify a row of each report that has more than one.
+_KEYS = {
+    "top_viral_post": ["root_id"],
+    "tweets_per_hour": ["hour"],
+    "top_hashtags": ["hashtag"],
+    "top_places": ["place"],
+    "sensitive_stats": ["possibly_sensitive"],
+    "efficient_hashtags": ["hashtag"],
+    "geo_temporal_hotspots": ["place", "hour"],
+    "early_vs_late": ["phase"],
+    "mentions_impact": ["verified", "has_mentions"],
+    "top_hours_by_engagement": ["hour"],
+}
+
 
 def publish_reports(
     posts: DataFrame, folder: str, parameters: Mapping[str, Mapping[str, int]] | None = None
@@ -51,15 +65,45 @@ def publish_reports(
         shared.unpersist()
 
 
-def published_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the published reports back and return each one's row count and control total."""
-    rows = spark.read.schema(record(**dict.fromkeys(_MEASURES, LONG))).json(
-        [escape_glob(f"{folder}/{name}") for name in REPORTS]
+def published_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all published reports back in one shape, each row with its ``position`` from 1.
+
+    ``item`` joins the row's keys with ``|`` and ``amount`` is its main measure.
+    """
+    item = F.lit("")
+    for name, keys in _KEYS.items():
+        spelled = F.concat_ws("|", *(F.coalesce(key, F.lit("null")) for key in keys))
+        item = F.when(F.col("report") == name, spelled).otherwise(item)
+    as_written = Window.partitionBy("report").orderBy("part", "offset", "line")
+    return _published(spark, folder).select(
+        "report",
+        F.row_number().over(as_written).alias("position"),
+        item.alias("item"),
+        F.coalesce(*_MEASURES).alias("amount"),
+        "avg_engagement",
+        "tot_engagement",
+    )
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    schema = record(
+        **{key: TEXT for keys in _KEYS.values() for key in keys},
+        **dict.fromkeys((*_MEASURES, "tot_engagement"), LONG),
+        avg_engagement=DOUBLE,
     )
-    measured = rows.select(
-        F.expr("split_part(_metadata.file_path, '/', -2) AS report"),
-        F.coalesce(*_MEASURES).alias("measure"),
+    rows = spark.read.schema(schema).json([escape_glob(f"{folder}/{name}") for name in REPORTS])
+    return rows.selectExpr(
+        "*",
+        "split_part(_metadata.file_path, '/', -2) AS report",
+        "_metadata.file_name AS part",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS line",
     )
+
+
+def published_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the published reports back and return each one's row count and control total."""
+    measured = _published(spark, folder).select("report", F.coalesce(*_MEASURES).alias("measure"))
     every_report = literal_table(
         spark, ({"report": name} for name in REPORTS), "report string, measure bigint"
     )

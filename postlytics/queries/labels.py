@@ -9,14 +9,7 @@ from postlytics.functions.keywords import class_name
 from postlytics.operators import labelling, metrics
 from postlytics.operators.word_lists import with_rule_label
 from postlytics.queries.features import TERMS
-from postlytics.queries.inputs import (
-    captures,
-    hand_labels,
-    labelled,
-    prepared,
-    prepared_for_text,
-    stop_words,
-)
+from postlytics.queries.inputs import captures, hand_labels, labelled, prepared, stop_words
 from postlytics.queries.shared_sql import WITH_POSTS
 from postlytics.session import cut_lineage
 from postlytics.sources.tables import read_table
@@ -37,7 +30,7 @@ SELECT id, label, class_name FROM posts JOIN classes ON class_idx = label
 
 def label_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in rules, with how many captures each one catches."""
-    return labelling.label_catalogue(prepared_for_text(spark, data_dir))
+    return labelling.label_catalogue(prepared(spark, data_dir))
 
 
 LABEL_CATALOGUE_SQL = f"""{WITH_POSTS},
@@ -168,7 +161,7 @@ GROUP BY ALL
 
 
 def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms that would catch the hand-labelled requests, offers and damage that rules miss."""
+    """New rules for the hand-labelled requests, offers and damage that rules miss."""
     return studies.suggest_keywords(
         prepared(spark, data_dir), hand_labels(spark, data_dir), stop_words(spark, data_dir)
     )
@@ -176,14 +169,22 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUGGESTED_KEYWORDS_SQL = f"""{WITH_JUDGED_POSTS}, {TERMS},
 missed AS (
-    SELECT DISTINCT id, truth, unnest(terms) AS term
-    FROM judged JOIN documents USING (id, collected_at) WHERE label = 3),
+    SELECT DISTINCT id, truth, d.text_full, d.hashtags_arr, tokens, ignored
+    FROM judged JOIN documents d USING (id, collected_at) WHERE label = 3),
+proposed AS (
+    SELECT truth AS class_idx, kind, keyword
+    FROM (SELECT id, truth, ignored, 'text' AS kind, unnest(tokens) AS keyword FROM missed
+          UNION SELECT id, truth, ignored, 'tag', unnest(hashtags_arr) FROM missed)
+    WHERE keyword <> '' AND NOT list_contains(ignored, keyword)
+        AND (kind = 'tag' OR length(keyword) <= 30)
+    GROUP BY ALL HAVING count(*) >= 3),
 counted AS (
-    SELECT truth AS class_idx, term, count(*) AS gained,
-        (sum(count(*)) OVER (PARTITION BY term))::BIGINT AS holders
-    FROM missed GROUP BY 1, 2)
-SELECT class_idx,
-    (row_number() OVER (PARTITION BY class_idx ORDER BY gained DESC, holders, term))::INT AS rank,
-    term, gained, holders AS posts, gained / holders AS precision
-FROM counted WHERE class_idx < 3 AND gained >= 3 AND 5 * gained >= 4 * holders QUALIFY rank <= 20
+    SELECT class_idx, kind, keyword AS term, count(*) FILTER (truth = class_idx) AS gained,
+        count(*) AS holders
+    FROM proposed JOIN missed ON {RULE_MATCHES} GROUP BY 1, 2, 3)
+SELECT class_idx, (row_number() OVER best_first)::INT AS rank, kind, term, gained,
+    holders AS posts, gained / holders AS precision
+FROM counted WHERE 5 * gained >= 4 * holders
+WINDOW best_first AS (PARTITION BY class_idx ORDER BY gained DESC, holders, term, kind)
+QUALIFY rank <= 20
 """

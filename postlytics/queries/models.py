@@ -1,63 +1,66 @@
-"""Training, scoring and studying the classifier."""
+"""Training, scoring and studying the classifier.
+
+``train_classifier`` saves a model, and the queries that take a ``model_folder`` load it and fail
+if there is none. By default each folder of tables has its own place in the shared folder.
+"""
 
 from __future__ import annotations
 
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlytics.classifier import scoring, studies, topics
+from postlytics.classifier import monitoring, scoring, studies, topics
 from postlytics.classifier.features import TermOptions
 from postlytics.classifier.store import ModelStore
 from postlytics.classifier.training import Examples
 from postlytics.operators.metrics import class_metrics, matrix_cells, with_overall_metrics
 from postlytics.plans.modelling import store_scores, train_and_save
 from postlytics.queries.features import WITH_TERMS
-from postlytics.queries.inputs import hand_labels, prepared, prepared_for_text, stop_words
+from postlytics.queries.inputs import hand_labels, prepared, stop_words
 from postlytics.session import scratch_folder, shared_folder
-from postlytics.sources.tables import literal_table, read_table, table_extent
+from postlytics.sources.tables import literal_table, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return prepared_for_text(spark, data_dir), stop_words(spark, data_dir)
-
-
-def _model_store(spark: SparkSession, data_dir: str) -> ModelStore:
-    """Where this Spark application keeps the model of these tables, as their files are now."""
-    tables = [table_extent(spark, data_dir, name) for name in ("raw_posts", "stop_words")]
-    identity = sha256(repr((spark.sparkContext.applicationId, data_dir, tables)).encode())
-    return ModelStore(spark, f"{shared_folder(spark)}/models-{identity.hexdigest()}")
+    return prepared(spark, data_dir), stop_words(spark, data_dir)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> ModelStore:
-    """Return the store that ``train_classifier`` saves to, training first if it has not run."""
-    store = _model_store(spark, data_dir)
-    if not store.exists():
-        train_and_save(*_inputs(spark, data_dir), store)
-    return store
+def model_store(spark: SparkSession, data_dir: str, model_folder: str = "") -> ModelStore:
+    tables = sha256(data_dir.encode()).hexdigest()
+    return ModelStore(spark, model_folder or f"{shared_folder(spark)}/models-{tables}")
 
 
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_classifier(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Train and save the classifier; return its held-out confusion matrix and overall scores.
 
     The scores measure agreement with the keyword rules, not with people.
     """
-    matrix = train_and_save(*_inputs(spark, data_dir), _model_store(spark, data_dir))
+    matrix = train_and_save(*_inputs(spark, data_dir), model_store(spark, data_dir, model_folder))
     cells = matrix_cells(with_overall_metrics(matrix))
     return cells.select("label", "pred", "n", "label_total", "accuracy", "macro_f1")
 
 
-def classifier_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_class_metrics(
+    spark: SparkSession, data_dir: str, model_folder: str = ""
+) -> DataFrame:
     """The saved model's held-out outcome counts, precision, recall and F1 for each class."""
-    examples = Examples.by_keywords(*_inputs(spark, data_dir))
-    matrix = examples.evaluate(saved_model(spark, data_dir).load())
+    model = model_store(spark, data_dir, model_folder).load()
+    matrix = Examples.by_keywords(*_inputs(spark, data_dir)).evaluate(model)
     return class_metrics(matrix).drop("support", "predicted")
 
 
-def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_calibration(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
+    """How often hand labels agree with the saved model, per class and tenth of its confidence."""
+    model = model_store(spark, data_dir, model_folder).load()
+    return monitoring.calibration(prepared(spark, data_dir), hand_labels(spark, data_dir), model)
+
+
+def predict_requests(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Each prediction request's class and four probabilities under the saved model."""
-    requests = read_table(spark, data_dir, "score_requests")
-    return scoring.answer_requests(requests, saved_model(spark, data_dir).load()).select(
+    model = model_store(spark, data_dir, model_folder).load()
+    return scoring.answer_requests(read_table(spark, data_dir, "score_requests"), model).select(
         "request_id", "predicted_class_index", "predicted_class_name", "probabilities"
     )
 
@@ -75,8 +78,8 @@ def retrain_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         ({"step": step, **status} for step, status in enumerate(statuses)),
         "step int, model_present boolean, min_df_tokens int, vocab_size int, binary_cv boolean,"
-        " classes int, keywords int, vocabulary_terms int",
-    )
+        " classes array<string>, keywords array<struct<keyword string>>, vocabulary_terms int",
+    ).withColumns({name: F.array_size(name) for name in ("classes", "keywords")})
 
 
 MODEL_STATUSES_SQL = f"""{WITH_TERMS}
@@ -90,15 +93,16 @@ FROM (VALUES (0, NULL, NULL, NULL, NULL, NULL), (1, 50, 500, false, 4, 39),
 """
 
 
-def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_posts(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Store every post's class and probabilities under the saved model, and read them back."""
-    store = saved_model(spark, data_dir)
+    store = model_store(spark, data_dir, model_folder)
     return store_scores(prepared(spark, data_dir), store, scratch_folder(spark, "scores"))
 
 
-def missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_requests(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """The hundred posts that no keyword caught but that look most like requests."""
-    return scoring.missed_requests(prepared(spark, data_dir), saved_model(spark, data_dir).load())
+    model = model_store(spark, data_dir, model_folder).load()
+    return scoring.missed_requests(prepared(spark, data_dir), model)
 
 
 def compare_train_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +110,9 @@ def compare_train_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.compare_options(*_inputs(spark, data_dir))
 
 
-def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty terms that push hardest towards each class."""
-    with Examples.by_keywords(*_inputs(spark, data_dir)) as examples:
-        return studies.top_terms(spark, examples.fit())
+def class_top_terms(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
+    """The twenty terms that push hardest towards each class in the saved model."""
+    return studies.top_terms(spark, model_store(spark, data_dir, model_folder).load())
 
 
 def evaluate_later_days(spark: SparkSession, data_dir: str) -> DataFrame:

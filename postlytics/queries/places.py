@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import places
-from postlytics.queries.inputs import labelled, prepared_for_text
+from postlytics.queries.inputs import labelled, prepared
 from postlytics.queries.shared_sql import ENGAGEMENT_TOTALS, WITH_POSTS
 
 _WITH_ORIGINALS = f"""{WITH_POSTS},
@@ -14,7 +14,7 @@ originals AS (SELECT * FROM latest WHERE NOT is_rt AND place_norm <> '')"""
 
 def needs_vs_offers_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, offers and damage reports per place, and the gap between the first two."""
-    return places.needs_vs_offers(prepared_for_text(spark, data_dir))
+    return places.needs_vs_offers(prepared(spark, data_dir))
 
 
 NEEDS_VS_OFFERS_SQL = f"""{_WITH_ORIGINALS}
@@ -28,7 +28,7 @@ FROM originals WHERE label < 3 GROUP BY place_norm
 
 def top_requests_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's three requests with the highest engagement."""
-    return places.top_requests(prepared_for_text(spark, data_dir))
+    return places.top_requests(prepared(spark, data_dir))
 
 
 TOP_REQUESTS_SQL = f"""{_WITH_ORIGINALS}
@@ -42,7 +42,7 @@ FROM originals o WHERE label = 0 QUALIFY rank <= 3
 
 def request_to_offer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the next offer from its place within a day, and the wait for it."""
-    return places.request_to_offer_lag(prepared_for_text(spark, data_dir))
+    return places.request_to_offer_lag(prepared(spark, data_dir))
 
 
 REQUEST_TO_OFFER_LAG_SQL = f"""{_WITH_ORIGINALS}
@@ -78,7 +78,7 @@ WHERE 8 * volume > previous_volume
 
 def early_vs_late_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's own first two active hours against the rest of its posts."""
-    return places.early_vs_late_by_place(prepared_for_text(spark, data_dir))
+    return places.early_vs_late_by_place(prepared(spark, data_dir))
 
 
 EARLY_VS_LATE_BY_PLACE_SQL = f"""{WITH_POSTS}

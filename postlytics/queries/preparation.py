@@ -9,11 +9,14 @@ from postlytics.functions import places
 from postlytics.operators import quality
 from postlytics.operators.cleaning import slim
 from postlytics.operators.preparation import DERIVED
+from postlytics.operators.recovery import missing_originals
 from postlytics.plans.prepared import QUICK_LOOK_FILES, load_prepared, store_prepared
-from postlytics.queries.inputs import captures, prepared, prepared_for_text
-from postlytics.queries.shared_sql import WITH_POSTS
+from postlytics.plans.withdrawal import withdraw_posts
+from postlytics.queries.inputs import captures, prepared
+from postlytics.queries.shared_sql import WITH_POSTS, posts_sql
 from postlytics.session import scratch_folder
 from postlytics.sources.exports import export_json, read_export
+from postlytics.sources.tables import read_table
 
 
 def slim_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +98,54 @@ FROM posts GROUP BY file_name ORDER BY file_name LIMIT 15
 """
 
 
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the prepared captures, remove those that delete notices name, and read the rest."""
+    store = store_prepared(captures(spark, data_dir), scratch_folder(spark, "prepared"))
+    withdraw_posts(store, read_table(spark, data_dir, "delete_notices"))
+    return store.read().selectExpr(
+        "file_name", "id", "collected_at", "retweeted_status.id AS retweeted_id", "ts",
+        "text_full", "engagement", "place_norm",
+    )
+
+
+REMAINING_POSTS_SQL = f"""{WITH_POSTS}
+SELECT file_name, id, collected_at, reposted_id AS retweeted_id, ts, text_full, engagement,
+    place_norm
+FROM posts ANTI JOIN delete_notices ON id = post_id
+"""
+
+
+def recover_missing_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The originals that were never captured, as their reposts show them."""
+    return missing_originals(captures(spark, data_dir))
+
+
+MISSING_ORIGINALS_SQL = f"""WITH
+copies AS (
+    SELECT id AS repost, collected_at, unnest(retweeted_status),
+        r.retweeted_status.user.id AS user_id
+    FROM raw_posts r WHERE r.retweeted_status.id IS NOT NULL),
+merged AS (
+    SELECT id, count(DISTINCT repost) AS reposts, min(collected_at) AS collected_at,
+        list_filter(list(COLUMNS(['user_id', 'created_at', 'full_text', 'text', 'lang', 'source',
+            'favorite_count', 'retweet_count']) ORDER BY collected_at, repost NULLS FIRST),
+            lambda value: value IS NOT NULL)[-1]
+    FROM copies ANTI JOIN raw_posts USING (id) GROUP BY id),
+originals AS (
+    (FROM raw_posts LIMIT 0) UNION ALL BY NAME
+    SELECT * REPLACE (coalesce(full_text, text) AS text) FROM merged),
+{posts_sql("originals")}
+SELECT id, user_id, ts, text_full, lang, device_norm, engagement, label, reposts,
+    collected_at AS first_seen
+FROM posts
+"""
+
+
 def rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the prepared captures as line JSON and read them back, times as written."""
     folder = scratch_folder(spark, "export")
     columns = ("id", "ts", "text_full", "engagement", "hashtags_arr", "place_norm")
-    export_json(prepared_for_text(spark, data_dir).select(*columns), folder, "posts")
+    export_json(prepared(spark, data_dir).select(*columns), folder, "posts")
     schema = (
         "id bigint, ts string, text_full string, engagement bigint, hashtags_arr array<string>,"
         " place_norm string"

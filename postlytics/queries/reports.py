@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import reports
 from postlytics.plans import publishing
-from postlytics.queries.inputs import prepared, prepared_for_text
+from postlytics.queries.inputs import prepared
 from postlytics.queries.shared_sql import ENGAGEMENT_TOTALS, WITH_POSTS
 from postlytics.session import scratch_folder
 
+PUBLISHED_WITH = {"top_viral_post": {"limit": reports.MAX_VIRAL_POSTS}}
+
 
 def tot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of prepared posts."""
@@ -89,7 +91,7 @@ GROUP BY 1 HAVING uses >= 100 ORDER BY avg_engagement DESC NULLS LAST, 1 LIMIT 1
 
 def geo_temporal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred busiest combinations of place and hour of the day."""
-    return reports.geo_temporal_hotspots(prepared_for_text(spark, data_dir))
+    return reports.geo_temporal_hotspots(prepared(spark, data_dir))
 
 
 GEO_TEMPORAL_HOTSPOTS_SQL = f"""{WITH_POSTS}
@@ -138,8 +140,7 @@ GROUP BY 1 HAVING volume >= 20 ORDER BY avg_engagement DESC NULLS LAST, 1 NULLS
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eleven reports as JSON and return each one's row count and control total."""
     folder = scratch_folder(spark, "reports")
-    parameters = {"top_viral_post": {"limit": reports.MAX_VIRAL_POSTS}}
-    publishing.publish_reports(prepared_for_text(spark, data_dir), folder, parameters)
+    publishing.publish_reports(prepared(spark, data_dir), folder, PUBLISHED_WITH)
     return publishing.published_totals(spark, folder)
 
 

@@ -38,8 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     refused, because data on one machine's disk would be lost with that machine.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    folder = named or in_use
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = folder.rstrip("/")
     if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder
+    return folder if named else context.getCheckpointDir() or folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

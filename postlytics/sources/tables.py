@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.sources.filesystem import Extent, Folder, read_parquet
+from postlytics.sources.filesystem import read_parquet
 from postlytics.sources.schemas import CAPTURE, INT, LONG, SCORE_REQUEST, TEXT, TIME, record
 
 TABLES = {
@@ -20,34 +19,15 @@ TABLES = {
     "hand_labels": record(post_id=LONG, class_idx=INT, labeled_at=TIME),
     "keyword_rules": record(class_idx=INT, kind=TEXT, keyword=TEXT),
     "stop_words": record(word=TEXT),
+    "delete_notices": record(notice_id=LONG, post_id=LONG, received_at=TIME),
 }
 
-_SMALLEST_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return read_parquet(spark, TABLES[name], f"{data_dir}/{name}.parquet")
 
 
-def table_extent(spark: SparkSession, data_dir: str, name: str) -> Extent:
-    return Folder(spark, data_dir).extent(f"{name}.parquet")
-
-
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly per-row work, dealing its rows out if cores would sit idle.
-
-    A few megabytes of compressed text make a single split yet take seconds to process. A
-    table large enough to occupy half the cores is read as it lies, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    extent = table_extent(spark, data_dir, name)
-    splits = max(extent.files, math.ceil(extent.size / _SMALLEST_SPLIT))
-    tasks = min(spark.sparkContext.defaultParallelism, extent.size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """Turn a few dictionaries into a DataFrame that needs no Python worker to evaluate.
 

@@ -214,4 +214,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "stop_words": [{"word": word} for word in ("the", "THE", "Of", "and", "and")],
         "score_requests": requests + requests[::5],
+        "delete_notices": [{"post_id": id} for id in (None, 3, *range(0, 1000, 3))],
     }

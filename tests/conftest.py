@@ -28,13 +28,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(tables_root) -> str:
+    return os.path.join(tables_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(tables_root) -> str:
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,9 +14,10 @@ from postlytics.classifier.store import ModelNotFound, ModelStore
 from postlytics.classifier.topics import discover_topics
 from postlytics.classifier.training import L2_STRENGTH, Examples
 from postlytics.functions.keywords import CLASS_NAMES, PHRASES, TAGS
-from postlytics.operators.labelling import with_keyword_label
+from postlytics.operators.labelling import settled_hand_labels, with_keyword_label
 from postlytics.queries import features, inputs, models
 from postlytics.queries.labels import WITH_JUDGED_POSTS
+from postlytics.sources.filesystem import Folder
 from postlytics.sources.schemas import SCORE_REQUEST
 from postlytics.sources.tables import read_table
 from tests.builders import frame, post, prepared
@@ -36,6 +39,12 @@ def fit(spark, posts, options=TermOptions(min_df_tokens=1)):
         return examples.fit(options)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    """Saves the model of the sample tables, and holds what training returned."""
+    return models.train_classifier(spark, sample_dir)
+
+
 def test_all_missing_input_columns_are_named(spark):
     with pytest.raises(ValueError, match="hashtags_arr, mentions_count, verified, hour_of_day"):
         model_input(spark.sql("SELECT '' AS text_full, true AS is_rt"))
@@ -53,20 +62,54 @@ def test_a_missing_model_is_a_status_but_cannot_be_loaded(spark, tmp_path):
         store.load()
 
 
-def test_training_agrees_with_the_rules_on_held_out_posts(spark, sample_dir):
-    result = models.train_classifier(spark, sample_dir)
+def test_scoring_never_trains_a_missing_model(spark, sample_dir, tmp_path):
+    with pytest.raises(ModelNotFound):
+        models.predict_requests(spark, sample_dir, str(tmp_path))
+
+
+def test_a_stopped_retrain_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
+    old, new = (fit(spark, prepared(spark, post(1, text), post(2))) for text in ("help", "donate"))
+    store = ModelStore(spark, str(tmp_path))
+    store.save(old)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_json", Mock(side_effect=InterruptedError))
+        store.save(new)
+    assert store.load().pipeline.stages[0].vocabulary == ["hello", "help"]
+    store.save(new)
+    assert store.load().pipeline.stages[0].vocabulary == ["donate", "hello"]
+
+
+def test_calibration_equals_a_count_over_the_scored_posts(spark, sample_dir, trained):
+    truth = settled_hand_labels(inputs.hand_labels(spark, sample_dir))
+    scored = models.score_posts(spark, sample_dir).drop("label").join(truth, "id").collect()
+    expected = []
+    for label in range(4):
+        chance = np.array([row.probabilities[label] for row in scored])
+        right = np.array([row.label == label for row in scored])
+        for bin in range(10):
+            alert = chance >= bin / 10
+            own = alert & ((chance < (bin + 1) / 10) | (bin == 9))
+            counts = [int(chosen.sum()) for chosen in (own, own & right, alert, right)]
+            parts = (chance[own], right[own], right[alert], alert[right])
+            means = [float(part.mean()) if len(part) else None for part in parts]
+            of_bin, from_bin_up = (*counts[:2], *means[:2]), (counts[2], *means[2:])
+            expected.append((label, bin, bin / 10, *of_bin, *from_bin_up, counts[3], len(scored)))
+    assert_same_rows(rows_of(models.classifier_calibration(spark, sample_dir)), expected)
+
+
+def test_training_agrees_with_the_rules_on_held_out_posts(spark, sample_dir, trained):
     assert_counts(
-        result.select("label", "label_total").distinct(),
+        trained.select("label", "label_total").distinct(),
         sample_dir,
         "SELECT label, count(*) AS label_total FROM posts WHERE bucket >= 80 GROUP BY 1",
     )
-    cells = result.orderBy("label", "pred").collect()
+    cells = trained.orderBy("label", "pred").collect()
     matrix = np.reshape([cell.n for cell in cells], (4, 4))
     f1 = 2 * matrix.diagonal() / (matrix.sum(axis=0) + matrix.sum(axis=1))
     assert cells[0].accuracy == pytest.approx(matrix.trace() / matrix.sum())
     assert cells[0].macro_f1 == pytest.approx(f1.mean())
     assert min(cells[0].accuracy, cells[0].macro_f1) >= 0.88
-    saved = models.saved_model(spark, sample_dir).record()["metrics"]
+    saved = models.model_store(spark, sample_dir).record()["metrics"]
     assert saved["matrix"] == matrix.tolist()
     per_class = models.classifier_class_metrics(spark, sample_dir).collect()
     assert [row.f1 for row in per_class] == pytest.approx(f1)
@@ -105,7 +148,7 @@ def test_saving_and_loading_changes_no_prediction(spark, odd_dir, tmp_path):
         assert_is_prediction(row)
 
 
-def test_requests_are_mostly_predicted_as_the_rules_label_them(spark, sample_dir):
+def test_requests_are_mostly_predicted_as_the_rules_label_them(spark, sample_dir, trained):
     requests = read_table(spark, sample_dir, "score_requests").distinct()
     answers = models.predict_requests(spark, sample_dir)
     rows = answers.join(with_keyword_label(requests), "request_id").collect()
@@ -113,19 +156,21 @@ def test_requests_are_mostly_predicted_as_the_rules_label_them(spark, sample_dir
     assert np.mean([row.predicted_class_index == row.label for row in rows]) >= 0.85
 
 
-def test_case_of_text_and_missing_inputs_do_not_matter_but_case_of_tags_does(spark, sample_dir):
+def test_case_of_text_and_missing_inputs_do_not_matter_but_case_of_tags_does(
+    spark, sample_dir, trained
+):
     requests = [
         {"text_full": "need water", "hashtags_arr": [], "is_rt": 0.0},
         {"text_full": "NEED Water the", "hashtags_arr": [None, "FLOOD"]},
         {"text_full": "need water", "hashtags_arr": ["flood"]},
     ]
-    model = models.saved_model(spark, sample_dir).load()
+    model = models.model_store(spark, sample_dir).load()
     rows = scoring.with_prediction(frame(spark, requests, SCORE_REQUEST), model).collect()
     assert rows[0].probabilities == rows[1].probabilities != rows[2].probabilities
     assert rows[1].is_rt is None
 
 
-def test_scored_posts_and_missed_requests_agree(spark, sample_dir):
+def test_scored_posts_and_missed_requests_agree(spark, sample_dir, trained):
     scored = models.score_posts(spark, sample_dir)
     assert_counts(
         scored.select("id", "label", "split"),
@@ -145,7 +190,7 @@ def test_scored_posts_and_missed_requests_agree(spark, sample_dir):
     assert rows_of(missed) == [(n, id, -p) for n, (p, id) in enumerate(candidates[:100], start=1)]
 
 
-def test_each_class_is_explained_by_some_of_its_keywords(spark, sample_dir):
+def test_each_class_is_explained_by_some_of_its_keywords(spark, sample_dir, trained):
     rows = models.class_top_terms(spark, sample_dir).orderBy("class_idx", "rank").collect()
     doc_freq = dict(rows_of(features.vocabulary(spark, sample_dir).select("term", "doc_freq")))
     assert len(rows) == 80 and all(row.doc_freq == doc_freq[row.term] for row in rows)
@@ -250,7 +295,25 @@ def test_planted_themes_are_discovered(spark):
     assert all(row.example.split()[0] in row.terms for row in rows)
 
 
-def test_topics_never_cover_more_than_all_posts(spark, data_dir):
-    rows = models.discover_other_topics(spark, data_dir).collect()
-    assert sum(row.share for row in rows) <= 1 + 1e-9
-    assert all(row.terms for row in rows)
+def test_a_tiny_theme_is_found_beside_a_dominant_one(spark):
+    draw = random.Random(4)
+    sizes = {"cat": 3000, "bus": 1000, "sun": 1000, "tea": 1000, "oak": 5}
+    noise = [f"filler{number}" for number in range(200)]
+    texts = [
+        " ".join([stem + letter for letter in draw.sample("abcde", 4)] + draw.sample(noise, 1))
+        for stem, size in sizes.items()
+        for _ in range(size)
+    ]
+    posts = prepared(spark, *(post(id, text) for id, text in enumerate([*texts, "", "unique"])))
+    rows = discover_topics(posts, stop_list(spark), topics=8).collect()
+    found = Counter()
+    for row in rows:
+        found[row.topic and row.example[:3]] += row.posts
+    assert found == {**sizes, None: 2}
+
+
+def test_topics_account_for_every_post(spark, data_dir):
+    result = models.discover_other_topics(spark, data_dir)
+    candidates = "SELECT count(*) AS posts FROM latest WHERE label = 3 AND NOT is_rt"
+    assert_counts(result.selectExpr("coalesce(sum(posts), 0) AS posts"), data_dir, candidates)
+    assert all(bool(row.terms) == bool(row.topic) for row in result.collect())

@@ -1,12 +1,13 @@
 """The command line, from dump files to reports and predictions."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from postlytics.cli import main
 from postlytics.operators.reports import REPORTS
-from tests.builders import write_dump
+from tests.builders import write_dump, write_tables
 
 TEXTS = ("we need a boat", "donate blankets", "the bridge is down", "sunny at last")
 
@@ -21,29 +22,53 @@ def run(spark, tmp_path, capsys):
     return command
 
 
+def written(outcome: dict) -> list[dict]:
+    parts = Path(outcome["written_to"]).glob("part-*")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
 def test_from_dump_files_to_predictions(run, tmp_path):
     landing = tmp_path / "landing"
     posts = [{"id": id, "text": TEXTS[id % 4], "user": {"location": "NYC"}} for id in range(80)]
     write_dump(landing, "a.json", posts[:50])
+    assert [stage["files"] for stage in run("ingest", landing)] == [1, 1]
     # The last line is made up to stand for damage.
     write_dump(landing, "b.json.gz", [*posts[50:], "gateway busy"])
-
-    assert [stage["files"] for stage in run("ingest", landing)] == [2, 2]
     assert run("quarantine", landing) == {"corrupt_lines": 1}
     assert run("watch", landing) == {"posts": 80}
+    assert [stage["action"] for stage in run("ingest", landing)] == ["skipped", "skipped"]
+
+    (needs,) = written(run("analyse", "needs_vs_offers_by_place"))
+    assert needs.items() >= {"place": "new york", "requests": 20, "gap": 0}.items()
     assert run("report", "tot_rows", "--files-limit", 1) == [{"tot_rows": 50}]
     assert run("report", "top_places", "--limit", 1) == [{"place": "new york", "tweets": 80}]
     assert "limit must be" in run("report", "top_places", "--limit", 0)
-    assert [row["report"] for row in run("publish")] == sorted(REPORTS)
-    assert run("export")["files"] == 2
+    published = run("publish", "--top-hours-by-engagement-min-volume", 81)
+    totals = {row["report"]: row["total"] for row in published}
+    assert list(totals) == sorted(REPORTS) and totals["top_hours_by_engagement"] == 0
+    exported = run("export")["written_to"]
+    assert run("report", "tot_rows", "--from-json", exported) == [{"tot_rows": 80}]
 
     assert run("train", "--min-df-tokens", 2, "--no-binary-cv")["metrics"]["accuracy"] == 1
-    assert run("status").items() >= {"files_total": 2, "binary_cv": False, "keywords": 39}.items()
+    status = run("status")
+    assert status.items() >= {"files_total": 2, "binary_cv": False}.items()
+    assert Path(status["model_path"]).is_dir() and len(status["keywords"]) == 39
     assert run("predict", "BLANKETS", "--is-rt", 1)["predicted_class_name"] == "Offer/Donation"
     write_dump(tmp_path, "requests.json", [{"request_id": 1, "text_full": "a boat"}] * 2)
-    run("score", tmp_path / "requests.json")
-    answer = "".join(part.read_text() for part in (tmp_path / "home/answers").glob("part-*"))
-    assert json.loads(answer)["predicted_class_index"] == 0
+    (answer,) = written(run("score", tmp_path / "requests.json"))
+    assert answer["predicted_class_index"] == 0
+    tables = write_tables(tmp_path, score_requests=[{"request_id": 1, "text_full": "blankets"}])
+    assert written(run("query", "predict_requests", tables))[0]["predicted_class_index"] == 1
+
+    write_dump(tmp_path, "notices.json", [{"post_id": 3}])
+    assert run("withdraw", tmp_path / "notices.json") == {"cleaned_files": 1, "prepared_files": 1}
+    assert run("report", "tot_rows") == [{"tot_rows": 79}]
+
+
+def test_training_on_json_without_texts_is_refused(run, tmp_path):
+    write_dump(tmp_path / "cleaned", "a_cleaned.jsonl", [{"id": 1, "created_at": "2023-09-04"}])
+    prepared = run("prepare", tmp_path / "cleaned")["written_to"]
+    assert run("train", "--from-json", prepared).endswith("missing: text_full\n")
 
 
 def test_commands_on_an_empty_home(run):

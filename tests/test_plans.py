@@ -5,11 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.operators.reports import top_places
 from postlytics.operators.reposts import peak_rows
 from postlytics.operators.skew import look_up, with_group_totals
 from postlytics.plans.prepared import store_prepared
-from postlytics.queries import activity, hashtags, labels, network, places, preparation, reports
-from postlytics.sources import tables
+from postlytics.queries import (
+    activity,
+    estimates,
+    hashtags,
+    labels,
+    network,
+    places,
+    preparation,
+    reports,
+)
+from tests.builders import frame, post
 from tests.comparing import rows_of
 
 # How often each query reads the posts. A second read touches ids and counters or tags only.
@@ -130,13 +140,29 @@ def test_prepared_posts_make_few_part_files_however_they_lie(spark, tmp_path, fi
     assert len(list(tmp_path.rglob("part-*"))) == 16
 
 
-def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, sample_dir, monkeypatch):
-    def is_shuffled() -> bool:
-        ids = tables.read_table_spread(spark, sample_dir, "raw_posts").select("id")
-        return any(node.startswith("Exchange") for node in executed_nodes(ids))
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_distinct_authors,
+        estimates.approx_engagement_quantiles,
+        places.needs_vs_offers_by_place,
+        places.top_requests_per_place,
+    ],
+)
+def test_scans_are_neither_throttled_nor_wider_than_needed(spark, sample_dir, settings, query):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    nodes = executed_nodes(query(spark, sample_dir))
+    assert not [node for node in nodes if node.startswith("Coalesce")]
+    assert not [node for node in nodes if node.startswith("FileScan") and "description" in node]
+
+
+def test_only_texts_are_sent_to_python_for_relabelling(spark, sample_dir):
+    nodes = executed_nodes(labels.relabel_with_rules(spark, sample_dir))
+    (python,) = (node for node in nodes if node.startswith("ArrowEvalPython"))
+    assert "hashtags" not in python
+
 
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(tables, "_BYTES_WORTH_A_TASK", 1000)
-    assert is_shuffled()
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT", 8000)
-    assert not is_shuffled()
+def test_a_filter_on_stored_places_reaches_the_scan(spark, tmp_path):
+    posts = store_prepared(frame(spark, [post(1, location="Lavo")]), str(tmp_path)).read()
+    (scan,) = (node for node in executed_nodes(top_places(posts)) if node.startswith("FileScan"))
+    assert "Not(EqualTo(place_norm,))" in scan

@@ -23,6 +23,8 @@ STATEMENTS = {
     preparation.derive_ts: preparation.POSTING_TIMES_SQL,
     preparation.canonical_place: preparation.CANONICAL_PLACES_SQL,
     preparation.prepare_posts: preparation.PREPARED_POSTS_SQL,
+    preparation.apply_delete_notices: preparation.REMAINING_POSTS_SQL,
+    preparation.recover_missing_originals: preparation.MISSING_ORIGINALS_SQL,
     preparation.rows_as_json: preparation.EXPORTED_POSTS_SQL,
     preparation.ingest_quality: preparation.INGEST_QUALITY_SQL,
     reports.tot_rows: reports.TOT_ROWS_SQL,
@@ -69,6 +71,7 @@ STATEMENTS = {
     features.post_tokens: features.POST_TOKENS_SQL,
     features.vocabulary: features.VOCABULARY_SQL,
     features.feature_vectors: features.FEATURE_VECTORS_SQL,
+    features.scoring_input_drift: features.INPUT_DRIFT_SQL,
 }
 
 
