@@ -7,20 +7,21 @@ anchor form a *passage*, and passages are sharded by anchor.
 
 * A passage whose anchor occurs once repeats nothing, and its text never moves.
 * Copies of a passage travel as one row, however many there are.
-* Where too many different passages share an anchor, as at the edges of boilerplate, their
-  windows pick again among longer anchors, and at last each window is its own anchor.
+* Where too many different passages share an anchor, as at the edges of boilerplate, they are
+  treated as texts of their own, with longer anchors. At last each window is its own anchor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,30 +45,100 @@ SPANS = "array<struct<start:int,end:int>>"
 MAX_VARIANTS = 512
 
 _PASSAGE = ["anchor", "fingerprint"]
+_HOLDERS = ["copies", "first_doc", "last_doc"]
+_DESCRIBED = ", ".join(f"{name} long" for name in _PASSAGE + _HOLDERS)
 _TILE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 
-def repeated_spans(
-    docs: DataFrame, split: Split, window: int, search: Step, shard_bytes: int, max_variants: int
-) -> DataFrame:
-    """Search all shards and return ``(doc, spans)``, whose spans may still overlap.
+@dataclass(frozen=True)
+class RepeatFinder:
+    """Finds the windows that ``search`` takes for repeats.
 
     ``split`` says what a symbol is: a byte or a word. ``search`` gets a shard of distinct
     passages with their number of ``copies`` and the ``first_doc`` and ``last_doc`` that hold
     them, and answers with ``passage_spans``.
     """
-    with Workspace(docs.sparkSession, "repeats") as work:
-        occurrences, passages = _shared_passages(docs, split, window, max_variants, work)
+
+    split: Split
+    window: int
+    search: Step
+    shard_bytes: int
+    max_variants: int
+
+    def spans(self, docs: DataFrame) -> DataFrame:
+        """Search all shards and return ``(doc, spans)``, whose spans may still overlap."""
+        texts = docs.where(F.octet_length("text") >= self.window).select(doc_key(), "text")
+        texts = texts.toDF("owner", "text").selectExpr(
+            "*", "1L AS copies", "owner.doc_id AS first_doc", "owner.doc_id AS last_doc"
+        )
+        with Workspace(docs.sparkSession, "repeats") as work:
+            return work.result(
+                self._repeats(texts, max(self.window * 5 // 8, 1), work)
+                .groupBy(F.col("owner").alias("doc"))
+                .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            )
+
+    def _repeats(self, texts: DataFrame, choices: int, work: Workspace) -> DataFrame:
+        """Return ``(owner, start, end, from_doc)`` for documents, or for crowded passages.
+
+        A window picks its anchor from ``choices`` stretches; fewer make longer anchors.
+        """
+        shared = self._shared_passages(texts, choices, work)
+        passages = work.table(self._distinct_with_text(shared, texts))
         schema = "anchor long, fingerprint long, low int, high int, from_doc long"
-        found = work.table(map_shards(passages, "anchor", search, schema, shard_bytes))
-        span = F.expr("named_struct('start', start + low, 'end', start + high)")
-        return work.result(
-            occurrences.join(found, _PASSAGE)
-            .where("from_doc IS NULL OR doc.doc_id >= from_doc")
-            .groupBy("doc")
-            .agg(F.collect_set(span).alias("spans"))
+        settled = passages.where("NOT crowded")
+        found = work.table(map_shards(settled, "anchor", self.search, schema, self.shard_bytes))
+        crowded = passages.where("crowded").withColumn("owner", F.struct(*_PASSAGE))
+        if not crowded.isEmpty():
+            within = self._repeats(crowded.select(*texts.columns), max(choices // 16, 1), work)
+            found = found.unionByName(work.table(_joined_up(within)))
+        return (
+            shared.join(found, _PASSAGE)
+            .where("from_doc IS NULL OR from_doc <= last_doc")
+            .selectExpr(
+                "owner",
+                "start + low AS start",
+                "start + high AS end",
+                "if(from_doc > first_doc, from_doc, NULL) AS from_doc",
+            )
+        )
+
+    def _shared_passages(self, texts: DataFrame, choices: int, work: Workspace) -> DataFrame:
+        """Store where passages lie whose anchor occurs again, and whether it is ``crowded``."""
+        owner = texts.schema["owner"].dataType.simpleString()
+        cut = partial(_cut_passages, self.split, self.window, choices)
+        pieces = map_texts(texts, cut, f"owner {owner}, start int, end int, {_DESCRIBED}")
+        pieces = work.table(pieces)
+        crowded = (F.count("*") > self.max_variants) & F.lit(choices > 1)
+        anchors = work.table(
+            pieces.groupBy(*_PASSAGE)
+            .agg(F.sum("copies").alias("copies"))
+            .groupBy("anchor")
+            .agg(F.sum("copies").alias("copies"), crowded.alias("crowded"))
+            .where("copies > 1")
+            .drop("copies")
+        )
+        return work.table(pieces.join(anchors, "anchor"))
+
+    def _distinct_with_text(self, shared: DataFrame, texts: DataFrame) -> DataFrame:
+        """Copy each distinct passage out of one text that holds it."""
+        wanted = (
+            shared.groupBy(*_PASSAGE, "crowded")
+            .agg(
+                F.min(F.struct("owner", "start", "end")).alias("place"),
+                F.sum("copies").alias("copies"),
+                F.min("first_doc").alias("first_doc"),
+                F.max("last_doc").alias("last_doc"),
+            )
+            .select("*", "place.*")
+            .groupBy("owner")
+            .agg(F.collect_list(F.struct("start", "end", *_PASSAGE, *_HOLDERS, "crowded")))
+            .toDF("owner", "passages")
         )
+        holders = texts.select("owner", "text").join(wanted, "owner").dropDuplicates(["owner"])
+        copy = partial(_copy_passages, self.split)
+        return map_texts(holders, copy, f"{_DESCRIBED}, crowded boolean, text binary")
 
 
 def passage_spans(
@@ -91,7 +162,7 @@ def flat_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
     items = spans.flatten()
     starts, ends = (offsets[rows] + items.field(side).to_numpy() for side in ("start", "end"))
-    return rows, starts, np.minimum(ends, offsets[rows + 1])
+    return rows, starts, ends
 
 
 def maximal_spans(spans: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -103,83 +174,28 @@ def maximal_spans(spans: pa.Array, offsets: np.ndarray) -> pa.Array:
     return list_array(rows, len(spans), items)
 
 
-def _shared_passages(
-    docs: DataFrame, split: Split, window: int, max_variants: int, work: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """Return where passages with a shared anchor occur, and each distinct one with its text."""
-    everything = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
-    texts = docs.where(F.octet_length("text") >= window).select(
-        doc_key().alias("doc"), "text", everything.alias("regions")
-    )
-    occurrences, holders = [], []
-    for choices in _anchor_choices(window):
-        schema = "doc struct<doc_id:long,content:long>, start int, end int"
-        step = partial(_cut_passages, split, window, choices)
-        pieces = work.table(map_texts(texts, step, f"{schema}, anchor long, fingerprint long"))
-        crowded = (F.count("*") > max_variants) & F.lit(choices > 1)
-        anchors = work.table(
-            pieces.groupBy(*_PASSAGE)
-            .count()
-            .groupBy("anchor")
-            .agg(F.sum("count").alias("total"), crowded.alias("crowded"))
-            .where("total > 1")
-            .drop("total")
-        )
-        shared = work.table(pieces.join(anchors, "anchor"))
-        needed = work.table(texts.drop("regions").join(_requests(shared), "doc"))
-        occurrences.append(shared.where("NOT crowded"))
-        holders.append(needed.where("size(passages) > 0").drop("regions"))
-        texts = needed.where("size(regions) > 0").drop("passages")
-        if anchors.where("crowded").isEmpty():
-            break
-    passages = map_texts(
-        reduce(DataFrame.union, holders).distinct(),
-        partial(_copy_passages, split),
-        "anchor long, fingerprint long, copies long, first_doc long, last_doc long, text binary",
-    )
-    return reduce(DataFrame.union, occurrences), passages
-
-
-def _anchor_choices(window: int) -> Iterator[int]:
-    """Yield how many stretches a window chooses its anchor from. Fewer make longer anchors."""
-    choices = window * 5 // 8
-    while choices > 3:
-        yield choices
-        choices //= 16
-    yield 1
-
-
-def _requests(shared: DataFrame) -> DataFrame:
-    """List per document the passages that it holds first, and the regions to cut again."""
-    firsts = (
-        shared.where("NOT crowded")
-        .groupBy(*_PASSAGE)
-        .agg(
-            F.min(F.struct("doc", "start", "end")).alias("place"),
-            F.count("*").alias("copies"),
-            F.min("doc.doc_id").alias("first_doc"),
-            F.max("doc.doc_id").alias("last_doc"),
-        )
-    )
-    passage = F.struct("place.start", "place.end", *_PASSAGE, "copies", "first_doc", "last_doc")
-    regions = shared.where("crowded").select("doc", F.struct("start", "end").alias("region"))
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """Join each passage's overlapping spans, before they are handed to all of its holders."""
+    in_order = Window.partitionBy("owner", "from_doc").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        firsts.select("place.doc", passage.alias("passage"))
-        .unionByName(regions, allowMissingColumns=True)
-        .groupBy("doc")
-        .agg(F.collect_list("passage").alias("passages"), F.collect_set("region").alias("regions"))
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("owner", "from_doc", "run")
+        .agg(F.min("start").alias("low"), F.max("end").alias("high"))
+        .select("owner.*", "low", "high", "from_doc")
     )
 
 
 def _cut_passages(
     split: Split, window: int, choices: int, batch: pa.RecordBatch, texts: Texts
 ) -> Columns:
-    """Cut the regions of each text into runs of windows that pick the same anchor."""
+    """Cut each text into runs of windows that pick the same anchor."""
     units = split(texts)
     symbols = units.symbols()
     hashes = rolling_hashes(symbols, window - choices + 1)
     picked = _leftmost_minima(hashes, choices)
-    _, starts, ends = flat_spans(batch["regions"], units.offsets)
+    starts, ends = units.offsets[:-1], units.offsets[1:]
     fits = ends - starts >= window
     wanted = covered(starts[fits], ends[fits] - window + 1, len(picked))
     runs = run_offsets(picked, wanted)
@@ -189,7 +205,7 @@ def _cut_passages(
     content = memoryview(symbols)
     prints = [xxh3_64_intdigest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     return {
-        "doc": batch["doc"].take(rows),
+        **{name: batch[name].take(rows) for name in ("owner", *_HOLDERS)},
         "start": starts - units.offsets[rows],
         "end": ends - units.offsets[rows],
         "anchor": hashes[picked[starts]].view(np.int64),

@@ -15,10 +15,10 @@ from postlytics.llm.fm_index import FMIndex
 from postlytics.llm.passages import (
     MAX_VARIANTS,
     SPANS,
+    RepeatFinder,
     flat_spans,
     maximal_spans,
     passage_spans,
-    repeated_spans,
 )
 from postlytics.llm.suffixes import terminated
 from postlytics.llm.texts import Texts
@@ -43,10 +43,10 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     named, search = docs.where("doc_id IS NOT NULL"), partial(_search_shard, min_words)
-    spans = repeated_spans(named, Texts.words, min_words, search, _SHARD_BYTES, max_variants)
+    finder = RepeatFinder(Texts.words, min_words, search, _SHARD_BYTES, max_variants)
     cut = text_function(_cut_spans, f"struct<n_words:long,spans:{SPANS},kept:binary>")
     return with_fields(
-        with_facts(docs, spans, lambda fact: {"removed_spans": fact["spans"]}),
+        with_facts(docs, finder.spans(named), lambda fact: {"removed_spans": fact["spans"]}),
         cut("text", "removed_spans"),
         lambda result: {
             "n_words": result["n_words"],

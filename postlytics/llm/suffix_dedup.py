@@ -15,10 +15,10 @@ from postlytics.llm.documents import with_facts, with_fields
 from postlytics.llm.passages import (
     MAX_VARIANTS,
     SPANS,
+    RepeatFinder,
     flat_spans,
     maximal_spans,
     passage_spans,
-    repeated_spans,
 )
 from postlytics.llm.suffixes import common_prefix_lengths, terminated
 from postlytics.llm.texts import Texts
@@ -43,10 +43,10 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     search = partial(_search_shard, min_bytes)
-    spans = repeated_spans(docs, lambda texts: texts, min_bytes, search, _SHARD_BYTES, max_variants)
+    finder = RepeatFinder(lambda texts: texts, min_bytes, search, _SHARD_BYTES, max_variants)
     cut = text_function(_cut_spans, f"struct<removed_spans:{SPANS},kept_bytes:binary>")
     return with_fields(
-        with_facts(docs, spans, lambda fact: {"removed_spans": fact["spans"]}),
+        with_facts(docs, finder.spans(docs), lambda fact: {"removed_spans": fact["spans"]}),
         cut("text", "removed_spans"),
         lambda result: {name: result[name] for name in ("removed_spans", "kept_bytes")},
     )

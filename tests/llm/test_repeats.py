@@ -16,14 +16,14 @@ from tests.llm.corpora import Writer, bag, documents
 
 
 def boilerplate_rows() -> list[tuple]:
-    """Texts that quote parts of one passage, some of them in the same surroundings."""
+    """Texts that quote parts of one passage, some in the same surroundings, and periodic ones."""
     writer = Writer(4)
     passage, endings = writer.words(160), [writer.words(40) for _ in range(25)]
     rows = []
     for doc_id in writer.random.sample(range(100), 100):
         quoted = passage[writer.random.choice([0, 0, 30, 111]) : writer.random.choice([160, 140])]
         rows.append((doc_id, " ".join(writer.words(20) + quoted + writer.random.choice(endings))))
-    return rows
+    return rows + [(200 + n, f"{n % 5} " + "la lo " * (70 + n % 7)) for n in range(40)]
 
 
 def two_letter_rows() -> list[tuple]:
