@@ -33,10 +33,12 @@ CLUSTERING_PASSES = 3
 LEADING_TERMS = 10
 
 # How often every post moves to the theme that explains it best.
-REFINEMENTS = 5
+REFINEMENTS = 4
 
-# Clusters whose centres are at least this alike are one theme.
+# Clusters whose centres are at least this alike are one theme. While there are too many
+# themes, related ones are united before any distinct one is given up.
 SAME_THEME_COSINE = 0.6
+RELATED_THEME_COSINE = 0.25
 
 # A theme lists the terms that score at least this fraction of its best term's score.
 MIN_RELATIVE_SCORE = 0.15
@@ -115,8 +117,9 @@ def _themed(vectors: DataFrame, vocabulary: list[Row], topics: int) -> DataFrame
     brought down to ``topics``, so those never crowd out a small real one.
     """
     drafted = _drafted(vectors, 3 * topics)
+    bayes = NaiveBayes(featuresCol="term_counts", smoothing=0.1)
     for _ in range(REFINEMENTS):
-        model = NaiveBayes(featuresCol="term_counts", smoothing=0.1).fit(drafted)
+        model = bayes.fit(drafted)
         drafted = model.transform(vectors).selectExpr("prediction AS label", "term_counts")
     frequencies = np.exp(model.theta.toArray())
     # Nearly all of the smoothing is taken out again, or it would make small themes look alike.
@@ -124,8 +127,9 @@ def _themed(vectors: DataFrame, vocabulary: list[Row], topics: int) -> DataFrame
     centres = frequencies * [entry.idf for entry in vocabulary]
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     theme_of = F.lit(_unite_similar(centres, np.exp(model.pi.toArray()), topics))
-    cluster = F.get(theme_of, F.col("prediction").cast("int")).alias("cluster")
-    return cut_lineage(model.transform(vectors).select(cluster, "id", "text", "terms"))
+    model = bayes.fit(drafted.withColumn("label", F.get(theme_of, F.col("label").cast("int"))))
+    members = model.transform(vectors).selectExpr("prediction AS cluster", "id", "text", "terms")
+    return cut_lineage(members)
 
 
 def _drafted(vectors: DataFrame, clusters: int) -> DataFrame:
@@ -167,7 +171,7 @@ def _unite_similar(centres: np.ndarray, sizes: np.ndarray, topics: int) -> list[
     while len(themes) > 1:
         lengths = np.sqrt(products.diagonal())
         cosines = np.triu(products / np.outer(lengths, lengths), k=1)
-        if cosines.max() >= SAME_THEME_COSINE:
+        if cosines.max() >= (RELATED_THEME_COSINE if len(themes) > topics else SAME_THEME_COSINE):
             choice = cosines.argmax()
         elif len(themes) > topics:
             # What the posts of two themes lose in similarity to their centre by sharing one.
