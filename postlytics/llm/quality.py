@@ -37,6 +37,7 @@ _SYMBOLS = byte_class(*(bytes([symbol]) for symbol in b"#*$%&|<>"))
 _CAPITALS = byte_class(b"A-Z")
 _CONTINUATION = byte_class(b"\x80-\xbf")
 _PORTION_BYTES = 1 << 18
+_FEW_GROUPS = 100_000
 
 # Neighbouring buckets differ by 2%, so a quantile is within 1% of the true one.
 _BUCKET_RATIO = 1.02
@@ -65,7 +66,6 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.1),
     Rule("capitals", "n_capitals", "word_chars", 0.2),
     Rule("repeated_lines", "n_dup_lines", "n_text_lines", 0.4),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.4),
 )
 
 
@@ -84,7 +84,7 @@ def judge_quality(
     """
     counted = with_text_counts(docs)
     group, fences = spare_name(counted, "_group"), spare_name(counted, "_fences")
-    thresholds = broadcast_if_few(fit_thresholds(counted, rules, spread, min_group))
+    thresholds = broadcast_if_few(fit_thresholds(counted, rules, spread, min_group), _FEW_GROUPS)
     joined = counted.withColumn(group, _group()).join(thresholds.toDF(group, fences), group, "left")
 
     def failure(rule: Rule) -> Column:

@@ -10,8 +10,8 @@ from tests.llm.corpora import Writer, awkward_rows, write_corpus
 
 
 @pytest.fixture(scope="session")
-def small_corpus() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_corpus(tables_root) -> str:
+    return os.path.join(tables_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
