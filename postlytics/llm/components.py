@@ -14,6 +14,7 @@ from postlytics.llm.batches import Batches, Columns, map_batches
 from postlytics.llm.workspace import Workspace
 
 _BATCHES_AT_ONCE = 100
+_FOREST = "node long, root long"
 
 
 def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
@@ -23,10 +24,10 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     and then lets nodes skip to their grandparent. The number of links never grows, a chain
     halves with every pass, and a star is dealt out by its leaves and not by its centre.
     """
-    forest = links.toDF("node", "root")
+    forest = map_batches(links, _unite, _FOREST)
     while True:
         dealt = forest.repartition(F.greatest("node", "root"))
-        forest = work.table(map_batches(dealt, _unite, "node long, root long"))
+        forest = work.table(map_batches(dealt, _unite, _FOREST))
         unsettled = work.table(_unsettled(forest))
         if unsettled.isEmpty():
             return forest
