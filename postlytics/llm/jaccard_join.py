@@ -87,9 +87,27 @@ class JaccardJoin:
             ends = F.array_sort(F.array("one", "other"))
             return work.result(links.select(ends[0].alias("doc_id"), ends[1].alias("other_id")))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Add ``n_links``, the other rows that each one links with, at the cost of ``links``."""
+        places = _worded(docs).select(doc_key().alias("doc"), digest("text").alias("digest"))
+        with Workspace(docs.sparkSession, "jaccard-links") as work:
+            places = work.table(places)
+            copies = work.table(places.groupBy("digest").count())
+            links = work.table(self._linker(docs, work).links())
+            both_ways = links.union(links.select("other_digest", "digest"))
+            totals = work.table(
+                both_ways.join(copies.toDF("other_digest", "count"), "other_digest")
+                .select("digest", "count")
+                .union(copies.selectExpr("digest", "count - 1"))
+                .groupBy("digest")
+                .agg(F.sum("count").alias("links"))
+            )
+            counts = work.result(places.join(totals, "digest").select("doc", "links").distinct())
+        return with_facts(docs, counts, lambda fact: {"n_links": F.zeroifnull(fact["links"])})
+
     def _first_documents(self, docs: DataFrame) -> DataFrame:
         """Return ``(doc, first)`` for the documents that are not first in their component."""
-        places = docs.where(F.col("text").rlike(r"\S")).select(
+        places = _worded(docs).select(
             digest("text").alias("digest"), precedence(doc_key()).alias("place")
         )
         with Workspace(docs.sparkSession, "jaccard-join") as work:
@@ -110,6 +128,10 @@ class JaccardJoin:
         return Linker(docs, similarity, keys, work, self.block_bytes)
 
 
+def _worded(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("text").rlike(r"\S"))
+
+
 def _shingles(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's distinct shingle hashes in ascending order, with their offsets."""
     words = texts.lowered().words()

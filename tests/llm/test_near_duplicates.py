@@ -90,6 +90,14 @@ def test_links_are_all_similar_pairs_of_distinct_texts(spark):
     assert bag(found) == Counter(expected)
 
 
+def test_link_counts_include_copies_but_not_the_far_end_of_a_chain(spark):
+    words = Writer().words(120)
+    start, middle, end = (" ".join(words[at : at + 100]) for at in (0, 8, 16))
+    rows = list(enumerate([start, start, middle, end, "alone", "", "", None]))
+    found = JaccardJoin().link_counts(documents(spark, rows))
+    assert bag(found, "doc_id", "n_links") == Counter(enumerate([2, 2, 3, 1, 0, 0, 0, 0]))
+
+
 def test_a_pair_right_on_the_threshold_links(spark):
     def text(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(shingles + 3))
