@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -23,7 +24,7 @@ from postlytics.classifier.features import (
     with_terms,
 )
 from postlytics.functions.keywords import CLASSES
-from postlytics.operators.labelling import with_class_weights, with_keyword_label, with_split
+from postlytics.operators.labelling import class_weight, with_keyword_label, with_split
 from postlytics.operators.metrics import confusion
 from postlytics.session import cut_lineage, run_side_by_side
 
@@ -62,7 +63,7 @@ class Examples:
         self.train = self.rows.where("split = 'train'")
         self.test = self.rows.where("split = 'test'")
         self.term_counts = count_terms(self.train, stop_words)
-        self._weighed = self.rows if weigh_test_rows else self.train
+        self._weighed = ("train", "test") if weigh_test_rows else ("train",)
         self._group_by = group_by
 
     @classmethod
@@ -83,8 +84,13 @@ class Examples:
         self.rows.unpersist()
 
     @cached_property
+    def _sizes(self) -> Counter:
+        counted = self.rows.groupBy("split", "label").count().collect()
+        return Counter({(split, label): rows for split, label, rows in counted})
+
+    @property
     def training_rows(self) -> int:
-        return self.train.count()
+        return sum(self._sizes["train", label] for label in CLASSES)
 
     def fit(
         self, options: TermOptions = TermOptions(), candidates: DataFrame | None = None
@@ -95,8 +101,9 @@ class Examples:
         candidates = self.term_counts if candidates is None else candidates
         vocabulary = fetch_vocabulary(candidates, options)
         features = featurizer(vocabulary, options.binary_cv)
-        weighted = with_class_weights(self._weighed).where("split = 'train'")
-        vectors = features.transform(weighted).select(
+        sizes = [sum(self._sizes[split, label] for split in self._weighed) for label in CLASSES]
+        weight = class_weight(F.get(F.lit(sizes), "label").cast("long"), F.lit(sum(sizes)))
+        vectors = features.transform(self.train.withColumn("weight", weight)).select(
             F.col("label").alias("label", metadata=_LABEL_METADATA), "weight", "features"
         )
         regression = LogisticRegression(

@@ -48,14 +48,20 @@ def tot_rows(posts: DataFrame) -> DataFrame:
 
 
 def top_viral_post(posts: DataFrame, limit: int = 1) -> DataFrame:
-    """Find the most engaging posts, counting an original and its reposts as one.
+    """Find the most engaging posts, counting an original and its reposts as one."""
+    return viral_posts(posts, posts.select(root_id().alias("root_id"), "engagement"), limit)
 
-    The winners are chosen from ids and counters alone. Only their rows then compete to be
-    shown: the original if it reached the peak, otherwise the repost with the smallest id.
+
+def viral_posts(posts: DataFrame, roots: DataFrame, limit: int = 1) -> DataFrame:
+    """Choose the winners from ``roots``, which holds each post's ``root_id`` and ``engagement``.
+
+    Only their rows in ``posts`` then compete to be shown: the original if it reached the peak,
+    otherwise the repost with the smallest id.
     """
-    rooted = posts.withColumn("root_id", root_id()).dropna(subset=["root_id", "engagement"])
+    rooted = posts.withColumn("root_id", root_id())
     order = (F.desc("engagement"), "root_id")
-    peaks = rooted.groupBy("root_id").agg(F.max("engagement").alias("engagement"))
+    rated = roots.dropna(subset=["root_id", "engagement"])
+    peaks = rated.groupBy("root_id").agg(F.max("engagement").alias("engagement"))
     winners = _first(peaks, in_range("limit", limit, MAX_VIRAL_POSTS), *order)
 
     capture_time = ["collected_at"] if "collected_at" in posts.columns else []

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.operators.reports import REPORTS, top_viral_post
+from postlytics.functions.posts import root_id
+from postlytics.operators.reports import REPORTS, viral_posts
 from postlytics.session import run_side_by_side
 from postlytics.sources.exports import export_json
 from postlytics.sources.filesystem import escape_glob
@@ -51,11 +53,11 @@ def publish_reports(
     unknown = parameters.keys() - REPORTS.keys()
     if unknown:
         raise ValueError(f"Unknown reports: {sorted(unknown)}")
-    shared = posts.select(*_SHARED_COLUMNS).persist()
+    shared = posts.select(*_SHARED_COLUMNS, root_id().alias("root_id")).persist()
     try:
         results = {
-            name: build(posts if build is top_viral_post else shared, **parameters.get(name, {}))
-            for name, build in REPORTS.items()
+            name: build(shared, **parameters.get(name, {}))
+            for name, build in (REPORTS | {"top_viral_post": partial(viral_posts, posts)}).items()
         }
         shared.count()
         run_side_by_side(
