@@ -107,10 +107,10 @@ def test_rates_stop_at_their_ceiling_and_unknown_domains_are_refused(three_langu
         mix_domains(*three_languages, {"west": 1})
 
 
-def test_toxicity_is_recognised_in_held_out_documents(spark, sample_dir):
-    labels = dict(read_rows(sample_dir, "labels", "doc_id", "toxic"))
-    scored = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
-    for label, least_recall in ((0, 0.95), (1, 0.8)):
+def test_toxicity_is_recognised_in_held_out_documents(spark, large_sample_dir):
+    labels = dict(read_rows(large_sample_dir, "labels", "doc_id", "toxic"))
+    scored = queries.toxicity_scores(spark, large_sample_dir).where("held_out").collect()
+    for label, least_recall in ((0, 0.98), (1, 0.85)):
         right = [row.predicted == label for row in scored if labels.get(row.doc_id) == label]
         assert np.mean(right) >= least_recall
 
