@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Fields = Callable[[Column], dict[str, Column]]
+from postlytics.operators.selection import MAX_BROADCAST_IDS
 
-_MAX_BROADCAST_ROWS = 500_000
+Fields = Callable[[Column], dict[str, Column]]
 
 
 def doc_key() -> Column:
@@ -58,6 +58,6 @@ def with_facts(docs: DataFrame, facts: DataFrame, fields: Fields) -> DataFrame:
     return joined.withColumns(fields(F.col(fact))).drop(key, fact)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Count narrow rows and have them broadcast if they are few. Otherwise a join shuffles."""
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postlytics.llm.arrays import dense_codes, owners, run_offsets, run_starts
 from postlytics.llm.batches import Batches, Columns, map_batches, map_shards, text_portions
 from postlytics.llm.components import find_roots
-from postlytics.llm.documents import digest
+from postlytics.llm.documents import broadcast_if_few, digest
 from postlytics.llm.shingles import ShingleSets
 from postlytics.llm.texts import Texts
 from postlytics.llm.workspace import Workspace
@@ -73,7 +73,7 @@ class Linker:
         rows = rows.select("text", handle)
         cells = _cells(rows, similarity, keys // _KEYS_PER_SLOT + 1, work)
         self._texts = work.table(
-            rows.join(cells, "handle", "left_semi")
+            rows.join(broadcast_if_few(cells.select("handle")), "handle", "left_semi")
             .select("text")
             .distinct()
             .select(
