@@ -175,7 +175,7 @@ proposed AS (
     SELECT truth AS class_idx, kind, keyword
     FROM (SELECT id, truth, ignored, 'text' AS kind, unnest(tokens) AS keyword FROM missed
           UNION SELECT id, truth, ignored, 'tag', unnest(hashtags_arr) FROM missed)
-    WHERE keyword <> '' AND NOT list_contains(ignored, keyword)
+    WHERE truth <> 3 AND keyword <> '' AND NOT list_contains(ignored, keyword)
         AND (kind = 'tag' OR length(keyword) <= 30)
     GROUP BY ALL HAVING count(*) >= 3),
 counted AS (
