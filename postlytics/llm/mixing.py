@@ -22,7 +22,7 @@ from postlytics.llm.documents import with_fields
 from postlytics.llm.texts import Texts
 from postlytics.llm.workspace import Workspace
 
-MAX_DOMAINS = 64
+POOLED_DOMAIN = "(other)"
 _WORD_BUCKETS = 1 << 16
 
 
@@ -38,13 +38,22 @@ class DomainClassifier:
     word_counts: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, domain: str) -> DomainClassifier:
-        """Count the words of all rows of ``labelled`` whose column ``domain`` is not null."""
+    def fit(cls, labelled: DataFrame, domain: str, max_domains: int = 64) -> DomainClassifier:
+        """Count the words of all rows of ``labelled`` whose column ``domain`` is not null.
+
+        ``max_domains`` bounds the model, at half a megabyte each. If there are more, those with
+        the fewest rows, and among equals the last by name, form ``POOLED_DOMAIN`` together.
+        """
+        if max_domains < 1:
+            raise ValueError("max_domains must be positive")
         rows = labelled.select("text", F.col(domain).cast("string").alias("domain")).dropna()
-        found = rows.select("domain").distinct().limit(MAX_DOMAINS + 1).collect()
-        if len(found) > MAX_DOMAINS:
-            raise ValueError(f"{domain} has more than {MAX_DOMAINS} values")
-        domains = tuple(sorted(row.domain for row in found))
+        largest_first = rows.groupBy("domain").count().orderBy(F.desc("count"), "domain")
+        names = [row.domain for row in largest_first.take(max_domains + 1)]
+        if len(names) > max_domains:
+            names[max_domains - 1 :] = [POOLED_DOMAIN]
+            own = F.when(F.col("domain").isin(names), F.col("domain"))
+            rows = rows.withColumn("domain", own.otherwise(POOLED_DOMAIN))
+        domains = tuple(sorted(set(names)))
 
         def count(total: np.ndarray, batch: pa.RecordBatch, texts: Texts) -> None:
             buckets, offsets = _word_buckets(texts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm import queries
 from postlytics.llm.language_model import score_likelihood
-from postlytics.llm.mixing import DomainClassifier, draw_copies, mix_domains
+from postlytics.llm.mixing import POOLED_DOMAIN, DomainClassifier, draw_copies, mix_domains
 from postlytics.llm.pii import LabelModel, PersonalDataFinder
 from postlytics.llm.pii_rules import find_candidates
 from postlytics.llm.quality import judge_quality
@@ -107,6 +107,17 @@ def test_rates_stop_at_their_ceiling_and_unknown_domains_are_refused(three_langu
         mix_domains(*three_languages, {"west": 1})
 
 
+def test_the_smallest_of_too_many_domains_are_pooled(spark):
+    rows = [(n, f"word{n % 100} " * 9, f"lang{n % 100:02}") for n in range(110)]
+    docs = documents(spark, rows)
+    classifier = DomainClassifier.fit(docs, "lang", max_domains=12)
+    assert classifier.domains == (POOLED_DOMAIN, *(f"lang{n:02}" for n in range(11)))
+    assert classifier.word_counts.sum(axis=1).tolist() == [89 * 9, *[18] * 10, 9]
+    rated = queries.mix_languages(docs).collect()
+    assert len(rated) == 110
+    assert sum(row.rate * row.n_tokens for row in rated) == pytest.approx(110 * 9, 1e-2)
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_sample_dir):
     labels = dict(read_rows(large_sample_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, large_sample_dir).where("held_out").collect()

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from postlytics.llm.decontamination import find_contamination
 from postlytics.llm.jaccard_join import JaccardJoin
 from postlytics.llm.language_model import score_likelihood
+from postlytics.llm.line_dedup import remove_similar_lines
 from postlytics.llm.pii import PersonalDataFinder
+from postlytics.llm.quality import judge_quality
 from postlytics.llm.queries import mix_languages, read_corpus_table
 from postlytics.llm.substring_dedup import remove_repeated_passages
 from postlytics.llm.suffix_dedup import remove_repeated_bytes
@@ -32,6 +35,9 @@ OPERATORS = {
     "components": JaccardJoin().components,
     "personal data": lambda docs: PersonalDataFinder.fit(docs).find(docs),
     "passages": remove_repeated_passages,
+    "lines": remove_similar_lines,
+    "quality": judge_quality,
+    "benchmark": lambda docs: find_contamination(docs, docs.selectExpr("doc_id item_id", "text")),
 }
 
 
