@@ -23,7 +23,6 @@ from postlytics.plans.modelling import train_and_save
 from postlytics.plans.prepared import Load, load_prepared
 from postlytics.plans.publishing import publish_reports, published_totals
 from postlytics.plans.quarantine import sift_dumps
-from postlytics.plans.withdrawal import withdraw_posts
 from postlytics.queries.catalogue import QUERIES
 from postlytics.session import build_session
 from postlytics.sources.exports import export_json, json_lines
@@ -62,10 +61,10 @@ def prepare(spark: SparkSession, args: Arguments) -> dict:
 
 
 def withdraw(spark: SparkSession, args: Arguments) -> dict:
-    """Remove the posts that delete notices name from the cleaned and the prepared data."""
+    """Remove the posts that delete notices name from the stored data, and keep them out."""
     notices = spark.read.json(args.notices, "post_id long", mode="FAILFAST")
-    stores = {name: PerFileStore(spark, f"{args.home}/{name}") for name in ("cleaned", "prepared")}
-    return {f"{name}_files": len(withdraw_posts(store, notices)) for name, store in stores.items()}
+    rewritten = _ingest(spark, args).withdraw(notices)
+    return {f"{output}_files": len(files) for output, files in rewritten.items()}
 
 
 def report(spark: SparkSession, args: Arguments) -> list[dict]:
@@ -182,6 +181,7 @@ def _flag(name: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postlytics", description=__doc__)
     parser.add_argument("--home", required=True, help="folder for all data, reports and models")
+    parser.set_defaults(landing="")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     dumps = argparse.ArgumentParser(add_help=False)

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.cleaning import CLEANED_POST
 from postlytics.operators.preparation import PREPARED_POST, prepare
+from postlytics.plans.withdrawal import NamedPosts, WithdrawalLog
 from postlytics.session import run_side_by_side
 from postlytics.sources.dumps import first_good_lines, good_posts, list_dumps, read_posts
 from postlytics.sources.filesystem import FileInfo
 from postlytics.sources.per_file import PerFileStore
 from postlytics.sources.schemas import COLLECTED, TEXT, record, widen
 
+_PREVIEWED_ID = "from_json(value, 'id long').id"
+
 
 @dataclass(frozen=True)
 class StageRun:
@@ -52,6 +55,7 @@ class Ingest:
         self.cleaned = PerFileStore(spark, cleaned, widen(CLEANED_POST, COLLECTED))
         self.previews = preview_store(spark, previews)
         self.prepared = PerFileStore(spark, prepared, widen(PREPARED_POST, COLLECTED))
+        self._withdrawals = WithdrawalLog(spark, f"{cleaned}/_withdrawn")
 
     def run(self, redo: Collection[str] = ()) -> list[StageRun]:
         """Bring all output up to date. Files named in ``redo`` are processed in any case."""
@@ -61,7 +65,7 @@ class Ingest:
         """Drop corrupt lines, slim the posts, and store them with a preview of each file.
 
         Files in ``redo`` first become outstanding in every stage, so that wherever this run is
-        stopped, the next one finishes them.
+        stopped, the next one finishes them. Withdrawn posts are left out.
         """
         spark, landing = self._spark, self._landing
         dumps = {file.name: file for file in list_dumps(spark, landing)}
@@ -72,10 +76,12 @@ class Ingest:
             store.mark_unfinished(redo)
 
         def posts(names: Collection[str]) -> DataFrame:
-            return read_posts(spark, landing, CLEANED_POST, [dumps[name] for name in names])
+            rows = read_posts(spark, landing, CLEANED_POST, [dumps[name] for name in names])
+            return self._withdrawals.read().left_out_of(rows)
 
         def previews(names: Collection[str]) -> DataFrame:
-            return previews_of(spark, landing, [dumps[name] for name in names])
+            rows = previews_of(spark, landing, [dumps[name] for name in names])
+            return self._withdrawals.read().left_out_of(rows, _PREVIEWED_ID)
 
         outputs = ((self.cleaned, posts), (self.previews, previews))
         updates = run_side_by_side(spark, lambda output: _update(*output, versions), outputs)
@@ -87,6 +93,21 @@ class Ingest:
         done = _update(self.prepared, lambda names: prepare(self.cleaned.read(names)), versions)
         return StageRun.of("prepare", done)
 
+    def withdraw(self, notices: DataFrame) -> dict[str, list[str]]:
+        """Remove the posts that notices name by ``post_id``; return each output's rewritten files.
+
+        The ids are logged first, so no later run stores those posts, whether their file arrives
+        afterwards, changes or is redone. A file whose first post is withdrawn has no preview.
+        A stopped call is finished by making it again.
+        """
+        named = NamedPosts.by(notices)
+        self._withdrawals.add(named)
+        return {
+            "cleaned": named.remove_from(self.cleaned),
+            "previews": named.remove_from(self.previews, _PREVIEWED_ID),
+            "prepared": named.remove_from(self.prepared),
+        }
+
 
 def _update(
     store: PerFileStore, build: Callable[[Collection[str]], DataFrame], versions: Mapping[str, str]

@@ -1,31 +1,75 @@
-"""Taking the posts that delete notices name out of stored data."""
+"""Taking the posts that delete notices name out of stored data, and keeping them out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import selection
 from postlytics.session import write_through
+from postlytics.sources.merged_table import MergedTable
 from postlytics.sources.per_file import PerFileStore
+from postlytics.sources.schemas import LONG, record
+
+
+class NamedPosts:
+    """Stored ``post_id`` values, which are broadcast if they are few enough and joined otherwise.
+
+    In each method, ``id_of`` is the SQL expression that gives a row's post id.
+    """
+
+    def __init__(self, ids: DataFrame):
+        self._count = ids.count() if ids.inputFiles() else 0
+        self._few = self._count <= selection.MAX_BROADCAST_IDS
+        self.ids = ids
+
+    @classmethod
+    def by(cls, notices: DataFrame) -> NamedPosts:
+        ids = notices.select(F.col("post_id").cast("long")).dropna().distinct()
+        return cls(write_through(ids, "notices"))
+
+    def left_out_of(self, rows: DataFrame, id_of: str = "id") -> DataFrame:
+        """Return the other rows, those without an id included, still gathered by ``file_name``."""
+        if not self._count:
+            return rows
+        remaining = self._join(rows, F.expr(id_of), "left_anti")
+        return remaining if self._few else remaining.hint("rebalance", "file_name")
+
+    def remove_from(self, store: PerFileStore, id_of: str = "id") -> list[str]:
+        """Search the ids alone, rewrite only the files that hold a named post, and return them."""
+        if not self._count or not store.file_names():
+            return []
+        holders = self._join(store.read(), F.expr(id_of), "left_semi").select("file_name")
+        files = sorted(name for (name,) in holders.distinct().collect())
+        if files:
+            store.replace(self.left_out_of(store.read(files), id_of), files)
+        return files
+
+    def _join(self, rows: DataFrame, post_id: Column, how: str) -> DataFrame:
+        ids = F.broadcast(self.ids) if self._few else self.ids
+        return rows.join(ids, post_id == ids["post_id"], how)
+
+
+class WithdrawalLog:
+    """The ids of all posts withdrawn so far. A notice may come long before its post does."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, record(post_id=LONG), sorted_by="post_id")
+
+    def add(self, named: NamedPosts) -> None:
+        """Append the ids that are not logged yet."""
+        new = named.ids.join(self._table.read_near(named.ids), "post_id", "left_anti")
+        if not new.isEmpty():
+            self._table.merge(new)
+
+    def read(self) -> NamedPosts:
+        return NamedPosts(self._table.read())
 
 
 def withdraw_posts(store: PerFileStore, notices: DataFrame) -> list[str]:
     """Remove every stored row whose id is a notice's ``post_id``; return the files rewritten.
 
-    Only the id column is searched, and only files that hold a named post are rewritten, so
-    applying notices again writes nothing. Rows without an id stay, as do reposts of and replies
-    to a withdrawn post. Notices are broadcast if they are few enough and joined otherwise.
+    Applying notices again writes nothing. Rows without an id stay, as do reposts of and replies
+    to a withdrawn post.
     """
-    named = write_through(notices.selectExpr("post_id AS id").dropna().distinct(), "notices")
-    few = named.count() <= selection.MAX_BROADCAST_IDS
-    named = F.broadcast(named) if few else named
-    if not store.file_names():
-        return []
-    holders = store.read().join(named, "id", "left_semi").select("file_name").distinct()
-    files = sorted(name for (name,) in holders.collect())
-    if files:
-        stored = store.read(files)
-        remaining = stored.join(named, "id", "left_anti").select(*stored.columns)
-        store.replace(remaining if few else remaining.hint("rebalance", "file_name"), files)
-    return files
+    return NamedPosts.by(notices).remove_from(store)

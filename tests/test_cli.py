@@ -61,8 +61,11 @@ def test_from_dump_files_to_predictions(run, tmp_path):
     assert written(run("query", "predict_requests", tables))[0]["predicted_class_index"] == 1
 
     write_dump(tmp_path, "notices.json", [{"post_id": 3}])
-    assert run("withdraw", tmp_path / "notices.json") == {"cleaned_files": 1, "prepared_files": 1}
+    rewritten = run("withdraw", tmp_path / "notices.json")
+    assert rewritten == {"cleaned_files": 1, "previews_files": 0, "prepared_files": 1}
     assert run("report", "tot_rows") == [{"tot_rows": 79}]
+    write_dump(landing, "c.json", posts[3:5])
+    assert run("watch", landing) == {"posts": 80}
 
 
 def test_training_on_json_without_texts_is_refused(run, tmp_path):

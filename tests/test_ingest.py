@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.operators import selection
 from postlytics.operators.cleaning import CLEANED_POST
 from postlytics.plans import ingest as ingest_module
 from postlytics.plans.ingest import Ingest, read_previews, write_previews
@@ -166,6 +167,30 @@ def test_a_stopped_redo_is_finished_by_the_next_run(spark, home, stopped_in):
     assert read_previews(ingest.previews).where("id = 8").count() == 1
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_withdrawn_posts_stay_out_of_late_and_redone_files(spark, home, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", broadcast_ids)
+    notices = spark.sql("SELECT explode(array(1, 1, 9, NULL, 777)) AS post_id")
+    job(spark, home).run()
+    assert list(job(spark, home).withdraw(notices).values()) == [["a.json"]] * 3
+    before = part_files(home)
+    assert not any(job(spark, home).withdraw(notices).values())
+    assert part_files(home) == before
+
+    write_dump(home / "landing", "late.json", [{"id": 8}, {"id": 9}, {"text": "no id"}])
+    ingest = job(spark, home)
+    ingest.run(redo=["a.json"])
+    assert stored_ids(spark, home) == {**ALL_IDS, "a.json": (2, 2), "late.json": (0, 8)}
+    assert ingest.cleaned.read().where("id IN (1, 9)").isEmpty()
+    assert {row.id for row in read_previews(ingest.previews).collect()} == {None, 8}
+
+
+def test_a_notice_may_come_before_any_dump(spark, home):
+    assert not any(job(spark, home).withdraw(spark.sql("SELECT 2 AS post_id")).values())
+    job(spark, home).run()
+    assert stored_ids(spark, home) == {**ALL_IDS, "a.json": (1,)}
+
+
 def test_a_new_file_costs_the_same_in_a_large_old_store(spark, home, monkeypatch):
     ingest = job(spark, home)
     ingest.run()
