@@ -8,11 +8,11 @@ from functools import reduce
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from postlytics.classifier.clustering import fit_centres, nearest_centre
 from postlytics.classifier.features import (
     INPUT_COLUMNS,
     TermOptions,
@@ -141,14 +141,15 @@ def _drafted(vectors: DataFrame, clusters: int) -> DataFrame:
     """
     centres, sizes, drafts, unexplained = [], [], [], vectors
     for _ in range(CLUSTERING_PASSES):
-        model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=1).fit(unexplained)
-        found = model.clusterCenters()
+        found = fit_centres(unexplained, clusters, seed=1)
         leading = F.from_json(F.lit(json.dumps(list(map(_leading, found)))), "array<array<int>>")
         fits = F.arrays_overlap(F.unwrap_udt("features")["indices"], F.get(leading, "prediction"))
-        assigned = model.transform(unexplained)
+        assigned = unexplained.withColumn("prediction", nearest_centre(vectors.sparkSession, found))
         centre = F.col("prediction") + len(centres)
         drafts.append(assigned.where(fits).select(centre.alias("centre"), "term_counts"))
-        centres, sizes = centres + found, sizes + model.summary.clusterSizes[: len(found)]
+        members = dict(assigned.groupBy("prediction").count().collect())
+        centres += list(found)
+        sizes += [members.get(number, 0) for number in range(len(found))]
         unexplained = cut_lineage(assigned.where(~fits).drop("prediction"))
         if unexplained.isEmpty():
             break

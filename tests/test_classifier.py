@@ -22,6 +22,7 @@ from postlytics.sources.schemas import SCORE_REQUEST
 from postlytics.sources.tables import read_table
 from tests.builders import frame, post, prepared
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.measuring import task_costs
 
 
 def assert_counts(result, data_dir, sql):
@@ -313,6 +314,18 @@ def test_a_tiny_theme_is_found_beside_a_dominant_one(spark):
     assert found == pytest.approx({**sizes, None: 2}, rel=0.03)
 
 
+def test_discovery_collects_less_than_one_dense_set_of_centres(spark):
+    draw, words = random.Random(6), [f"word{number}" for number in range(8000)]
+    texts = [draw.sample(words, 30) for _ in range(400)]
+    posts = prepared(spark, *(post(id, " ".join(text)) for id, text in enumerate(texts)))
+    options, topics = TermOptions(min_df_tokens=1, vocab_size=len(words)), 40
+    costs = task_costs(
+        spark, lambda: discover_topics(posts, stop_list(spark), topics, options=options).collect()
+    )
+    dense_bytes = 8 * 3 * topics * len(set().union(*texts))
+    assert sum(task.result_bytes for task in costs) < dense_bytes
+
+
 def test_topics_account_for_every_post(spark, data_dir):
     result = models.discover_other_topics(spark, data_dir)
     candidates = "SELECT count(*) AS posts FROM latest WHERE label = 3 AND NOT is_rt"
