@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postlytics.session import unsorted_writes
 from postlytics.sources.filesystem import Folder, Ledger, escape_glob, read_parquet
 from postlytics.sources.schemas import TEXT, record, widen
 
@@ -103,7 +104,8 @@ class PerFileStore:
 
     def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.write.format(self._format).partitionBy("file_name")
-        writer.option("partitionOverwriteMode", mode).save(path, mode="overwrite")
+        with unsorted_writes(rows.sparkSession):
+            writer.option("partitionOverwriteMode", mode).save(path, mode="overwrite")
 
     def _stored_schema(self, folders: list[str]) -> StructType:
         part = next((part for folder in folders for part in self._parts(folder)), None)
