@@ -65,15 +65,18 @@ def viral_posts(posts: DataFrame, roots: DataFrame, limit: int = 1) -> DataFrame
     winners = _first(peaks, in_range("limit", limit, MAX_VIRAL_POSTS), *order)
 
     capture_time = ["collected_at"] if "collected_at" in posts.columns else []
-    shown = F.expr("""struct(
-        coalesce(retweeted_status.text, text_full) AS text_full, engagement, lang, device_norm,
-        created_at, user.name AS user_name, user.screen_name AS user_handle) AS shown""")
-    preferred = F.min(F.struct("is_rt", F.isnull("id"), "id", *capture_time, shown))
+    text = F.expr("coalesce(retweeted_status.text, text_full) AS text_full")
+    details = F.expr("""struct(lang, device_norm, created_at, user.name AS user_name,
+        user.screen_name AS user_handle) AS details""")
+    preferred = F.min(F.struct("is_rt", F.isnull("id"), "id", *capture_time, text, details))
+    # All reposts of a winner may tie, and for the minimum of a struct alone Spark would sort them.
+    # Beside a collected set, here of one value, it keeps just one running row per winner.
+    peak = F.array_max(F.collect_set("engagement"))
     chosen = (
         rooted.join(F.broadcast(winners), ["root_id", "engagement"], "left_semi")
         .groupBy("root_id")
-        .agg(preferred.alias("best"))
-        .select("root_id", "best.shown.*")
+        .agg(preferred.alias("best"), peak.alias("engagement"))
+        .select("root_id", "best.text_full", "engagement", "best.details.*")
     )
     return _first(chosen, limit, *order)
 

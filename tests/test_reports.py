@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlytics.operators import reports
 from postlytics.operators.places import request_to_offer_lag
@@ -10,6 +11,7 @@ from postlytics.operators.timelines import hourly_timeline
 from postlytics.plans.publishing import publish_reports
 from tests.builders import at, post, prepared
 from tests.comparing import rows_of
+from tests.measuring import task_costs
 
 
 @pytest.mark.parametrize(
@@ -58,6 +60,19 @@ def test_a_viral_post_is_shown_by_its_original_if_that_reached_the_peak(spark):
     assert reports.top_viral_post(posts.drop("collected_at")).count() == 1
 
 
+def test_task_memory_does_not_grow_with_reposts_that_tie_at_the_peak(spark):
+    repost = prepared(spark, post(None, likes=9, repost_of=1))
+
+    def most_memory(last_id):
+        tied = repost.withColumn("id", F.expr(f"explode(sequence({last_id}L, 2L))"))
+        report, shown = reports.top_viral_post(tied.withColumn("lang", F.expr("string(id)"))), []
+        tasks = task_costs(spark, lambda: shown.extend(report.collect()))
+        assert [(row.root_id, row.engagement, row.lang) for row in shown] == [(1, 9, "2")]
+        return max(task.memory for task in tasks)
+
+    assert most_memory(50_000) == most_memory(5)
+
+
 def test_short_hashtags_are_measured_in_code_points(spark):
     posts = prepared(spark, post(1, tags=["𝒜", "ab", "", None]))
     assert rows_of(reports.top_hashtags(posts, min_len=2)) == [("ab", 1)]
