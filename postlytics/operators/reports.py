reports_from_prepared_json: reread only the viral posts' files

Symptom: Publishing parsed every prepared line twice, the second time only to fetch the text and author of a few viral posts.
Evidence: On 400,000 posts the query read 2,008,976 rows; the viral report's pass took 400,000 of them (589 MB) and 19 CPU seconds.
Fix: The shared cache also keeps id, is_rt and file_name. The winners are located there, and Spark opens only their files; that step also fills the cache, in place of a separate count.
Effect: at 1 GB of input CPU 1480 -> 1427 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 20.22 -> 16.18 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5067 -> 3895 s, shuffle 8.80 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 121.38 -> 91.53 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1147 -> 1423 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 20.29 -> 16.38 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.aggregates import (
@@ -52,6 +52,35 @@ def top_viral_post(posts: DataFrame, limit: int = 1) -> DataFrame:
     return viral_posts(posts, posts.select(root_id().alias("root_id"), "engagement"), limit)
 
 
+def viral_winners(roots: DataFrame, limit: int = 1) -> DataFrame:
+    """Return the ``root_id`` and peak ``engagement`` of the most engaging originals."""
+    rated = roots.dropna(subset=["root_id", "engagement"])
+    peaks = rated.groupBy("root_id").agg(F.max("engagement").alias("engagement"))
+    return _first(peaks, in_range("limit", limit, MAX_VIRAL_POSTS), F.desc("engagement"), "root_id")
+
+
+def _precedence() -> list[Column]:
+    """Of the rows at a winner's peak, the original comes first, then the smallest id."""
+    return [F.col("is_rt"), F.isnull("id"), F.col("id")]
+
+
+def viral_files(roots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Return the ``file_name`` in which ``viral_posts`` will find the row to show for each winner.
+
+    ``roots`` also needs each post's ``id``, ``is_rt`` and ``file_name``. A winner has several
+    files only if each holds a row at its peak that ties on id, as repeated captures do.
+    """
+    precedence = F.struct(*_precedence())
+    return (
+        roots.join(F.broadcast(winners), ["root_id", "engagement"], "left_semi")
+        .groupBy("root_id", "file_name", "is_rt")
+        .agg(F.min("id").alias("id"))
+        .withColumn("leads", precedence == F.min(precedence).over(Window.partitionBy("root_id")))
+        .where("leads")
+        .select("file_name")
+    )
+
+
 def viral_posts(posts: DataFrame, roots: DataFrame, limit: int = 1) -> DataFrame:
     """Choose the winners from ``roots``, which holds each post's ``root_id`` and ``engagement``.
 
@@ -59,16 +88,13 @@ def viral_posts(posts: DataFrame, roots: DataFrame, limit: int = 1) -> DataFrame
     otherwise the repost with the smallest id.
     """
     rooted = posts.withColumn("root_id", root_id())
-    order = (F.desc("engagement"), "root_id")
-    rated = roots.dropna(subset=["root_id", "engagement"])
-    peaks = rated.groupBy("root_id").agg(F.max("engagement").alias("engagement"))
-    winners = _first(peaks, in_range("limit", limit, MAX_VIRAL_POSTS), *order)
+    winners = viral_winners(roots, limit)
 
     capture_time = ["collected_at"] if "collected_at" in posts.columns else []
     text = F.expr("coalesce(retweeted_status.text, text_full) AS text_full")
     details = F.expr("""struct(lang, device_norm, created_at, user.name AS user_name,
         user.screen_name AS user_handle) AS details""")
-    preferred = F.min(F.struct("is_rt", F.isnull("id"), "id", *capture_time, text, details))
+    preferred = F.min(F.struct(*_precedence(), *capture_time, text, details))
     # All reposts of a winner may tie, and for the minimum of a struct alone Spark would sort them.
     # Beside a collected set, here of one value, it keeps just one running row per winner.
     peak = F.array_max(F.collect_set("engagement"))
@@ -78,7 +104,7 @@ def viral_posts(posts: DataFrame, roots: DataFrame, limit: int = 1) -> DataFrame
         .agg(preferred.alias("best"), peak.alias("engagement"))
         .select("root_id", "best.text_full", "engagement", "best.details.*")
     )
-    return _first(chosen, limit, *order)
+    return _first(chosen, limit, F.desc("engagement"), "root_id")
 
 
 def tweets_per_hour(posts: DataFrame, limit: int = 100) -> DataFrame:

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.posts import root_id
-from postlytics.operators.reports import REPORTS, viral_posts
+from postlytics.operators.reports import REPORTS, viral_files, viral_posts, viral_winners
 from postlytics.session import run_side_by_side
 from postlytics.sources.exports import export_json
 from postlytics.sources.filesystem import escape_glob
 from postlytics.sources.schemas import DOUBLE, LONG, TEXT, record
 from postlytics.sources.tables import literal_table
 
-# All that ten of the reports read. The viral report also shows texts, but of a few posts only.
+_VIRAL = "top_viral_post"
+
+# All that ten of the reports read, and what locates the few posts whose texts the viral one shows.
 _SHARED_COLUMNS = (
     "possibly_sensitive", "hour_ts", "hour_of_day", "verified", "engagement", "hashtags_arr",
-    "has_mentions", "place_norm",
+    "has_mentions", "place_norm", "id", "is_rt", "file_name",
 )
 
 # Each report has exactly one of these columns; its sum is the report's control total.
@@ -47,19 +48,24 @@ def publish_reports(
 
     ``parameters`` maps a report's name to its arguments. All are checked before anything is
     written. Every report sees the files that ``posts`` listed when it was loaded, and the few
-    narrow columns that they share are derived once and cached.
+    narrow columns that they share are derived once and cached. Only the files that hold the
+    most viral posts, going by ``file_name``, are read a second time.
     """
     parameters = parameters or {}
     unknown = parameters.keys() - REPORTS.keys()
     if unknown:
         raise ValueError(f"Unknown reports: {sorted(unknown)}")
+    if "file_name" not in posts.columns:
+        posts = posts.withColumn("file_name", F.lit(None).cast(TEXT))
     shared = posts.select(*_SHARED_COLUMNS, root_id().alias("root_id")).persist()
     try:
         results = {
             name: build(shared, **parameters.get(name, {}))
-            for name, build in (REPORTS | {"top_viral_post": partial(viral_posts, posts)}).items()
+            for name, build in REPORTS.items()
+            if name != _VIRAL
         }
-        shared.count()
+        # This step fills the cache, before the reports read it side by side.
+        results[_VIRAL] = _viral_report(posts, shared, **parameters.get(_VIRAL, {}))
         run_side_by_side(
             posts.sparkSession, lambda name: export_json(results[name], folder, name), results
         )
@@ -67,6 +73,16 @@ def publish_reports(
         shared.unpersist()
 
 
+def _viral_report(posts: DataFrame, shared: DataFrame, limit: int = 1) -> DataFrame:
+    """Locate the winners in ``shared``, so that Spark can skip all other files of ``posts``."""
+    ranked = viral_winners(shared, limit)
+    found = [row.asDict() for row in ranked.collect()]
+    winners = literal_table(posts.sparkSession, found, ranked.schema.toDDL())
+    files = {name for (name,) in viral_files(shared, winners).collect()}
+    wanted = F.col("file_name").isin(files) | F.isnull("file_name")
+    return viral_posts(posts.where(wanted), winners, limit)
+
+
 def published_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Read all published reports back in one shape, each row with its ``position`` from 1.
 

@@ -13,6 +13,7 @@ class TaskCost(NamedTuple):
     memory: int
     result_bytes: int
     rows_written: int
+    rows_read: int
 
 
 def task_costs(spark: SparkSession, work: Callable[[], object]) -> list[TaskCost]:
@@ -32,5 +33,6 @@ def task_costs(spark: SparkSession, work: Callable[[], object]) -> list[TaskCost
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 task = metrics.get()
                 written = task.outputMetrics().recordsWritten()
-                costs.append(TaskCost(task.peakExecutionMemory(), task.resultSize(), written))
+                read = task.inputMetrics().recordsRead()
+                costs.append(TaskCost(task.peakExecutionMemory(), task.resultSize(), written, read))
     return costs

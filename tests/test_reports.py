@@ -60,6 +60,31 @@ def test_a_viral_post_is_shown_by_its_original_if_that_reached_the_peak(spark):
     assert reports.top_viral_post(posts.drop("collected_at")).count() == 1
 
 
+@pytest.mark.parametrize("dropped", [[], ["file_name"]])
+def test_published_viral_posts_do_not_depend_on_the_files_they_lie_in(spark, tmp_path, dropped):
+    captures = [
+        post(5, likes=9, lang="recaptured", file_name="a", collected_at=at(2)),
+        post(5, likes=9, lang="shown", file_name="b", collected_at=at(1)),
+        post(5, likes=8, lang="below the peak", file_name="c"),
+        post(2, likes=9, lang="repost", file_name="d", repost_of=5),
+        post(None, likes=8, lang="no id", file_name="e", repost_of=6),
+        post(8, likes=8, lang="shown", file_name="f", repost_of=6),
+        post(None, likes=7, lang="later", file_name="g", repost_of=7, collected_at=at(1)),
+        post(None, None, likes=7, lang="shown", file_name="h", repost_of=7),
+        post(10, likes=6, lang="shown", file_name=None),
+        post(11, likes=5, lang="shown", file_name=""),
+        post(12, likes=5, lang="beyond the limit", file_name="b"),
+        post(13, likes=None, file_name="i"),
+        post(None, likes=99, file_name="j"),
+    ]
+    posts = prepared(spark, *captures, *captures).drop(*dropped)
+    publish_reports(posts, str(tmp_path), {"top_viral_post": {"limit": 5}})
+    direct = reports.top_viral_post(posts, limit=5)
+    shown = spark.read.json(f"{tmp_path}/top_viral_post", direct.schema).collect()
+    assert [(row.root_id, row.lang) for row in shown] == [(id, "shown") for id in (5, 6, 7, 10, 11)]
+    assert shown == direct.collect()
+
+
 def test_task_memory_does_not_grow_with_reposts_that_tie_at_the_peak(spark):
     repost = prepared(spark, post(None, likes=9, repost_of=1))
 
