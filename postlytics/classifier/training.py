@@ -62,7 +62,7 @@ class Examples:
         self.rows = with_terms(model_input(posts)).select(*columns)
         self.train = self.rows.where("split = 'train'")
         self.test = self.rows.where("split = 'test'")
-        self.term_counts = count_terms(self.train, stop_words)
+        self._stop_words = stop_words
         self._weighed = ("train", "test") if weigh_test_rows else ("train",)
         self._group_by = group_by
 
@@ -92,6 +92,12 @@ class Examples:
     def training_rows(self) -> int:
         return sum(self._sizes["train", label] for label in CLASSES)
 
+    @property
+    def term_counts(self) -> DataFrame:
+        """The training rows' terms. Their IDF and every fit's weights share one count of rows."""
+        documents = sum(rows for (split, _), rows in self._sizes.items() if split == "train")
+        return count_terms(self.train, self._stop_words, documents)
+
     def fit(
         self, options: TermOptions = TermOptions(), candidates: DataFrame | None = None
     ) -> Classifier:
@@ -112,7 +118,7 @@ class Examples:
         return Classifier(PipelineModel([*features.stages, regression]), options, vocabulary)
 
     def fit_each(self, choices: Sequence[TermOptions]) -> list[Classifier]:
-        """Fit one classifier per choice of options, side by side, counting the terms once."""
+        """Fit one classifier per choice of options, side by side, counting rows and terms once."""
         rarest = min(options.min_df_tokens for options in choices)
         candidates = cut_lineage(self.term_counts.where(F.col("doc_freq") >= rarest))
         fit = partial(self.fit, candidates=candidates)

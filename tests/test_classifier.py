@@ -20,7 +20,7 @@ from postlytics.queries.labels import WITH_JUDGED_POSTS
 from postlytics.sources.filesystem import Folder
 from postlytics.sources.schemas import SCORE_REQUEST
 from postlytics.sources.tables import read_table
-from tests.builders import frame, post, prepared
+from tests.builders import frame, post, prepared, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.measuring import task_costs
 
@@ -80,6 +80,26 @@ def test_a_stopped_retrain_leaves_the_earlier_model(spark, tmp_path, monkeypatch
     assert store.load().pipeline.stages[0].vocabulary == ["donate", "hello"]
 
 
+def test_fits_side_by_side_share_one_count_of_rows_and_of_terms(spark, tmp_path):
+    captures = [post(id, "need water" if id % 2 else "all fine") for id in range(200)]
+    posts = inputs.prepared(spark, write_tables(tmp_path, raw_posts=captures))
+    # Outside a ``with`` block nothing is cached, so every pass shows as a read of the table.
+    examples = Examples.by_keywords(posts, stop_list(spark))
+    choices = [TermOptions(50, 2, binary_cv=False), TermOptions()]
+    tasks = task_costs(spark, lambda: examples.fit_each(choices))
+    assert sum(task.rows_read == len(captures) for task in tasks) == 2 + len(choices)
+
+
+def test_idf_counts_every_training_row_however_odd(spark):
+    odd = [post(1, "boat boat")] * 2 + [post(None, None), post(2, ""), post(3, "the")]
+    posts = prepared(spark, *odd, post(4, "boat")).selectExpr(
+        "*", "if(id = 4, 'test', 'train') AS split", "int(id * 2) AS label"
+    )
+    counts = Examples(posts, stop_list(spark)).term_counts
+    assert rows_of(counts) == [("boat", 2, 4, pytest.approx(math.log(6 / 3)))]
+    assert rows_of(Examples(posts.limit(0), stop_list(spark)).term_counts) == []
+
+
 def test_calibration_equals_a_count_over_the_scored_posts(spark, sample_dir, trained):
     truth = settled_hand_labels(inputs.hand_labels(spark, sample_dir))
     scored = models.score_posts(spark, sample_dir).drop("label").join(truth, "id").collect()
